@@ -24,16 +24,11 @@ def winner_struct(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], *[F.col(c) for c in rest])
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **extra: Column) -> DataFrame:
-    """One row per key: the row with the greatest ``order_by`` tuple.
-
-    ``extra`` names further aggregates computed over the same groups (for
-    example a count of distinct changes); they are appended as columns.
-    """
+def _pick_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick, extra: dict) -> DataFrame:
     keys = list(keys)
     order_by = list(order_by)
     win = winner_struct(df, keys, order_by)
-    aggs = [F.max(win).alias("_win")] + [col.alias(name) for name, col in extra.items()]
+    aggs = [pick(win).alias("_win")] + [col.alias(name) for name, col in extra.items()]
     grouped = df.groupBy(*keys).agg(*aggs)
     out = []
     for c in df.columns:
@@ -44,3 +39,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
         else:
             out.append(F.col(f"_win.{c}").alias(c))
     return grouped.select(*out, *[F.col(name) for name in extra])
+
+
+def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **extra: Column) -> DataFrame:
+    """One row per key: the row with the smallest ``order_by`` tuple (NULL sorts first)."""
+    return _pick_per_key(df, keys, order_by, F.min, extra)
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **extra: Column) -> DataFrame:
+    """One row per key: the row with the greatest ``order_by`` tuple.
+
+    ``extra`` names further aggregates computed over the same groups (for
+    example a count of distinct changes); they are appended as columns.
+    """
+    return _pick_per_key(df, keys, order_by, F.max, extra)
