@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _stack(names: Sequence[str], exprs: Sequence[str], label: str, out_cols: Sequence[str]) -> str:
+def stack_columns(names: Sequence[str], exprs: Sequence[str], label: str, out_cols: Sequence[str]) -> str:
     parts = ", ".join(f"'{n}', {', '.join(e)}" for n, e in zip(names, exprs))
     return f"stack({len(names)}, {parts}) AS ({label}, {', '.join(out_cols)})"
 
@@ -37,7 +37,7 @@ def topic_totals(
             aggs.append(F.sum(F.when(F.col(f) == F.lit(flag_value), F.col(m) * w)).cast("double").alias(f"{f}__{m}"))
     wide = df.agg(*aggs)
     exprs = [[f"`{f}__{m}`" for m in measures] for f in flags]
-    return wide.selectExpr(_stack(list(flags), exprs, "topic", list(measures)))
+    return wide.selectExpr(stack_columns(list(flags), exprs, "topic", list(measures)))
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -54,39 +54,42 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         ]
     wide = df.agg(*aggs)
     exprs = [[f"`{c}__{s}`" for s in ("count", "mean", "stddev", "min", "max")] for c in cols]
-    return wide.selectExpr(_stack(list(cols), exprs, "column_name", ["count", "mean", "stddev", "min", "max"]))
+    return wide.selectExpr(stack_columns(list(cols), exprs, "column_name", ["count", "mean", "stddev", "min", "max"]))
 
 
-def is_missing(field: T.StructField) -> Column:
+def missing(c: Column, dtype: T.DataType) -> Column:
     """NULL, or NaN for floating columns."""
-    c = F.col(field.name)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
 
 
+def is_missing(field: T.StructField) -> Column:
+    return missing(F.col(field.name), field.dataType)
+
+
+def filled(c: Column, dtype: T.DataType, value: int = 0) -> Column:
+    """``c`` with NULL (and NaN) replaced: numbers by ``value``, text by its text form."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(c.isNull() | F.isnan(c), F.lit(value).cast(dtype)).otherwise(c)
+    if isinstance(dtype, T.NumericType):
+        return F.coalesce(c, F.lit(value).cast(dtype))
+    if isinstance(dtype, T.StringType):
+        return F.coalesce(c, F.lit(str(value)))
+    return c
+
+
 def null_audit(df: DataFrame) -> DataFrame:
     """Missing cells per column: (column_name, null_count), one pass."""
     aggs = [F.count_if(is_missing(f)).alias(f.name) for f in df.schema.fields]
     wide = df.agg(*aggs)
     exprs = [[f"`{f.name}`"] for f in df.schema.fields]
-    return wide.selectExpr(_stack([f.name for f in df.schema.fields], exprs, "column_name", ["null_count"]))
+    return wide.selectExpr(stack_columns([f.name for f in df.schema.fields], exprs, "column_name", ["null_count"]))
 
 
 def fill_nulls(df: DataFrame, value: int = 0) -> DataFrame:
     """Fill every column: numbers (NaN included) with ``value``, text with its text form."""
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            out.append(F.when(c.isNull() | F.isnan(c), F.lit(value).cast(f.dataType)).otherwise(c).alias(f.name))
-        elif isinstance(f.dataType, T.NumericType):
-            out.append(F.coalesce(c, F.lit(value).cast(f.dataType)).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            out.append(F.coalesce(c, F.lit(str(value))).alias(f.name))
-        else:
-            out.append(c)
-    return df.select(*out)
+    return df.select(*[filled(F.col(f.name), f.dataType, value).alias(f.name) for f in df.schema.fields])
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
@@ -142,5 +145,5 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
 
 def format_share(share: Column) -> Column:
     """Share as a percentage with two decimals, halves rounded up, then '%' ('12.34%')."""
-    pct = F.round((share * 100).cast("decimal(38,10)"), 2)
-    return F.concat(F.format_string("%.2f", pct), F.lit("%"))
+    pct = F.round((share * 100).cast("decimal(38,10)"), 2).cast("decimal(38,2)")
+    return F.concat(pct.cast("string"), F.lit("%"))
