@@ -106,7 +106,9 @@ def late_changes(changes: DataFrame) -> DataFrame:
     per-(record, batch) summary, so a hot record contributes one row per batch
     to the window rather than one row per change.
     """
-    keyed = changes.filter(F.col("pk").isNotNull() & F.col("updated_at").isNotNull())
+    keyed = changes.select("change_id", "table_name", "pk", "batch_id", "updated_at").filter(
+        F.col("pk").isNotNull() & F.col("updated_at").isNotNull()
+    )
     per_batch = keyed.groupBy("table_name", "pk", "batch_id").agg(F.max("updated_at").alias("batch_max"))
     earlier = Window.partitionBy("table_name", "pk").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_batch.select("table_name", "pk", "batch_id", F.max("batch_max").over(earlier).alias("prior_max"))
@@ -114,30 +116,34 @@ def late_changes(changes: DataFrame) -> DataFrame:
 
 
 def change_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source table: rows, distinct changes, replays, missing fields and late changes."""
+    """Per source table: rows, distinct changes, replays, missing fields and late changes.
+
+    One shuffle de-duplicates the feed while counting each change's copies;
+    the per-table counts and the late-change check both read that result
+    (Spark reuses the exchange).
+    """
     raw = read_changes(spark, data_dir)
-    counts = raw.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct = drop_replays(raw)
-    per_table = distinct.groupBy("table_name").agg(
+    # Copies of a change are identical rows, so the narrow identifying columns
+    # de-duplicate as well as all of them, without shuffling payload text.
+    narrow = ["change_id", "batch_id", "table_name", "pk", "updated_at", "region"]
+    copies = raw.groupBy(*narrow).agg(F.count(F.lit(1)).alias("copies"))
+    per_table = copies.groupBy("table_name").agg(
+        F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("pk").isNull()).alias("null_pk"),
         F.count_if(F.col("updated_at").isNull()).alias("null_updated_at"),
         F.count_if(F.col("region").isNull()).alias("null_region"),
     )
-    late = late_changes(distinct).groupBy("table_name").agg(F.count(F.lit(1)).alias("late_changes"))
-    return (
-        counts.join(per_table, "table_name")
-        .join(late, "table_name", "left")
-        .select(
-            "table_name",
-            "n_rows",
-            "changes",
-            (F.col("n_rows") - F.col("changes")).alias("replayed_rows"),
-            "null_pk",
-            "null_updated_at",
-            "null_region",
-            F.coalesce("late_changes", F.lit(0)).cast("bigint").alias("late_changes"),
-        )
+    late = late_changes(copies.drop("copies")).groupBy("table_name").agg(F.count(F.lit(1)).alias("late_changes"))
+    return per_table.join(late, "table_name", "left").select(
+        "table_name",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        "changes",
+        (F.col("n_rows") - F.col("changes")).cast("bigint").alias("replayed_rows"),
+        "null_pk",
+        "null_updated_at",
+        "null_region",
+        F.coalesce("late_changes", F.lit(0)).cast("bigint").alias("late_changes"),
     )
 
 
