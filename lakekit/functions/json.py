@@ -58,3 +58,18 @@ def unwrap_date(v, path: str) -> Column:
     """Timestamp from epoch milliseconds in a date wrapper (``date`` or ``$date``) at ``path``."""
     millis = F.coalesce(*[wrapped_number_text(v, path_key(path, tag)).try_cast("bigint") for tag in DATE_TAGS])
     return F.timestamp_millis(millis)
+
+
+def feature_value(record, name: str) -> Column:
+    """Value of the first entry named ``name`` in a feature record, as text; NULL if absent.
+
+    ``record`` is an array of (FeatureName, ValueAsString) structs or a map of
+    name to value.
+    """
+    r = _col(record)
+    return F.try_element_at(F.filter(r, lambda e: e["FeatureName"] == F.lit(name)), F.lit(1))["ValueAsString"]
+
+
+def feature_value_from_map(record, name: str) -> Column:
+    """Value of ``name`` in a map-shaped feature record; NULL if absent."""
+    return F.try_element_at(_col(record), F.lit(name))

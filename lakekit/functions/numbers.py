@@ -57,3 +57,13 @@ def key_draw_sql(key_sql: str, seed: int | str) -> str:
 def uniform_int(key, seed: int | str, lo: int, hi: int) -> Column:
     """An integer in [lo, hi) drawn from ``key`` and ``seed``."""
     return (F.lit(lo) + F.floor(key_draw(key, seed) * F.lit(hi - lo))).cast("int")
+
+
+def slash_date_text(year, month, day) -> Column:
+    """Unpadded 'y/m/d' text of a date's parts."""
+    return F.concat_ws("/", _col(year).cast("string"), _col(month).cast("string"), _col(day).cast("string"))
+
+
+def parse_slash_date(text) -> Column:
+    """Date from unpadded 'y/m/d' text (single-digit month and day accepted); NULL if invalid."""
+    return F.try_to_date(_col(text), "yyyy/M/d")

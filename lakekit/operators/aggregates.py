@@ -96,28 +96,24 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram from min to max; the last bin also holds the maximum.
 
     When min equals max the range is widened by 0.5 on each side.  Every bin
-    is returned, empty ones with n = 0; no rows when there are no values.  The
-    bounds come from one global aggregate (two numbers) joined back.
+    is returned, empty ones with n = 0; no rows when there are no values.
+    The bounds are one global aggregate (two numbers); the counts a second
+    pass grouped by bin number.
     """
+    spark = df.sparkSession
     values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    bounds = values.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")).filter(F.col("lo0").isNotNull())
-    bounds = bounds.select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    )
-    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    binned = values.crossJoin(F.broadcast(bounds)).select(
-        F.least(F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)).alias("bin")
-    )
+    lo, hi = values.agg(F.min("x"), F.max("x")).collect()[0]
+    schema = "bin int, lower double, upper double, n bigint"
+    if lo is None:
+        return spark.createDataFrame([], schema)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
+    binned = values.select(F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins)).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    spark = df.sparkSession
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
-    return all_bins.join(counts, "bin", "left").select(
-        "bin",
-        (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-        F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-    )
+    edges = [(b, lo + (b - 1) * width, hi if b == bins else lo + b * width) for b in range(1, bins + 1)]
+    frame = spark.createDataFrame(edges, "bin int, lower double, upper double")
+    return frame.join(counts, "bin", "left").select("bin", "lower", "upper", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:

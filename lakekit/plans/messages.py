@@ -75,8 +75,12 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     return out.withColumn("valid", valid)
 
 
-def clean_messages(parsed: DataFrame) -> DataFrame:
-    """One row per message id from its earliest delivery."""
+def clean_messages(parsed: DataFrame, keep_line: bool = False) -> DataFrame:
+    """One row per message id from its earliest delivery.
+
+    The raw line is carried through the de-duplication shuffle only when
+    ``keep_line`` asks for it.
+    """
     rows = parsed.filter("valid").select(
         F.col("m.id").alias("message_id"),
         F.col("received_at"),
@@ -87,13 +91,13 @@ def clean_messages(parsed: DataFrame) -> DataFrame:
         F.col("m.user.location").alias("location"),
         F.col("m.retweet_count").alias("retweet_count"),
         F.col("m.lang").alias("lang"),
-        F.col("line"),
+        *([F.col("line")] if keep_line else []),
     )
     return earliest_per_key(rows, ["message_id"], ["received_at"])
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_messages(parse_lines(read_table(spark, data_dir, "message_feed")))
+def messages(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
+    return clean_messages(parse_lines(read_table(spark, data_dir, "message_feed")), keep_line)
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,3 +17,21 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
     return spark.sql(f"SHOW CREATE TABLE `{name}`").collect()[0][0]
+
+
+def append_table(df, name: str) -> None:
+    """Append mapped rows to a catalog table (created on first use)."""
+    df.write.mode("append").saveAsTable(name)
+
+
+def truncate_table(spark: SparkSession, name: str) -> None:
+    """Remove every row and keep the table's definition.
+
+    Managed tables take ``TRUNCATE TABLE``; external (path-based) tables refuse
+    it, so an empty frame with the same schema is written over them instead.
+    """
+    table_type = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").filter("col_name = 'Type'").collect()
+    if table_type and table_type[0]["data_type"].upper() == "EXTERNAL":
+        spark.table(name).limit(0).write.mode("overwrite").insertInto(name, overwrite=True)
+    else:
+        spark.sql(f"TRUNCATE TABLE `{name}`")

@@ -80,3 +80,8 @@ def _escape(text: str) -> str:
     import re
 
     return re.sub(r"([\\^$.|?*+()\[\]{}])", r"\\\1", text)
+
+
+def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+    """CSV with header, every column read as text (no inference pass)."""
+    return spark.read.options(**{**CSV_EXPORT_OPTIONS, "header": "true", "multiLine": "true", **options}).csv(path)
