@@ -60,9 +60,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 6)
+        return value
     if isinstance(value, Decimal):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, datetime):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -90,13 +90,41 @@ def duck_rows(data_dir: str, sql: str):
         con.close()
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    def part(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, round(v, 4))
+        if isinstance(v, (int, bool)):
+            return (1, v)
+        if isinstance(v, tuple):
+            return (2, tuple(part(x) for x in v))
+        return (3, str(v))
+
+    return tuple(part(v) for v in row)
+
+
 def assert_rows_equal(got, want, ordered: bool = False):
-    if ordered:
-        assert got == want
-    else:
-        missing = Counter(want) - Counter(got)
-        extra = Counter(got) - Counter(want)
-        assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    """Equal as lists (``ordered``) or multisets of rows, floats within 1e-9 relative."""
+    if not ordered:
+        exact_missing = Counter(want) - Counter(got)
+        exact_extra = Counter(got) - Counter(want)
+        if not exact_missing and not exact_extra:
+            return
+        got = sorted(exact_extra.elements(), key=_sort_key)
+        want = sorted(exact_missing.elements(), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, f"first differences (got, expected): {bad[:3]}"
 
 
 def assert_matches_sql(df, data_dir: str, sql: str, ordered: bool = False):
