@@ -19,19 +19,22 @@ def with_corrupt_column(schema: T.StructType) -> T.StructType:
 
 
 def read_csv_declared(
-    spark: SparkSession, path: str, schema: T.StructType, quarantine: str | None = None, **options
+    spark: SparkSession, path: str, schema: T.StructType, target: str, quarantine: str | None = None, **options
 ) -> DataFrame:
-    """CSV with header read with a declared schema (no inference pass).
+    """Load CSV with header using a declared schema (no inference pass).
 
-    Rows that do not fit the schema are written to ``quarantine`` (with
-    their raw text) when given, and left out of the result.
+    Rows that fit are written as Parquet to ``target`` and returned from
+    there; rows that do not fit go with their raw text to ``quarantine`` when
+    given.  Writing both sides keeps every scan referring to real columns
+    (Spark refuses queries on the corrupt-record column alone, such as a
+    plain count) and gives later steps a table instead of a CSV re-parse.
     """
     opts = {"header": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **CSV_EXPORT_OPTIONS, **options}
     raw = spark.read.schema(with_corrupt_column(schema)).options(**opts).csv(path)
+    raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT).write.mode("errorifexists").parquet(target)
     if quarantine:
-        # the raw line plus whatever parsed, so the scan is not a corrupt-column-only query
         raw.filter(F.col(CORRUPT).isNotNull()).write.mode("errorifexists").parquet(quarantine)
-    return raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return spark.read.schema(schema).parquet(target)
 
 
 def transcode_csv(spark: SparkSession, src: str, dst: str, encoding: str, schema: T.StructType | None = None) -> str:
