@@ -75,6 +75,34 @@ def merge_changes(base: DataFrame | None, changes: DataFrame, identity: Sequence
     return latest_per_key(rows, identity, order_by)
 
 
+# Largest number of touched keys shipped to every task by an upsert (checked
+# before use); more keys fall back to merging the whole snapshot by shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def upsert_snapshot(
+    base: DataFrame | None, changes: DataFrame, identity: Sequence[str], order_by: Sequence[str], broadcast_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """New snapshot from ``base`` and ``changes``; same rows as :func:`merge_changes`.
+
+    When the changes touch at most ``broadcast_keys`` records (counted first),
+    those keys are broadcast: snapshot rows of untouched records pass through
+    without a shuffle, and only touched rows plus the changes are merged.  A
+    small drop against a huge snapshot then shuffles the drop, not the
+    snapshot.  Identity columns must be non-NULL (rejected beforehand).
+    """
+    if base is None:
+        return merge_changes(None, changes, identity, order_by)
+    keys = changes.select(*identity).distinct()
+    if keys.limit(broadcast_keys + 1).count() > broadcast_keys:
+        return merge_changes(base, changes, identity, order_by)
+    touched = F.broadcast(keys)
+    untouched = base.join(touched, list(identity), "left_anti")
+    hit = base.join(touched, list(identity), "left_semi")
+    merged = merge_changes(hit, changes, identity, order_by)
+    return untouched.unionByName(merged.select(*base.columns))
+
+
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a snapshot folder with its declared schema (partition values keep their text)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)

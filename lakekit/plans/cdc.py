@@ -26,6 +26,7 @@ from lakekit.operators.cdc import (
     read_snapshot,
     reject_null_keys,
     upsert_partitions,
+    upsert_snapshot,
     write_snapshot,
 )
 from lakekit.operators.latest import latest_per_key
@@ -185,7 +186,7 @@ def cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     write_snapshot(first, f"{root}/snapshot-0", ["table_name"])
     schema = changes.schema
     base = read_snapshot(spark, f"{root}/snapshot-0", schema)
-    second = merge_changes(base, changes.filter(F.col("batch_id") > 0), identity, CHANGE_ORDER)
+    second = upsert_snapshot(base, changes.filter(F.col("batch_id") > 0), identity, CHANGE_ORDER)
     write_snapshot(second, f"{root}/snapshot-1", ["table_name"])
     return live_rows(read_snapshot(spark, f"{root}/snapshot-1", schema)).select(*CHANGE_COLUMNS)
 

@@ -191,11 +191,11 @@ def message_user_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0
         F.approx_count_distinct("id", rsd).alias("n_messages_approx"),
         F.approx_count_distinct("screen_name", rsd).alias("n_users_approx"),
     ).collect()[0]
-    values = {}
-    for name, col in (("n_messages_approx", "id"), ("n_users_approx", "screen_name")):
-        values[name] = est[name]
-        if est[name] < EXACT_BELOW:
-            values[name] = valid.agg(F.count_distinct(col)).collect()[0][0]
+    values = {name: est[name] for name in ("n_messages_approx", "n_users_approx")}
+    small = [(name, col) for name, col in (("n_messages_approx", "id"), ("n_users_approx", "screen_name")) if est[name] < EXACT_BELOW]
+    if small:
+        exact = valid.agg(*[F.count_distinct(col).alias(name) for name, col in small]).collect()[0]
+        values.update({name: exact[name] for name, _ in small})
     return spark.createDataFrame([(values["n_messages_approx"], values["n_users_approx"])], "n_messages_approx bigint, n_users_approx bigint")
 
 

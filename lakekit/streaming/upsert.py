@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.operators.cdc import live_rows, merge_changes, reject_null_keys
+from lakekit.operators.cdc import live_rows, reject_null_keys, upsert_snapshot
 
 
 class VersionedSnapshot:
@@ -72,7 +72,7 @@ def apply_micro_batch(
     base = store.read(batch.schema) if cur else None
     version = (cur["version"] + 1) if cur else 1
     if drops:
-        merged = merge_changes(base, changes, identity, order_by)
+        merged = upsert_snapshot(base, changes.select(*batch.columns), identity, order_by)
         merged.write.mode("errorifexists").parquet(store.version_path(version))
     elif base is not None:
         return False

@@ -70,3 +70,15 @@ def test_latest_per_key_orders_nulls_lowest(spark):
 def test_load_request_rejects_unknown_load_type(spark, tiny_dir):
     with pytest.raises(ValueError):
         cdc.cdc_load_tables_request(spark, tiny_dir, load_types=("INIT", "BULK"))
+
+
+def test_upsert_snapshot_equals_full_merge_both_paths(spark):
+    from lakekit.operators.cdc import upsert_snapshot
+
+    ch = _changes(spark)
+    ident = ["table_name", "pk"]
+    base = merge_changes(None, ch.filter("batch_id = 0"), ident, cdc.CHANGE_ORDER)
+    later = ch.filter("batch_id > 0")
+    want = spark_rows(merge_changes(base, later, ident, cdc.CHANGE_ORDER))
+    assert_rows_equal(spark_rows(upsert_snapshot(base, later, ident, cdc.CHANGE_ORDER)), want)
+    assert_rows_equal(spark_rows(upsert_snapshot(base, later, ident, cdc.CHANGE_ORDER, broadcast_keys=1)), want)
