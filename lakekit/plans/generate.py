@@ -15,7 +15,7 @@ from lakekit.session import work_dir
 from lakekit.sinks.keyvalue import FileKeyValueTable, to_items, write_keyed_batches
 from lakekit.sources import read_table
 
-# Reference sizes of the sales sample: orders, customers, products.
+# Sizes of the full sales sample: orders, customers, products.
 SALES_ORDERS = 1_572_864
 SALES_CUSTOMERS = 2_048
 SALES_PRODUCTS = 128
@@ -65,6 +65,23 @@ def generate_sales(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFr
     return tables["orders"]
 
 
+def generated_sales_history(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The sales reporting view over freshly generated sample tables.
+
+    Orders are inner-joined to the generated customers and products, so
+    orders whose drawn keys have no customer or product (key 0, keys above
+    the dimension sizes) drop out, as the sample's view does.
+    """
+    scale = read_table(spark, data_dir, "orders").count() / SALES_ORDERS
+    t = generate_sales_tables(spark, scale, seed)
+    customers = t["customers"].withColumnRenamed("id", "c_id")
+    products = t["products"].withColumnRenamed("id", "p_id")
+    joined = t["orders"].join(customers, F.col("customerid") == F.col("c_id")).join(products, F.col("productid") == F.col("p_id"))
+    return joined.select(
+        "id", "customerid", "dateorder", "customername", "city", "productid", "productname", "category"
+    )
+
+
 def generate_transactions_table(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
     """n rows: tx_id in [1000, 99999) (not unique), a 2024 date with month 1-11 and day 1-27,
     amount in [100, 9999)."""
@@ -180,6 +197,22 @@ FROM p JOIN f ON p.fi = f.idx JOIN l ON p.li = l.idx
 """
 
 
+def generated_sales_history_sql(seed: int = 42) -> str:
+    return f"""
+WITH s AS (SELECT count(*) / {SALES_ORDERS} AS scale FROM orders),
+c AS (SELECT id AS c_id, 'name ' || CAST({_uniform_sql('id', f'{seed}:customer_name', 0, 100)} AS VARCHAR) AS customername,
+             'city ' || CAST({_uniform_sql('id', f'{seed}:customer_city', 0, 100)} AS VARCHAR) AS city
+      FROM s, range(1, greatest(1, CAST(round({SALES_CUSTOMERS} * s.scale) AS BIGINT)) + 1) t(id)),
+p AS (SELECT id AS p_id, 'product ' || CAST({_uniform_sql('id', f'{seed}:product_name', 0, 100)} AS VARCHAR) AS productname,
+             'category ' || CAST({_uniform_sql('id', f'{seed}:product_category', 0, 10)} AS VARCHAR) AS category
+      FROM s, range(1, greatest(1, CAST(round({SALES_PRODUCTS} * s.scale) AS BIGINT)) + 1) t(id)),
+o AS ({generate_sales_sql(seed)})
+SELECT o.id, o.customerid, o.dateorder, c.customername, c.city, o.productid, p.productname, p.category
+FROM o JOIN c ON o.customerid = c.c_id JOIN p ON o.productid = p.p_id
+"""
+
+
 GENERATE_SALES_SQL = generate_sales_sql()
+GENERATED_SALES_HISTORY_SQL = generated_sales_history_sql()
 GENERATE_TRANSACTIONS_SQL = generate_transactions_sql()
 GENERATE_PEOPLE_SQL = generate_people_sql()

@@ -14,6 +14,7 @@ CASES = [
     ("generate_sales", generate.generate_sales, generate.GENERATE_SALES_SQL),
     ("generate_transactions", generate.generate_transactions, generate.GENERATE_TRANSACTIONS_SQL),
     ("generate_people", generate.generate_people, generate.GENERATE_PEOPLE_SQL),
+    ("generated_sales_history", generate.generated_sales_history, generate.GENERATED_SALES_HISTORY_SQL),
 ]
 
 
