@@ -89,16 +89,18 @@ def upsert_snapshot(
     those keys are broadcast: snapshot rows of untouched records pass through
     without a shuffle, and only touched rows plus the changes are merged.  A
     small drop against a huge snapshot then shuffles the drop, not the
-    snapshot.  Identity columns must be non-NULL (rejected beforehand).
+    snapshot.  Identity columns are compared NULL-safely (a NULL partition
+    value is a value of its own).
     """
     if base is None:
         return merge_changes(None, changes, identity, order_by)
     keys = changes.select(*identity).distinct()
     if keys.limit(broadcast_keys + 1).count() > broadcast_keys:
         return merge_changes(base, changes, identity, order_by)
-    touched = F.broadcast(keys)
-    untouched = base.join(touched, list(identity), "left_anti")
-    hit = base.join(touched, list(identity), "left_semi")
+    touched = F.broadcast(keys.select(*[F.col(c).alias(f"_k_{c}") for c in identity]))
+    same = [base[c].eqNullSafe(touched[f"_k_{c}"]) for c in identity]
+    untouched = base.join(touched, same, "left_anti")
+    hit = base.join(touched, same, "left_semi")
     merged = merge_changes(hit, changes, identity, order_by)
     return untouched.unionByName(merged.select(*base.columns))
 
@@ -160,7 +162,7 @@ def upsert_partitions(
     base = read_snapshot(spark, target, schema).filter(partition_filter(part, parts))
     changes = changes.select(*base.columns)
     if collapse_untouched:
-        merged = merge_changes(base, changes, identity, spec.order_by)
+        merged = upsert_snapshot(base, changes, identity, spec.order_by)
     else:
         touched = changes.select(*identity).distinct()
         on = [base[c].eqNullSafe(touched[c]) for c in identity]

@@ -82,3 +82,13 @@ def test_upsert_snapshot_equals_full_merge_both_paths(spark):
     want = spark_rows(merge_changes(base, later, ident, cdc.CHANGE_ORDER))
     assert_rows_equal(spark_rows(upsert_snapshot(base, later, ident, cdc.CHANGE_ORDER)), want)
     assert_rows_equal(spark_rows(upsert_snapshot(base, later, ident, cdc.CHANGE_ORDER, broadcast_keys=1)), want)
+
+
+def test_upsert_snapshot_treats_null_partition_as_a_value(spark):
+    from lakekit.operators.cdc import upsert_snapshot
+
+    schema = "region string, pk bigint, t int, v string"
+    base = spark.createDataFrame([(None, 1, 1, "old"), ("a", 1, 1, "a-old")], schema)
+    changes = spark.createDataFrame([(None, 1, 2, "new")], schema)
+    got = {r.region: (r.t, r.v) for r in upsert_snapshot(base, changes, ["region", "pk"], ["t"]).collect()}
+    assert got == {None: (2, "new"), "a": (1, "a-old")}
