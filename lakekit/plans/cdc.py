@@ -99,6 +99,39 @@ def change_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salt_col: str, salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with ``rank_no``.
+
+    Ranked in two stages: first within (group, hash bucket of ``salt_col``),
+    keeping ``k`` rows per bucket, then within the group over at most
+    ``salts * k`` survivors.  A group with billions of rows is thus never
+    sorted by a single task.  ``order`` must break all ties.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(salts))
+    local = df.withColumn("_salt", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order))
+    )
+    survivors = local.filter(F.col("_r") <= k).drop("_salt", "_r")
+    ranked = survivors.withColumn("rank_no", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+    return ranked.filter(F.col("rank_no") <= k)
+
+
+def change_key_hotspots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per source table, the ``k`` records with the most distinct changes and their share of the table's changes.
+
+    Replays count once; rows without a key are left out.  Ties go to the
+    smaller key.  Hot records like these are what the skew handling of the
+    upsert jobs is for.
+    """
+    keyed = reject_null_keys(read_changes(spark, data_dir), ["pk"])
+    per_key = keyed.groupBy("table_name", "pk").agg(F.count_distinct("change_id").alias("n_changes"))
+    totals = keyed.groupBy("table_name").agg(F.count_distinct("change_id").alias("table_changes"))
+    top = top_k_per_group(per_key, "table_name", [F.col("n_changes").desc(), F.col("pk").asc()], k, "pk")
+    return top.join(totals, "table_name").select(
+        "table_name", "rank_no", "pk", "n_changes", (F.col("n_changes") / F.col("table_changes")).alias("share")
+    )
+
+
 def late_changes(changes: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change to the same record.
 
@@ -295,6 +328,15 @@ JOIN {_RANKED} r ON r.table_name = a.table_name AND r.pk = a.pk AND r.rn = 1
 WHERE a.n_regions >= 2
 """
 
+CHANGE_KEY_HOTSPOTS_SQL = """
+WITH d AS (SELECT DISTINCT table_name, pk, change_id FROM change_log WHERE pk IS NOT NULL),
+k AS (SELECT table_name, pk, count(*) AS n_changes FROM d GROUP BY 1, 2),
+t AS (SELECT table_name, count(*) AS table_changes FROM d GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY table_name ORDER BY n_changes DESC, pk) AS INTEGER) AS rank_no FROM k)
+SELECT r.table_name, r.rank_no, r.pk, r.n_changes, r.n_changes / t.table_changes AS share
+FROM r JOIN t USING (table_name) WHERE r.rank_no <= 10
+"""
+
 CHANGE_QUALITY_AUDIT_SQL = f"""
 WITH d AS {_DEDUP},
 late AS (

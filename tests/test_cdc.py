@@ -12,6 +12,7 @@ CASES = [
     ("change_op_counts", cdc.change_op_counts, cdc.CHANGE_OP_COUNTS_SQL),
     ("change_partition_moves", cdc.change_partition_moves, cdc.CHANGE_PARTITION_MOVES_SQL),
     ("change_quality_audit", cdc.change_quality_audit, cdc.CHANGE_QUALITY_AUDIT_SQL),
+    ("change_key_hotspots", cdc.change_key_hotspots, cdc.CHANGE_KEY_HOTSPOTS_SQL),
     ("cdc_initial_load", cdc.cdc_initial_load, cdc.CDC_INITIAL_LOAD_SQL),
     ("cdc_upsert", cdc.cdc_upsert, cdc.CDC_UPSERT_SQL),
     ("cdc_upsert_partitioned", cdc.cdc_upsert_partitioned, cdc.CDC_UPSERT_PARTITIONED_SQL),
@@ -92,3 +93,16 @@ def test_upsert_snapshot_treats_null_partition_as_a_value(spark):
     changes = spark.createDataFrame([(None, 1, 2, "new")], schema)
     got = {r.region: (r.t, r.v) for r in upsert_snapshot(base, changes, ["region", "pk"], ["t"]).collect()}
     assert got == {None: (2, "new"), "a": (1, "a-old")}
+
+
+def test_top_k_per_group_matches_single_stage(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(5000).selectExpr("id % 3 AS g", "id AS key", "(id * 7919) % 101 AS n")
+    got = cdc.top_k_per_group(df, "g", [F.col("n").desc(), F.col("key").asc()], 5, "key", salts=8)
+    rows = sorted((r.g, r.rank_no, r.key) for r in got.collect())
+    want = []
+    for g in range(3):
+        members = sorted([(-((i * 7919) % 101), i) for i in range(5000) if i % 3 == g])[:5]
+        want += [(g, j + 1, key) for j, (_, key) in enumerate(members)]
+    assert rows == sorted(want)
