@@ -14,6 +14,7 @@ from lakekit.operators.aggregates import topic_totals
 from lakekit.session import work_dir
 from lakekit.sinks.files import write_compacted
 from lakekit.sources import read_table
+from lakekit.sources.files import scan_csv
 
 TOPICS = ["disarmament", "human_rights", "economic_development"]
 COUNTS = ["yes_votes", "no_votes", "abstain"]
@@ -51,6 +52,16 @@ def vote_topic_totals(spark: SparkSession, data_dir: str, country: str = DEFAULT
     return totals
 
 
+def vote_topic_totals_csv(
+    spark: SparkSession, resolutions_csv: str, votes_csv: str, out: str, country: str = DEFAULT_COUNTRY
+) -> DataFrame:
+    """The notebook job on its CSV inputs: read both with header, every column as text,
+    total votes per topic for ``country`` and write the result as one CSV file with header."""
+    totals = topic_vote_totals(scan_csv(spark, resolutions_csv), scan_csv(spark, votes_csv), country)
+    write_compacted(totals, out, files=1)
+    return spark.read.schema("topic string, yes double, no double, abstain double").option("header", "true").csv(out)
+
+
 def typed_resolutions(resolutions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows, stray header rows).
 
