@@ -67,3 +67,31 @@ def slash_date_text(year, month, day) -> Column:
 def parse_slash_date(text) -> Column:
     """Date from unpadded 'y/m/d' text (single-digit month and day accepted); NULL if invalid."""
     return F.try_to_date(_col(text), "yyyy/M/d")
+
+
+EXACT_SCALE = 6
+
+
+def exact_sum(c, scale: int = EXACT_SCALE) -> Column:
+    """Sum of a column with at most ``scale`` decimals, added exactly as decimals.
+
+    Unlike a floating-point sum the result does not depend on the order rows
+    are added in, so it is the same on any partitioning.  Returned as a double.
+    """
+    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+
+
+def exact_mean(c, scale: int = EXACT_SCALE) -> Column:
+    """Mean of non-NULL values from an exact decimal sum (one final division); NULL when none."""
+    n = F.count(_col(c))
+    return F.when(n > 0, exact_sum(c, scale) / n)
+
+
+def exact_sum_sql(col: str, scale: int = EXACT_SCALE) -> str:
+    """DuckDB form of :func:`exact_sum`."""
+    return f"CAST(sum(CAST({col} AS DECIMAL(38, {scale}))) AS DOUBLE)"
+
+
+def exact_mean_sql(col: str, scale: int = EXACT_SCALE) -> str:
+    """DuckDB form of :func:`exact_mean`."""
+    return f"CASE WHEN count({col}) > 0 THEN {exact_sum_sql(col, scale)} / count({col}) END"

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakekit.functions.numbers import exact_mean
+
 
 def stack_columns(names: Sequence[str], exprs: Sequence[str], label: str, out_cols: Sequence[str]) -> str:
     parts = ", ".join(f"'{n}', {', '.join(e)}" for n, e in zip(names, exprs))
@@ -41,13 +43,17 @@ def topic_totals(
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample stddev, min and max per column, as typed values (one pass)."""
+    """count, mean, sample stddev, min and max per column, as typed values (one pass).
+
+    The mean comes from an exact decimal sum (inputs of up to 6 decimals), so
+    it does not depend on partitioning.
+    """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
+            exact_mean(F.col(c)).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
@@ -109,7 +115,19 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    binned = values.select(F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins)).alias("bin"))
+    x = F.col("x")
+
+    def lower(b):
+        return F.lit(lo) + (b - 1).cast("double") * F.lit(width)
+
+    def upper(b):
+        return F.lit(lo) + b.cast("double") * F.lit(width)
+
+    # Scale by bins / (hi - lo) (no division by an inexact width), then step
+    # one bin if floating point put x outside the reported [lower, upper).
+    raw = F.least(F.greatest(F.floor((x - F.lit(lo)) * F.lit(bins / (hi - lo))).cast("int") + 1, F.lit(1)), F.lit(bins))
+    fixed = F.when(x < lower(raw), raw - 1).when((raw < bins) & (x >= upper(raw)), raw + 1).otherwise(raw)
+    binned = values.select(fixed.alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     edges = [(b, lo + (b - 1) * width, hi if b == bins else lo + b * width) for b in range(1, bins + 1)]
     frame = spark.createDataFrame(edges, "bin int, lower double, upper double")

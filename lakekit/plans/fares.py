@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.functions.numbers import exact_mean, exact_mean_sql, exact_sum, exact_sum_sql
 from lakekit.operators.aggregates import describe_columns
 from lakekit.plans.sales import ranked_totals
 from lakekit.session import work_dir
@@ -40,9 +41,9 @@ def fare_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trips(spark, data_dir)
     return t.groupBy(F.to_date("pickup_at").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("fare_amount").alias("total_fare"),
+        exact_sum("fare_amount").alias("total_fare"),
         F.count_if(F.col("fare_amount") < 0).alias("refunds"),
-        F.avg("trip_distance").alias("avg_distance"),
+        exact_mean("trip_distance").alias("avg_distance"),
         F.count_if(F.col("dropoff_at") < F.col("pickup_at")).alias("bad_times"),
     )
 
@@ -85,14 +86,14 @@ FROM trip_fares GROUP BY vendor_id ORDER BY total DESC NULLS LAST, vendor_id ASC
 """
 
 FARE_DESCRIBE_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"SELECT '{c}' AS column_name, count({c}) AS count, {exact_mean_sql(c)} AS mean, stddev_samp({c}) AS stddev, "
     f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM trip_fares"
     for c in ["trip_distance", "fare_amount", "passenger_count"]
 )
 
-FARE_DAILY_TOTALS_SQL = """
-SELECT CAST(pickup_at AS DATE) AS day, count(*) AS trips, sum(fare_amount) AS total_fare,
-       count(*) FILTER (WHERE fare_amount < 0) AS refunds, avg(trip_distance) AS avg_distance,
+FARE_DAILY_TOTALS_SQL = f"""
+SELECT CAST(pickup_at AS DATE) AS day, count(*) AS trips, {exact_sum_sql('fare_amount')} AS total_fare,
+       count(*) FILTER (WHERE fare_amount < 0) AS refunds, {exact_mean_sql('trip_distance')} AS avg_distance,
        count(*) FILTER (WHERE dropoff_at < pickup_at) AS bad_times
 FROM trip_fares GROUP BY 1
 """

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakekit.functions.numbers import key_draw_sql, plain_number_text, round_half_even
+from lakekit.functions.numbers import exact_sum, exact_sum_sql, key_draw_sql, plain_number_text, round_half_even
 from lakekit.operators.encode import fit_vocabulary, indicator, one_hot, train_test_split
 from lakekit.operators.features import FeatureStore, feature_definitions
 from lakekit.operators.models import load_model, predict, save_model, train_boosted_classifier
@@ -232,7 +232,7 @@ def fraud_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = tx.groupBy("product_cd").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(F.col("is_fraud") == 1).alias("frauds"),
-        F.sum("transaction_amt").alias("total_amt"),
+        exact_sum("transaction_amt").alias("total_amt"),
     )
     return agg.select(
         "product_cd", "transactions", "frauds", (F.col("frauds") / F.col("transactions")).alias("fraud_rate"), "total_amt"
@@ -288,9 +288,9 @@ SELECT transaction_id, CASE WHEN {key_draw_sql('transaction_id', SPLIT_SEED)} <
 FROM card_tx
 """
 
-FRAUD_RATE_BY_PRODUCT_SQL = """
+FRAUD_RATE_BY_PRODUCT_SQL = f"""
 SELECT product_cd, count(*) AS transactions, count(*) FILTER (WHERE is_fraud = 1) AS frauds,
-       (count(*) FILTER (WHERE is_fraud = 1)) / count(*) AS fraud_rate, sum(transaction_amt) AS total_amt
+       (count(*) FILTER (WHERE is_fraud = 1)) / count(*) AS fraud_rate, {exact_sum_sql('transaction_amt')} AS total_amt
 FROM card_tx GROUP BY product_cd
 """
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.functions.numbers import exact_mean, exact_mean_sql
 from lakekit.operators.latest import latest_per_key
 from lakekit.sources import read_table
 
@@ -19,7 +20,7 @@ def image_label_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy(F.col("name").alias("label")).agg(
         F.count_distinct("file").alias("n_files"),
         F.count(F.lit(1)).alias("n"),
-        F.avg("confidence").alias("mean_confidence"),
+        exact_mean("confidence").alias("mean_confidence"),
     )
 
 
@@ -46,11 +47,11 @@ def image_path_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-IMAGE_LABEL_CONFIDENCE_SQL = """
+IMAGE_LABEL_CONFIDENCE_SQL = f"""
 WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file ORDER BY analyzed_at DESC) AS rn
                                FROM image_labels) WHERE rn = 1),
 rows AS (SELECT file, unnest(labels, recursive := true) FROM latest)
-SELECT name AS label, count(DISTINCT file) AS n_files, count(*) AS n, avg(confidence) AS mean_confidence
+SELECT name AS label, count(DISTINCT file) AS n_files, count(*) AS n, {exact_mean_sql('confidence')} AS mean_confidence
 FROM rows GROUP BY name
 """
 

@@ -287,7 +287,10 @@ WITH v AS (SELECT CAST(retweet_count AS DOUBLE) AS x FROM {_MESSAGES} WHERE retw
 b0 AS (SELECT min(x) AS lo0, max(x) AS hi0 FROM v),
 b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi
       FROM b0 WHERE lo0 IS NOT NULL),
-c AS (SELECT least(CAST(floor((x - lo) / ((hi - lo) / 10)) AS INTEGER) + 1, 10) AS bin, count(*) AS n FROM v, b GROUP BY 1)
+r AS (SELECT x, lo, hi, (hi - lo) / 10 AS w,
+             least(greatest(CAST(floor((x - lo) * (10 / (hi - lo))) AS INTEGER) + 1, 1), 10) AS raw FROM v, b),
+c AS (SELECT CASE WHEN x < lo + (raw - 1) * w THEN raw - 1 WHEN raw < 10 AND x >= lo + raw * w THEN raw + 1 ELSE raw END AS bin,
+             count(*) AS n FROM r GROUP BY 1)
 SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * ((hi - lo) / 10) AS lower,
        CASE WHEN g.bin = 10 THEN hi ELSE lo + g.bin * ((hi - lo) / 10) END AS upper, coalesce(c.n, 0) AS n
 FROM b, (SELECT unnest(range(1, 11)) AS bin) g LEFT JOIN c ON c.bin = g.bin

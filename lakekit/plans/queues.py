@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.functions.numbers import exact_mean, exact_mean_sql
 from lakekit.sources import read_table
 
 DEPTH_METRIC = "ApproximateNumberOfMessagesVisible"
@@ -21,7 +22,7 @@ def queue_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.groupBy("queue_name", "metric_name", F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("value").alias("n_values"),
-        F.avg("value").alias("avg_value"),
+        exact_mean("value").alias("avg_value"),
         F.max("value").alias("max_value"),
         F.count_if(late).alias("late_rows"),
     )
@@ -46,7 +47,7 @@ def queue_depth_percentiles_approx(spark: SparkSession, data_dir: str, accuracy:
 
 QUEUE_HOURLY_STATS_SQL = f"""
 SELECT queue_name, metric_name, date_trunc('hour', ts) AS hour, count(*) AS n_rows, count(value) AS n_values,
-       avg(value) AS avg_value, max(value) AS max_value,
+       {exact_mean_sql('value')} AS avg_value, max(value) AS max_value,
        count(*) FILTER (WHERE received_at > ts + INTERVAL {LATE_AFTER_MINUTES} MINUTE) AS late_rows
 FROM queue_metrics GROUP BY 1, 2, 3
 """

@@ -69,6 +69,16 @@ def test_histogram_matches_numpy(spark, values):
     lo, hi = min(values), max(values)
     rng = (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
     want, _ = np.histogram(values, bins=10, range=rng)
-    assert sum(got) == len(values)
-    # Values sitting exactly on an inner edge may fall on either side in floating point.
-    assert sum(abs(a - b) for a, b in zip(got, want)) <= 2 * sum(1 for v in values if v in np.linspace(*rng, 11)[1:-1])
+    assert got == [int(w) for w in want]
+
+
+@SETTINGS
+@given(values=st.lists(st.floats(-1e3, 1e3, allow_nan=False, allow_infinity=False), min_size=1, max_size=30))
+def test_histogram_values_inside_reported_bounds(spark, values):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    bins = histogram(df, "x", 10).orderBy("bin").collect()
+    for v in values:
+        inside = [b.bin for b in bins if b.lower <= v < b.upper or (b.bin == 10 and v == b.upper)]
+        assert len(inside) >= 1
