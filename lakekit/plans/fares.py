@@ -76,7 +76,9 @@ def report_export(spark: SparkSession, data_dir: str, report_id: str = "trip-pay
     """Run the payment report, write it as one CSV named by the report id, and return it."""
     trips(spark, data_dir).createOrReplaceTempView("trip_fares")
     result = spark.sql(REPORT_SQL)
-    export_report(result, REPORT_HEADERS, report_id, work_dir(spark, "reports"), NOTIFICATION_TEMPLATE)
+    root = work_dir(spark, "reports")
+    _, note = export_report(result, REPORT_HEADERS, report_id, root, NOTIFICATION_TEMPLATE)
+    spark.createDataFrame([(note,)], "value string").coalesce(1).write.text(f"{root}/{report_id}.notification")
     return result
 
 
