@@ -95,3 +95,14 @@ def test_catalog_register_truncate_append(spark, tmp_path):
     truncate_table(spark, "t_managed")
     assert spark.table("t_managed").count() == 0
     spark.sql("DROP TABLE t_managed")
+
+
+def test_customer_extract_mapping_without_database(spark, small_dir):
+    from lakekit.plans import extract
+    from tests.conftest import assert_matches_sql
+
+    spark.read.parquet(f"{small_dir}/customer.parquet").createOrReplaceTempView("customer_src")
+    mapped = apply_mapping(spark.sql(extract.CUSTOMER_FILTER_SQL), extract.CUSTOMER_MAPPING)
+    assert [f.dataType.simpleString() for f in mapped.schema] == ["bigint", "string", "string", "double"]
+    sql = "SELECT c_custkey AS id, c_name AS name, CAST(c_nationkey AS VARCHAR) AS nation, c_acctbal AS balance FROM customer WHERE c_acctbal > 0"
+    assert_matches_sql(mapped, small_dir, sql)
