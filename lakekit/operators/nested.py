@@ -21,6 +21,28 @@ def infer_json_schema(objects: DataFrame, variant_col: str) -> str:
     return resolve_choice_ddl(merged)
 
 
+def mixed_top_level_fields(variant_schema: str) -> list[str]:
+    """Top-level fields a merged variant schema marks as seen with several types (VARIANT)."""
+    if not variant_schema.startswith("OBJECT<"):
+        return []
+    body = variant_schema[len("OBJECT<") : -1]
+    fields, depth, start = [], 0, 0
+    for i, ch in enumerate(body + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            fields.append(body[start:i].strip())
+            start = i + 1
+    out = []
+    for f in fields:
+        name, _, dtype = f.rpartition(": ")
+        if dtype.strip() == "VARIANT":
+            out.append(name.strip().strip("`"))
+    return out
+
+
 def resolve_choice_ddl(variant_schema: str) -> str:
     """Spark DDL from a variant schema: objects become structs, mixed types strings.
 

@@ -43,3 +43,19 @@ def test_flatten_writes_root_and_children(spark, small_dir):
     tables = listings.listing_tables(spark, small_dir)
     assert {"listings", "listings_isbns", "listings_buy_links", "listings_rank_history"} <= set(tables)
     assert "idx_1" in tables["listings_rank_history"].columns
+
+
+def test_flatten_keeps_mixed_fields_as_written(spark, small_dir):
+    root = listings.parse_listings(spark, small_dir)
+    mixed = listings.resolve_mixed_types(spark, small_dir)
+    joined = root.select("src_file", "line_no", "price", "weeks_on_list").join(mixed, ["src_file", "line_no"])
+    assert dict(root.dtypes)["price"] == "string"
+    assert joined.filter("NOT (price <=> price_text) OR NOT (weeks_on_list <=> weeks_text)").count() == 0
+
+
+def test_mixed_top_level_fields():
+    from lakekit.operators.nested import mixed_top_level_fields
+
+    schema = "OBJECT<`$oid`: STRING, a: VARIANT, b: OBJECT<c: VARIANT, d: DECIMAL(3,1)>, `list.name`: VARIANT>"
+    assert mixed_top_level_fields(schema) == ["a", "list.name"]
+    assert mixed_top_level_fields("VARIANT") == []
