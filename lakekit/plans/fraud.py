@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.functions.numbers import exact_sum, exact_sum_sql, key_draw_sql, plain_number_text, round_half_even
-from lakekit.operators.encode import fit_vocabulary, indicator, one_hot, train_test_split
+from lakekit.operators.encode import fit_vocabulary, one_hot, train_test_split
 from lakekit.operators.features import FeatureStore, feature_definitions
 from lakekit.operators.models import load_model, predict, save_model, train_boosted_classifier
 from lakekit.session import work_dir

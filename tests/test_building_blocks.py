@@ -1,7 +1,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakekit.functions.json import feature_value, json_object, unwrap_date, unwrap_number
 from lakekit.functions.numbers import parse_slash_date, slash_date_text

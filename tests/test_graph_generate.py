@@ -1,7 +1,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakekit.operators.graph import read_graph_csv
 from lakekit.plans import generate, graph
@@ -26,8 +25,7 @@ def test_graph_and_generator_jobs_match_sql(spark, small_dir, odd_dir, name, job
 
 
 def test_generated_rows_do_not_depend_on_partitioning(spark):
-    a = generate.generate_transactions_table(spark, 5000).collect()
-    spark.conf.set("spark.default.parallelism", "3")
+    a = generate.generate_transactions_table(spark, 5000).coalesce(1).collect()
     b = generate.generate_transactions_table(spark, 5000).repartition(7).collect()
     assert sorted(a) == sorted(b)
     for r in a:

@@ -75,8 +75,6 @@ def test_histogram_matches_numpy(spark, values):
 @SETTINGS
 @given(values=st.lists(st.floats(-1e3, 1e3, allow_nan=False, allow_infinity=False), min_size=1, max_size=30))
 def test_histogram_values_inside_reported_bounds(spark, values):
-    from pyspark.sql import functions as F
-
     df = spark.createDataFrame([(v,) for v in values], "x double")
     bins = histogram(df, "x", 10).orderBy("bin").collect()
     for v in values:

@@ -1,7 +1,4 @@
-import json
-
 import pytest
-from pyspark.sql import functions as F
 
 from lakekit.operators.concepts import code_concepts, concept_dictionary
 from lakekit.plans import images, scans

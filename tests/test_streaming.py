@@ -4,12 +4,11 @@ import os
 import time
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from lakekit.operators.cdc import live_rows, merge_changes
 from lakekit.streaming.alarms import current_alarms, start_window_stream, windowed_average
-from lakekit.streaming.delivery import deliver, delivery_status, start_delivery
+from lakekit.streaming.delivery import deliver
 from lakekit.streaming.feeds import keyword_feed, start_keyword_feed
 from lakekit.streaming.upsert import current_live_rows, start_stream_upsert
 
