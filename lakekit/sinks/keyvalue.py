@@ -6,16 +6,16 @@ batches of bounded size from inside each task (``foreachPartition``).  The
 writer must be idempotent (a put of an existing key replaces the item), so
 a retried task or a rerun leaves the same items.
 
-:class:`FileKeyValueTable` is a simple writer for tests and local runs: each
-batch is one JSON-lines file named by the hash of its keys, and emptying the
-target starts a new generation folder rather than deleting anything.
+:class:`FileKeyValueTable` is a file-backed target: each batch is one
+JSON-lines file named by the hash of its keys (a retried batch replaces
+itself), and emptying the target starts a new generation folder rather than
+deleting anything.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import os
 import uuid
 from collections.abc import Callable
 
@@ -68,42 +68,61 @@ def write_keyed_batches(items: DataFrame, make_writer: Callable[[], Callable[[li
     items.foreachPartition(run)
 
 
+def _fs(root: str):
+    """(file system, path) for a local path or a URI such as s3://bucket/prefix."""
+    from pyarrow import fs
+
+    if "://" in root:
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), root[len("file:"):] if root.startswith("file:") else root
+
+
 class FileKeyValueTable:
-    """A key-value target stored as JSON-lines batch files under ``root`` (shared storage)."""
+    """A key-value target stored as JSON-lines batch files under ``root``.
+
+    File access goes through ``pyarrow.fs``, so ``root`` may be a local path
+    or a shared-storage URI reachable from every task.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _current_file(self) -> str:
-        return f"{self.root}/CURRENT"
+    def _current_file(self, path: str) -> str:
+        return f"{path}/CURRENT"
 
     def generation(self) -> str:
-        with open(self._current_file()) as fh:
-            return fh.read().strip()
+        filesystem, path = _fs(self.root)
+        with filesystem.open_input_stream(self._current_file(path)) as fh:
+            gen = fh.read().decode("utf-8").strip()
+        return gen
 
     def truncate(self) -> None:
         """Empty the table, keeping it: later reads and writes use a fresh generation."""
-        os.makedirs(self.root, exist_ok=True)
-        gen = f"{self.root}/gen-{uuid.uuid4().hex}"
-        os.makedirs(gen)
-        with open(self._current_file() + ".tmp", "w") as fh:
-            fh.write(gen)
-        os.replace(self._current_file() + ".tmp", self._current_file())
+        filesystem, path = _fs(self.root)
+        gen_name = f"gen-{uuid.uuid4().hex}"
+        filesystem.create_dir(f"{path}/{gen_name}", recursive=True)
+        gen = f"{self.root}/{gen_name}"
+        tmp = f"{path}/.CURRENT-{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(tmp) as fh:
+            fh.write(gen.encode("utf-8"))
+        filesystem.move(tmp, self._current_file(path))
 
     def writer(self) -> Callable[[], Callable[[list[dict]], None]]:
         gen = self.generation()
 
         def make():
+            filesystem, gen_path = _fs(gen)
+
             def put(batch: list[dict]) -> None:
                 if len(batch) > 25:
                     raise ValueError("a batch holds at most 25 items")
                 keys = "\n".join(sorted(item["item_key"] for item in batch))
                 name = hashlib.sha1(keys.encode()).hexdigest()
-                tmp = f"{gen}/.{name}.tmp"
-                with open(tmp, "w", encoding="utf-8") as fh:
-                    for item in batch:
-                        fh.write(json.dumps(item, ensure_ascii=False) + "\n")
-                os.replace(tmp, f"{gen}/{name}.json")
+                tmp = f"{gen_path}/.{name}.tmp"
+                body = "".join(json.dumps(item, ensure_ascii=False) + "\n" for item in batch)
+                with filesystem.open_output_stream(tmp) as fh:
+                    fh.write(body.encode("utf-8"))
+                filesystem.move(tmp, f"{gen_path}/{name}.json")
 
             return put
 
