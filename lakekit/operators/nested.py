@@ -81,7 +81,8 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
 def relationalize(df: DataFrame, keys: list[str], root: str = "root", sep: str = ".") -> dict[str, DataFrame]:
     """Split nested records into flat tables linked by the root key.
 
-    The root table holds every non-array field, flattened.  Each array field
+    The root table holds every non-array field, flattened (two paths that
+    flatten to one name raise).  Each array field
     becomes a child table ``<root>_<path>`` with the root key, a 0-based
     index per array level (``idx``, ``idx_1``, ...) and the element, itself
     flattened when it is a struct.  Empty and NULL arrays give no child rows.
@@ -105,6 +106,10 @@ def relationalize(df: DataFrame, keys: list[str], root: str = "root", sep: str =
     def ref(p: list[str]):
         return F.col(".".join(f"`{x}`" for x in p))
 
+    names = [sep.join(p) for p in scalars]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"flattening produces these column names twice: {clashes}")
     tables[root] = df.select(*[ref(p).alias(sep.join(p)) for p in scalars])
     for p, atype in arrays:
         name = f"{root}_{'_'.join(p)}".replace(".", "_")

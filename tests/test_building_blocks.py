@@ -59,6 +59,9 @@ def test_flatten_and_relationalize(spark):
     assert set(tables) == {"root", "root_arr", "root_nest"}
     assert sorted(tuple(r) for r in tables["root_nest"].collect()) == [(1, 0, 0, 1), (1, 0, 1, 2), (1, 1, 0, 3)]
     assert tables["root_arr"].columns == ["k", "idx", "n", "v"]
+    clash = spark.createDataFrame([(1, 2, (3,))], "k int, `a.b` int, a struct<b:int>")
+    with pytest.raises(ValueError):
+        relationalize(clash, ["k"])
 
 
 def test_one_hot_keeps_every_category(spark):
