@@ -176,9 +176,13 @@ def message_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_BELOW = 2000
 
 
-def message_user_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def message_user_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct messages and accounts (HyperLogLog++, relative error ``rsd``).
 
+    ``rsd`` 0.01 gives 2^14 registers, a standard error of about 0.8%, so an
+    estimate is within 2% of the truth in about 98.6% of runs; more registers
+    make every partial sketch (and its generated code) much larger.
+
     One pass builds the sketches.  Any estimate under ``EXACT_BELOW`` is
     replaced by an exact distinct count, which is cheap exactly then: a
     low-cardinality distinct collapses to a few rows per partition before the
