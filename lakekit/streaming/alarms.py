@@ -29,13 +29,30 @@ def windowed_average(df: DataFrame, key: str, ts: str, value: str, period: str,
     )
 
 
-def start_window_stream(windows: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+def start_window_stream(
+    windows: DataFrame, root: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+):
+    """Start the windowed aggregation; each micro-batch's updated windows go to their own epoch.
+
+    A stateful query keeps the shuffle width it first started with (it is
+    recorded in the checkpoint); ``state_partitions`` sets that width for a new
+    query instead of inheriting the session's ``spark.sql.shuffle.partitions``.
+    """
+
     def each(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, root, epoch_id)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    spark = windows.sparkSession
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current_alarms(spark: SparkSession, root: str, key: str, threshold: float) -> DataFrame:
