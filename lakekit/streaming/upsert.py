@@ -25,6 +25,7 @@ class VersionedSnapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last: dict | None = None
 
     def commits(self) -> list[dict]:
         try:
@@ -34,15 +35,20 @@ class VersionedSnapshot:
         return sorted((json.loads(r[0]) for r in rows), key=lambda c: c["version"])
 
     def current(self) -> dict | None:
-        c = self.commits()
-        return c[-1] if c else None
+        """Newest commit record (read from storage once, then kept as this writer commits)."""
+        if self._last is None:
+            c = self.commits()
+            self._last = c[-1] if c else None
+        return self._last
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/versions/v{version:08d}"
 
     def commit(self, version: int, epoch: int, drops: list) -> None:
-        record = json.dumps({"version": version, "epoch": epoch, "drops": drops})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(f"{self.root}/_commits/v{version:08d}")
+        record = {"version": version, "epoch": epoch, "drops": drops}
+        text = json.dumps(record)
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{self.root}/_commits/v{version:08d}")
+        self._last = record
 
     def read(self, schema) -> DataFrame | None:
         cur = self.current()
@@ -96,7 +102,13 @@ def start_stream_upsert(
     store = VersionedSnapshot(changes.sparkSession, root)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(store, batch, epoch_id, identity, order_by, key, drop_col)
+        # The micro-batch is read three times (drop ids, touched keys, merge);
+        # keep it for the duration of the batch only.
+        batch = batch.persist()
+        try:
+            apply_micro_batch(store, batch, epoch_id, identity, order_by, key, drop_col)
+        finally:
+            batch.unpersist()
 
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
