@@ -71,7 +71,10 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     """Every line parsed with the declared schema, with ``valid`` marking objects with a numeric id."""
     parsed = F.from_json("line", MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     out = feed.select("received_at", "line", parsed.alias("m"))
-    valid = F.col("m").isNotNull() & F.col("m._corrupt").isNull() & F.col("m.id").isNotNull()
+    # Syntax errors give an all-NULL record and a non-numeric id a NULL id, while a
+    # type mismatch elsewhere keeps the other fields (partial result): validity is
+    # exactly "the id parsed as a number".
+    valid = F.col("m").isNotNull() & F.col("m.id").isNotNull()
     return out.withColumn("valid", valid)
 
 

@@ -70,3 +70,19 @@ def test_enrich_batches_one_result_per_row_and_errors(spark):
             assert res is None and "missing text" in err
         else:
             assert res == float(i) and err is None
+
+
+def test_validity_is_object_with_numeric_id(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up message lines for the test.
+    lines = [
+        '{"id": 1, "text": "ok", "retweet_count": "three"}',  # other field of another type: still valid
+        '{"id": "2", "text": "string id"}',
+        '{"id": 3, "text": "trunc',
+        '[{"id": 4}]',
+        '{"text": "no id"}',
+    ]
+    df = spark.createDataFrame([(ln,) for ln in lines], "line string").withColumn("received_at", F.current_timestamp())
+    got = [r.valid for r in messages.parse_lines(df).collect()]
+    assert got == [True, False, False, False, False]
