@@ -22,12 +22,18 @@ BASE_CONF = {
 
 
 def local_session(
-    app: str = "lakekit", cores: int | str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+    app: str = "lakekit",
+    cores: int | str = "*",
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+    extra: dict | None = None,
 ) -> SparkSession:
-    """Build (or reuse) a local session with the library's settings."""
+    """Build (or reuse) a local session with the library's settings (``extra`` adds or overrides)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     for key, value in BASE_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -24,8 +24,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="lakekit-test-")
     session = local_session(
-        "lakekit-tests", cores="*", shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="lakekit-test-")
+        "lakekit-tests",
+        cores="*",
+        shuffle_partitions=8,
+        checkpoint_dir=f"{scratch}/checkpoints",
+        extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"},
     )
     yield session
 
