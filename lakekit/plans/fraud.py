@@ -56,6 +56,8 @@ IDENTITY_FEATURES = ["id_01", "id_02", "id_03", "id_04", "id_05"]
 TX_FEATURES = [f for f in FRAUD_FEATURES if f not in IDENTITY_FEATURES]
 INDICATORS = [f for f in TX_FEATURES if f.startswith("card_type_") or f.startswith("card_bank_")]
 ONE_HOT_PREFIXES = {"card6": "card_type", "card4": "card_bank"}
+# Category values behind the model's indicator features.
+MODEL_VOCABULARY = {"card6": ["credit", "debit"], "card4": ["american express", "discover", "mastercard", "visa"]}
 
 
 def _fill_number(c: str, dtype: T.DataType):
@@ -116,7 +118,8 @@ def model_input(rows: DataFrame) -> DataFrame:
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = prepare_transactions(read_table(spark, data_dir, "card_tx"))
+    # Only the model's indicators are needed here, so no vocabulary pass over the data.
+    tx = prepare_transactions(read_table(spark, data_dir, "card_tx"), MODEL_VOCABULARY)
     ident = prepare_identity(read_table(spark, data_dir, "card_identity"))
     return training_rows(tx, ident)
 
