@@ -120,3 +120,46 @@ def test_delivery_retries_and_bounds(spark, tmp_path):
     assert len(out) == 20
     assert all(out[str(i)] == ("failed", 2) for i in (4, 8, 12, 16, 20))
     assert all(out[str(i)] == ("delivered", 1) for i in range(1, 21) if i % 4)
+
+
+def test_csv_ingest_quarantines_and_counts_each_file_once(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from lakekit.streaming.ingest import csv_drops, ingested, start_ingest
+    from lakekit.streaming.commits import read_epochs
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("fare", T.DoubleType())])
+    land = tmp_path / "land"
+    land.mkdir()
+    # Made-up rows for the test, Latin-1 encoded, with one row whose fare is not a number.
+    (land / "a.csv").write_bytes("id,name,fare\n1,José,10.5\n2,Zoë,not-a-number\n".encode("latin-1"))
+
+    def run():
+        rows = csv_drops(spark, str(land), schema, "ISO-8859-1")
+        start_ingest(rows, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck")).awaitTermination()
+
+    run()
+    (land / "b.csv").write_bytes("id,name,fare\n3,Ana,7.0\n".encode("latin-1"))
+    run()
+    got = sorted(tuple(r) for r in ingested(spark, str(tmp_path / "t"), schema).collect())
+    assert got == [(1, "José", 10.5), (3, "Ana", 7.0)]
+    assert read_epochs(spark, str(tmp_path / "q")).count() == 1
+
+
+def test_delivery_stream_statuses(spark, tmp_path):
+    from lakekit.streaming.delivery import delivery_status, start_delivery
+
+    def make_sender():
+        def send(batch: pd.DataFrame) -> list:
+            return [None if v % 2 else "refused" for v in batch["v"]]
+
+        return send
+
+    df = spark.range(1, 11).select(F.col("id").cast("string").alias("message_id"), F.col("id").alias("v"))
+    land = str(tmp_path / "land")
+    os.makedirs(land)
+    _land(df.withColumn("d", F.col("v") % 3), land, "d")
+    stream = spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(land)
+    start_delivery(stream, make_sender, "message_id", str(tmp_path / "s"), str(tmp_path / "ck"), concurrency=2, batch_size=3).awaitTermination()
+    got = {r.message_id: (r.status, r.attempts) for r in delivery_status(spark, str(tmp_path / "s")).collect()}
+    assert got == {str(i): ("delivered", 1) if i % 2 else ("failed", 3) for i in range(1, 11)}
