@@ -134,6 +134,29 @@ def partition_filter(partition: str, values: list):
     return cond
 
 
+# Characters Spark escapes (as %XX) in partition folder names, and the folder
+# name it uses for a NULL partition value.
+_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(column: str, value) -> str:
+    """Folder name Spark writes for ``column=value``."""
+    if value is None:
+        return f"{column}={NULL_PARTITION}"
+    text = "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPES or ord(ch) < 32 else ch for ch in str(value))
+    return f"{column}={text}"
+
+
+def remove_partition_folders(spark: SparkSession, target: str, column: str, values: list) -> None:
+    """Delete the given partition folders of ``target`` (only for tables the caller created)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for value in values:
+        path = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{partition_folder(column, value)}")
+        path.getFileSystem(conf).delete(path, True)
+
+
 def upsert_partitions(
     spark: SparkSession,
     target: str,
@@ -143,6 +166,7 @@ def upsert_partitions(
     spec: TableSpec,
     collapse_untouched: bool = True,
     drop_deletes: bool = False,
+    remove_emptied: bool = False,
 ) -> int:
     """Merge ``changes`` into the partitioned snapshot at ``target`` in place.
 
@@ -152,7 +176,10 @@ def upsert_partitions(
     false, staged rows of identities no change touches are kept as they are,
     duplicates included (the bulk-insert layout of an initial load).
     ``drop_deletes`` removes winning deletes instead of keeping tombstones.
-    Returns the number of partitions rewritten.
+    A touched partition left without rows cannot be replaced by a dynamic
+    overwrite; with ``remove_emptied`` (for a target the caller created
+    itself) its folder is removed instead.  Returns the number of partitions
+    rewritten.
     """
     part = spec.partition
     identity = spec.identity()
@@ -179,4 +206,7 @@ def upsert_partitions(
     staged.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         part
     ).parquet(target)
+    if drop_deletes and remove_emptied:
+        kept = {r[0] for r in staged.select(part).distinct().collect()}
+        remove_partition_folders(spark, target, part, [v for v in parts if v not in kept])
     return len(parts)

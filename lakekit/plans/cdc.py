@@ -253,8 +253,18 @@ def _load_one(spark: SparkSession, changes: DataFrame, schema, spec: TableSpec,
     register_table(spark, f"{spec.name}_stg", target)
     upserts = drop_replays(mine.filter(F.col("batch_id") > 0))
     upsert_in = upserts.count()
+    # The staging table was created above in this run, so partitions emptied by
+    # deletes may be removed.
     upsert_partitions(
-        spark, target, f"{root}/{spec.name}_staging", upserts, schema, spec, collapse_untouched=False, drop_deletes=True
+        spark,
+        target,
+        f"{root}/{spec.name}_staging",
+        upserts,
+        schema,
+        spec,
+        collapse_untouched=False,
+        drop_deletes=True,
+        remove_emptied=True,
     )
     spark.catalog.refreshTable(f"{spec.name}_stg")
     after = read_snapshot(spark, target, schema).count()

@@ -106,3 +106,17 @@ def test_top_k_per_group_matches_single_stage(spark):
         members = sorted([(-((i * 7919) % 101), i) for i in range(5000) if i % 3 == g])[:5]
         want += [(g, j + 1, key) for j, (_, key) in enumerate(members)]
     assert rows == sorted(want)
+
+
+def test_partitioned_upsert_removes_emptied_partitions(spark, tmp_path):
+    from lakekit.operators.cdc import TableSpec, read_snapshot, upsert_partitions, write_snapshot
+
+    schema = "region string, pk bigint, t int, op string"
+    target = str(tmp_path / "table")
+    write_snapshot(spark.createDataFrame([("a", 1, 1, "I"), ("b", 2, 1, "I"), (None, 3, 1, "I")], schema), target, ["region"])
+    deletes = spark.createDataFrame([("b", 2, 2, "D"), (None, 3, 2, "D"), ("a", 4, 2, "I")], schema)
+    spec = TableSpec(name="t", key=("pk",), order_by=("t",), partition="region")
+    sch = spark.createDataFrame([], schema).schema
+    upsert_partitions(spark, target, str(tmp_path / "staging"), deletes, sch, spec, collapse_untouched=False, drop_deletes=True, remove_emptied=True)
+    got = sorted((r.region, r.pk) for r in read_snapshot(spark, target, sch).collect())
+    assert got == [("a", 1), ("a", 4)]
