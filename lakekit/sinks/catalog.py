@@ -9,10 +9,14 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
     """Make the files at ``path`` queryable as table ``name``, partitions included.
 
     The schema and partition columns are discovered from the files; an
-    existing registration of the same name is replaced (only the catalog
-    entry, never data).  Returns the table's DDL.
+    existing registration of the same name is replaced when it is an external
+    table (dropping it removes only the catalog entry).  A managed table of
+    that name owns its data, so it is refused instead.  Returns the table's DDL.
     """
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
+            raise ValueError(f"{name} is a managed table holding its own data; not replacing it")
+        spark.sql(f"DROP TABLE `{name}`")
     spark.catalog.createTable(name, path=path, source=source)
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")

@@ -93,7 +93,10 @@ def test_catalog_register_truncate_append(spark, tmp_path):
     spark.createDataFrame([(1, "a"), (2, "b")], "id int, p string").write.partitionBy("p").parquet(path)
     ddl = register_table(spark, "t_reg", path)
     assert "CREATE TABLE" in ddl and spark.table("t_reg").count() == 2
+    assert "CREATE TABLE" in register_table(spark, "t_reg", path)  # re-registering an external table
     append_table(spark.createDataFrame([(1,)], "id int"), "t_managed")
+    with pytest.raises(ValueError):
+        register_table(spark, "t_managed", path)
     truncate_table(spark, "t_managed")
     assert spark.table("t_managed").count() == 0
     spark.sql("DROP TABLE t_managed")
