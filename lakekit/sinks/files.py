@@ -55,6 +55,11 @@ def write_compacted(df: DataFrame, path: str, files: int = 1, fmt: str = "csv",
     return before
 
 
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """One folder per partition value (``by``), in any file format; a hot value is split across files."""
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).format(fmt).save(path)
+
+
 def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists") -> None:
     """Parquet with one folder per partition value; a hot value is split across files."""
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    write_partitioned(df, path, by, "parquet", mode)
