@@ -57,17 +57,15 @@ def one_hot(
     new_cols = []
     for c, values in vocabulary.items():
         prefix = prefixes.get(c, c)
-        seen = set()
+        # Values whose names coincide once blanks become underscores share a column.
+        by_name: dict[str, list] = {}
         for v in values:
             if v is None and not null_category:
                 continue
-            name = f"{prefix}_{category_name(v)}"
-            if name in seen:
-                continue
-            seen.add(name)
-            same = [w for w in values if (w is None and v is None) or (w is not None and category_name(w) == name[len(prefix) + 1 :])]
-            expr = F.greatest(*[indicator(c, w) for w in same]) if len(same) > 1 else indicator(c, v)
-            new_cols.append(expr.alias(name))
+            by_name.setdefault(f"{prefix}_{category_name(v)}", []).append(v)
+        for name, members in by_name.items():
+            hits = [indicator(c, v) for v in members]
+            new_cols.append((F.greatest(*hits) if len(hits) > 1 else hits[0]).alias(name))
     base = [F.col(x) for x in df.columns if keep or x not in vocabulary]
     return df.select(*base, *new_cols)
 
