@@ -1,7 +1,7 @@
 """Words of whole text columns as NumPy arrays: where they lie and 64-bit hashes.
 
-The functions work on the bytes of an Arrow string column, a slice of a few
-megabytes at a time, so a task's memory does not depend on the number or length
+The functions work on the bytes of an Arrow string column, a slice of about a
+megabyte at a time, so a task's memory does not depend on the number or length
 of its texts beyond the longest single one.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes that belong to a word: everything but blank and \t \n \v \f \r.
 NOT_SPACE = np.ones(256, dtype=bool)
