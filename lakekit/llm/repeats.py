@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,10 @@ def window_runs(marks: Landmarks, window: int) -> Runs:
     sizes = np.diff(marks.firsts)
     begin = marks.firsts[:-1][sizes >= window]
     end = marks.firsts[1:][sizes >= window] - window + 1
-    cuts = np.unique(np.concatenate([begin, end, marks.starts + 1, marks.ends - window]))
+    cut = np.zeros(marks.firsts[-1] + 2, dtype=bool)
+    for places in (begin, end, marks.starts + 1, marks.ends - window):
+        cut[places[places >= 0]] = True
+    cuts = np.flatnonzero(cut)
     inside = np.searchsorted(begin, cuts, side="right") - 1
     valid = (inside >= 0) & (cuts < end[np.maximum(inside, 0)]) if len(begin) else np.zeros(len(cuts), dtype=bool)
     starts = cuts[valid]
@@ -207,8 +211,8 @@ def repeated_units(docs: DataFrame, parse: Callable[[pa.Array], Landmarks], wind
 
     ``docs`` has ``key`` (long), ``text`` (string) and any other columns.  With
     ``earlier`` a window counts only if it also occurs under a smaller key;
-    otherwise any second occurrence counts.  ``finish(batch, marks, covered)`` turns
-    a batch of ``docs`` with the mask of its units into output columns of ``schema``.
+    otherwise any second occurrence counts.  ``finish(batch, covered)`` turns a batch of
+    ``docs`` with the mask of its units (None: nothing repeats) into columns of ``schema``.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in docs.columns if c not in ("key", "text")]
@@ -245,22 +249,29 @@ def repeated_units(docs: DataFrame, parse: Callable[[pa.Array], Landmarks], wind
         if total:
             yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier)
 
+    def covered(part: pa.RecordBatch) -> np.ndarray:
+        column = lambda name: part.column(part.schema.get_field_index(name))
+        marks = parse(part.column(1))
+        runs = window_runs(marks, window)
+        hit = _among(runs.texts, runs.contents, column("settled"))
+        change = np.zeros(marks.firsts[-1] + 1, dtype=np.int64)
+        np.add.at(change, runs.first[hit], 1)
+        np.add.at(change, runs.last[hit] + window, -1)
+        if column("single").null_count < len(part):
+            starts = np.arange(len(marks.windows))
+            texts = np.searchsorted(marks.firsts, starts, side="right") - 1
+            places = np.flatnonzero(_among(texts, marks.windows, column("single")) & (starts + window <= marks.firsts[texts + 1]))
+            np.add.at(change, places, 1)
+            np.add.at(change, places + window, -1)
+        return np.cumsum(change[:-1]) > 0
+
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                marks = parse(part.column(1))
-                runs = window_runs(marks, window)
-                column = lambda name: part.column(part.schema.get_field_index(name))
-                hit = _among(runs.texts, runs.contents, column("settled"))
-                change = np.zeros(marks.firsts[-1] + 1, dtype=np.int64)
-                np.add.at(change, runs.first[hit], 1)
-                np.add.at(change, runs.last[hit] + window, -1)
-                if column("single").null_count < len(part):
-                    texts = np.searchsorted(marks.firsts, np.arange(len(marks.windows)), side="right") - 1
-                    places = np.flatnonzero(_among(texts, marks.windows, column("single")) & (np.arange(len(marks.windows)) + window <= marks.firsts[texts + 1]))
-                    np.add.at(change, places, 1)
-                    np.add.at(change, places + window, -1)
-                yield finish(part, marks, np.cumsum(change[:-1]) > 0)
+                answered = pc.or_(part.column(part.schema.get_field_index("settled")).is_valid(), part.column(part.schema.get_field_index("single")).is_valid())
+                for some, repeats in ((part.filter(answered), True), (part.filter(pc.invert(answered)), False)):
+                    if len(some):
+                        yield finish(some, covered(some) if repeats else None)
 
     runs = written(_exchange(docs.select("key", "text").mapInArrow(send, MESSAGE), buckets, earlier), "repeated-runs")
     # Both joins below use the same shuffle of the texts.

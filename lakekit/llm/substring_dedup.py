@@ -79,9 +79,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: s
         starts, ends, firsts = word_spans(data, offsets, NOT_SPACE)
         return recompress(word_hashes(data, starts, ends), firsts, window)
 
-    def finish(part: pa.RecordBatch, marks: Landmarks, covered: np.ndarray) -> pa.RecordBatch:
+    def finish(part: pa.RecordBatch, covered: np.ndarray | None) -> pa.RecordBatch:
         data, offsets = text_bytes(part.column(1))
-        starts, ends, firsts = word_spans(data, offsets, NOT_SPACE)
+        firsts = word_spans(data, offsets, NOT_SPACE)[2]
+        covered = np.zeros(firsts[-1], dtype=bool) if covered is None else covered
         whole, kept = data.tobytes(), []
         for a, b, start, end in zip(firsts, firsts[1:], offsets, offsets[1:]):
             gone = covered[a:b]
