@@ -31,7 +31,8 @@ from lakekit.llm.words import U64, combine, mix, slices
 
 FLUSH = 1_000_000
 MESSAGE = "bucket int, landmarks array<int>, contents array<long>, keys array<long>"
-REPLY = "key long, settled array<long>, unclear array<long>"
+REPLY = "bucket int, settled_keys array<long>, settled array<long>, unclear_keys array<long>, unclear array<long>"
+ANSWER = "key long, settled array<long>, unclear array<long>"
 
 
 @dataclass
@@ -119,7 +120,20 @@ def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, kind))
 
 
-def _messages(landmarks: np.ndarray, contents: np.ndarray, keys: np.ndarray, buckets: int, earlier: bool) -> pa.RecordBatch:
+def _packed(bucket: np.ndarray, columns: list[np.ndarray | None], kinds: list[pa.DataType]) -> list[pa.Array]:
+    """One row for each bucket, with lists of the values that go there; None gives NULL lists."""
+    order = np.lexsort(([c for c in columns if c is not None][-1], bucket))
+    bucket = bucket[order]
+    ends = np.append(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(bucket)) if len(bucket) else np.zeros(0, dtype=np.int64)
+    lists = [pa.nulls(len(ends), pa.list_(kind)) if c is None else _lists(c[order], ends, kind) for c, kind in zip(columns, kinds)]
+    return [pa.array(bucket[ends - 1], pa.int32()), *lists]
+
+
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys.astype(U64)) % U64(buckets)).astype(np.int32)
+
+
+def _messages(landmarks: np.ndarray, contents: np.ndarray, keys: np.ndarray, buckets: int, earlier: bool, single: bool = False) -> pa.RecordBatch:
     """Settle what repeats among these runs, and pack one run of each content for the others to see."""
     order = np.lexsort((keys, contents))
     landmarks, contents, keys = landmarks[order], contents[order], keys[order]
@@ -129,22 +143,18 @@ def _messages(landmarks: np.ndarray, contents: np.ndarray, keys: np.ndarray, buc
     known_keys, known = keys[settled], contents[settled]
     once = np.append(True, (known_keys[1:] != known_keys[:-1]) | (known[1:] != known[:-1]))[: len(known)]
     known_keys, known = known_keys[once], known[once]
-    known_bucket = (mix(known_keys.astype(U64)) % U64(buckets)).astype(np.int32)
     landmarks, contents, keys = landmarks[heads], contents[heads], keys[heads]
     bucket = ((landmarks >> U64(32)) % U64(buckets)).astype(np.int32)
-    columns = [[], [], [], []]
-    for where, parts in ((bucket, (landmarks.astype(np.uint32).view(np.int32), contents.view(np.int64), keys)), (known_bucket, (None, known.view(np.int64), known_keys))):
-        order = np.lexsort((parts[2], where))
-        where = where[order]
-        ends = np.append(np.flatnonzero(where[1:] != where[:-1]) + 1, len(where)) if len(where) else where
-        columns[0].append(pa.array(where[ends - 1], pa.int32()))
-        for k, (part, kind) in enumerate(zip(parts, (pa.int32(), pa.int64(), pa.int64()))):
-            columns[k + 1].append(pa.nulls(len(ends), pa.list_(kind)) if part is None else _lists(part[order], ends, kind))
-    return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], ["bucket", "landmarks", "contents", "keys"])
-
-
-def _match(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.RecordBatch]:
-    """Compare the runs of one partition by landmark and content, and answer each text that has a repeat."""
+    kinds = [pa.int32(), pa.int64(), pa.int64()]
+    # Single windows are compared by content alone, so their landmarks are left out.
+    names = np.zeros(len(heads), dtype=np.int32) if single else landmarks.astype(np.uint32).view(np.int32)
+    seen = _packed(bucket, [names, contents.view(np.int64), keys], kinds)
+    answered = _packed(_bucket_of(known_keys, buckets), [None, known.view(np.int64), known_keys], kinds)
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(seen, answered)], ["bucket", "landmarks", "contents", "keys"])
+
+
+def _match(batches: Iterator[pa.RecordBatch], buckets: int, earlier: bool, single: bool) -> Iterator[pa.RecordBatch]:
+    """Compare the runs of one partition by landmark and content, and answer the texts that have a repeat."""
     seen, known = [], []
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -171,31 +181,42 @@ def _match(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.Reco
             repeated = np.repeat(counts > 1, counts)
         group = np.cumsum(new_mark) - 1
         mixed = np.bincount(group[heads])[group] > 1
-        ask = new & mixed
+        ask = new & mixed & (not single)
         settled_keys.append(keys[repeated])
         settled.append(contents[repeated])
         unclear_keys.append(keys[ask])
         unclear.append(contents[ask])
-    for keys, values, place in ((settled_keys, settled, 1), (unclear_keys, unclear, 2)):
-        if keys and sum(map(len, keys)):
-            keys, values = np.concatenate(keys), np.concatenate(values)
-            order = np.argsort(keys, kind="stable")
-            keys, values = keys[order], values[order]
-            ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
-            for start in range(0, len(ends), 10_000):
-                some = ends[start : start + 10_000]
-                offset = ends[start - 1] if start else 0
-                columns = [pa.array(keys[some - 1], pa.int64()), None, None]
-                columns[place] = _lists(values[offset : some[-1]], some - offset, pa.int64())
-                columns[3 - place] = pa.nulls(len(some), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(columns, ["key", "settled", "unclear"])
-
-
-def _exchange(sent: DataFrame, buckets: int, earlier: bool) -> DataFrame:
+    for place, (keys, values) in enumerate(((settled_keys, settled), (unclear_keys, unclear))):
+        if keys:
+            columns: list = [None] * 4
+            columns[2 * place : 2 * place + 2] = np.concatenate(keys), np.concatenate(values)
+            kinds = [pa.int64()] * 4
+            yield pa.RecordBatch.from_arrays(_packed(_bucket_of(columns[2 * place], buckets), columns, kinds), ["bucket", "settled_keys", "settled", "unclear_keys", "unclear"])
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text of this partition that got a reply."""
+    got = [[c.flatten().to_numpy() for c in batch.columns[1:]] for batch in batches]
+    if not got:
+        return
+    settled_keys, settled, unclear_keys, unclear = map(np.concatenate, zip(*got))
+    texts = np.unique(np.concatenate([settled_keys, unclear_keys]))
+    lists = []
+    for keys, values in ((settled_keys, settled), (unclear_keys, unclear)):
+        order = np.argsort(keys, kind="stable")
+        lists.append((values[order], np.searchsorted(keys[order], texts), np.searchsorted(keys[order], texts, side="right")))
+    for start in range(0, len(texts), 5000):
+        columns = [pa.array(texts[start : start + 5000], pa.int64())]
+        for values, begin, end in lists:
+            first = begin[start]
+            columns.append(_lists(values[first : end[start : start + 5000][-1]], end[start : start + 5000] - first, pa.int64()))
+        yield pa.RecordBatch.from_arrays(columns, ["key", "settled", "unclear"])
+
+
+def _exchange(sent: DataFrame, buckets: int, earlier: bool, single: bool = False) -> DataFrame:
     """Per text, the contents of its runs that repeat and of those whose windows must be compared singly."""
-    joined = lambda c: F.flatten(F.collect_list(c)).alias(c)
-    replies = sent.repartition(buckets, "bucket").mapInArrow(lambda batches: _match(batches, earlier), REPLY)
-    return replies.groupBy("key").agg(joined("settled"), joined("unclear"))
+    replies = sent.repartition(buckets, "bucket").mapInArrow(lambda batches: _match(batches, buckets, earlier, single), REPLY)
+    return replies.repartition(buckets, "bucket").mapInArrow(_answers, ANSWER)
 
 
 def _among(texts: np.ndarray, contents: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -244,10 +265,10 @@ def repeated_units(docs: DataFrame, parse: Callable[[pa.Array], Landmarks], wind
                 held.append((names, names, part.column(0).to_numpy()[np.repeat(runs.texts[asked], counts)]))
                 total += len(places)
                 if total > FLUSH:
-                    yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier)
+                    yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier, True)
                     held, total = [], 0
         if total:
-            yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier)
+            yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier, True)
 
     def covered(part: pa.RecordBatch) -> np.ndarray:
         column = lambda name: part.column(part.schema.get_field_index(name))
@@ -276,5 +297,5 @@ def repeated_units(docs: DataFrame, parse: Callable[[pa.Array], Landmarks], wind
     runs = written(_exchange(docs.select("key", "text").mapInArrow(send, MESSAGE), buckets, earlier), "repeated-runs")
     # Both joins below use the same shuffle of the texts.
     asked = docs.join(runs.filter(F.size("unclear") > 0).select("key", "unclear"), "key")
-    single = _exchange(asked.mapInArrow(send_windows, MESSAGE), buckets, earlier).select("key", F.col("settled").alias("single"))
+    single = _exchange(asked.mapInArrow(send_windows, MESSAGE), buckets, earlier, True).select("key", F.col("settled").alias("single"))
     return docs.join(runs.select("key", "settled"), "key", "left").join(single, "key", "left").mapInArrow(complete, schema)
