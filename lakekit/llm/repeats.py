@@ -165,23 +165,24 @@ def _match(batches: Iterator[pa.RecordBatch], buckets: int, earlier: bool, singl
                     known.append(flat[1:3])
                 else:
                     bucket = np.repeat(b.column(0).to_numpy(), b.column(3).value_lengths().to_numpy())
-                    seen.append([flat[0].view(np.uint32).astype(np.int64) + (bucket.astype(np.int64) << 32), *flat[1:]])
+                    marks = flat[0] if single else flat[0].view(np.uint32).astype(np.int64) + (bucket.astype(np.int64) << 32)
+                    seen.append([marks, *flat[1:]])
     settled_keys, settled, unclear_keys, unclear = [k for _, k in known], [c for c, _ in known], [], []
     if seen:
-        marks, contents, keys = map(np.concatenate, zip(*seen))
-        order = np.lexsort((keys, contents, marks))
-        marks, contents, keys = marks[order], contents[order], keys[order]
-        new_mark = np.append(True, marks[1:] != marks[:-1])
-        new = new_mark | np.append(True, contents[1:] != contents[:-1])
+        marks, contents, keys = (np.concatenate([part.pop(0) for part in seen]) for _ in range(3))
+        order = np.lexsort((keys, contents) if single else (keys, contents, marks))
+        contents, keys = contents[order], keys[order]
+        new = np.append(True, contents[1:] != contents[:-1])
+        ask = np.zeros(len(new), dtype=bool)
+        if not single:
+            marks = marks[order]
+            new_mark = np.append(True, marks[1:] != marks[:-1])
+            new |= new_mark
+            group = np.cumsum(new_mark) - 1
+            ask = new & (np.bincount(group[new])[group] > 1)
         heads = np.flatnonzero(new)
         counts = np.diff(np.append(heads, len(new)))
-        if earlier:
-            repeated = keys > np.repeat(keys[heads], counts)
-        else:
-            repeated = np.repeat(counts > 1, counts)
-        group = np.cumsum(new_mark) - 1
-        mixed = np.bincount(group[heads])[group] > 1
-        ask = new & mixed & (not single)
+        repeated = keys > np.repeat(keys[heads], counts) if earlier else np.repeat(counts > 1, counts)
         settled_keys.append(keys[repeated])
         settled.append(contents[repeated])
         unclear_keys.append(keys[ask])
