@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.stages import written
@@ -133,17 +133,13 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
     return written(labels.join(best.withColumnRenamed("x", "label"), "label", "left").select("digest", F.coalesce("low", "label").alias("label")), "near-copy-labels")
 
 
-def near_copies(docs: DataFrame, size: int = GRAM, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+def _key(id_column: str, text_column: str) -> Column:
+    return F.xxhash64(F.col(id_column), F.col(text_column))
 
-    Two documents are linked when ``100 * shared >= percent * union`` of their
-    distinct ``size``-word shingles, lower-cased in A-Z; ``component_id`` is the
-    smallest id that links reach.  Documents without words link with nothing and
-    form a component of their own.  Copies are joined first and compared once.
-    Rows without an id take part in links; their component is NULL if no member
-    has an id.  Rows that repeat an id are documents of their own.
-    """
-    chosen = docs.select(F.xxhash64(F.col(id_column), F.col(text_column)).alias("key"), F.coalesce(text_column, F.lit("")).alias("text"), F.col(id_column).cast("long").alias("doc_id"))
+
+def _components(docs: DataFrame, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """``key``, ``doc_id``, ``n_shingles`` and component ``label`` of every row; copies are joined first and compared once."""
+    chosen = docs.select(_key(id_column, text_column).alias("key"), F.coalesce(text_column, F.lit("")).alias("text"), F.col(id_column).cast("long").alias("doc_id"))
     counts = docs.sparkSession.sparkContext.broadcast(_class_counts(chosen, size))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,12 +180,37 @@ def near_copies(docs: DataFrame, size: int = GRAM, percent: int = PERCENT, id_co
     pairs = left.join(other, "entry").filter("digest < b and label != y").select(F.col("digest").alias("a"), "b").distinct()
     labels = _joined(labels, _linked(pairs, texts, size, percent))
 
-    grouped = members.join(labels, "digest", "left").withColumn("label", F.coalesce("label", "digest"))
+    return members.join(labels, "digest", "left").select("key", "doc_id", "n_shingles", F.coalesce("label", "digest").alias("label"))
+
+
+def near_copies(docs: DataFrame, size: int = GRAM, percent: int = PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+
+    Two documents are linked when ``100 * shared >= percent * union`` of their
+    distinct ``size``-word shingles, lower-cased in A-Z; ``component_id`` is the
+    smallest id that links reach.  Documents without words link with nothing and
+    form a component of their own.  Rows without an id take part in links; their
+    component is NULL if no member has an id.  Rows that repeat an id are
+    documents of their own.
+    """
+    grouped = _components(docs, size, percent, id_column, text_column)
     lowest = grouped.filter("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("lowest"))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
     return grouped.join(lowest, "label", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest id.
+
+    Documents without words are all kept, but rows equal in id and text count as one.
+    """
+    grouped = _components(docs, size, percent, id_column, text_column)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
+    kept = grouped.filter("n_shingles > 0").groupBy("label").agg(first).select("first.key").unionByName(grouped.filter("n_shingles = 0").select("key").distinct())
+    rows = docs.select(_key(id_column, text_column).alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every row of ``documents``."""
     return near_copies(read_table(spark, data_dir, "documents"))
