@@ -8,7 +8,9 @@ together many unrelated documents, are indexed by pairs.  Frequencies are counte
 over classes of n-grams, whose number is fixed.
 
 Candidates that share an index entry are compared with one pivot of the entry at a
-time.  Entries whose documents are all connected need no more comparisons; in the
+time.  Most pairs are ruled out by short outlines of their sets: the bits in which
+two outlines differ are a lower bound for the n-grams that only one set has.  The
+texts of the others are compared exactly.  Entries whose documents are all connected need no more comparisons; in the
 others, the documents that are still apart are compared with each other.
 """
 
@@ -29,6 +31,8 @@ GRAM, PERCENT = 4, 85
 #: Classes of n-grams, and how many times the mean a class must have to count as frequent.
 CLASSES, FREQUENT = 1 << 16, 8
 PIVOT_ROUNDS = 3
+#: Bits of a set's outline; each tells whether an odd number of its n-grams fall there.
+OUTLINE = 1024
 
 
 def gram_sets(column: pa.Array, size: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
@@ -89,11 +93,25 @@ def _entries(texts: np.ndarray, grams: np.ndarray, counts: np.ndarray, percent:
     return np.concatenate(owners), np.concatenate(keys)
 
 
+def _outlines(texts: np.ndarray, grams: np.ndarray, count: int) -> pa.Array:
+    """The parity of the number of n-grams at each bit, as lists of 64-bit numbers."""
+    places = texts * OUTLINE + (grams >> U64(40)).astype(np.int64) % OUTLINE
+    odd = (np.bincount(places, minlength=count * OUTLINE) & 1).astype(np.uint8)
+    bits = np.packbits(odd).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * (OUTLINE // 64), pa.int32()), pa.array(bits, pa.int64()))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of sets whose overlap is large enough; ``texts`` has a text for each set."""
+    """The ``pairs`` (a, b) of sets whose overlap is large enough; ``texts`` has text, size and outline of each set."""
+    about = lambda name: texts.select(F.col("digest").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
+    apart = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = F.col("n_a") + F.col("n_b")
+    # With d n-grams in one set only, the sets share (both - d) / 2 of (both + d) / 2.
+    possible = 100 * (both - apart) >= percent * (both + apart)
+    pairs = written(pairs.join(about("a"), "a").join(about("b"), "b").filter(possible).select("a", "b"), "near-copy-pairs")
     spread = pairs.withColumn("part", F.pmod("b", F.lit(16)))
     both = spread.select("a", "part", "b").unionByName(spread.select("a", "part", F.lit(None).cast("long").alias("b")).distinct())
-    rows = both.join(texts, F.coalesce("b", "a") == F.col("digest")).select("a", "part", "b", "text")
+    rows = both.join(texts, F.coalesce("b", "a") == F.col("digest")).select("a", "part", "b", "text")  # the pivot's own row has no b
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot = None
@@ -153,16 +171,17 @@ def _components(docs: DataFrame, size: int, percent: int, id_column: str, text_c
                 owners, keys = owners[order], keys[order]
                 offsets = pa.array(np.searchsorted(owners, np.arange(len(part) + 1)), pa.int32())
                 entries = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64), pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(np.diff(first), pa.int64()), pa.array(digests, pa.int64()), entries], ["key", "doc_id", "n_shingles", "digest", "entries"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(np.diff(first), pa.int64()), pa.array(digests, pa.int64()), entries, _outlines(texts, grams, len(part))], ["key", "doc_id", "n_shingles", "digest", "entries", "outline"])
 
-    indexed = written(chosen.mapInArrow(index, "key long, doc_id long, n_shingles long, digest long, entries array<long>"), "near-copy-index")
-    members = indexed.drop("entries")
+    indexed = written(chosen.mapInArrow(index, "key long, doc_id long, n_shingles long, digest long, entries array<long>, outline array<long>"), "near-copy-index")
+    members = indexed.drop("entries", "outline")
     sets = indexed.filter("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"))
     entries = indexed.join(sets, ["digest", "key"], "left_semi").dropDuplicates(["digest"]).select("digest", F.explode("entries").alias("entry"))
     shared = entries.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1").select("entry")
     shared = written(entries.join(shared, "entry"), "near-copy-entries")
     labels = written(shared.select("digest").distinct().withColumn("label", F.col("digest")), "near-copy-labels")
-    texts = sets.join(labels.select("digest"), "digest", "left_semi").join(chosen.select("key", "text").dropDuplicates(["key"]), "key").select("digest", "text")
+    outlines = indexed.select("key", "digest", "n_shingles", "outline").join(sets, ["digest", "key"], "left_semi").dropDuplicates(["digest"])
+    texts = outlines.join(labels.select("digest"), "digest", "left_semi").join(chosen.select("key", "text").dropDuplicates(["key"]), "key").drop("key")
     texts = written(texts, "near-copy-texts")
 
     def apart() -> DataFrame:
