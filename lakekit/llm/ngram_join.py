@@ -8,7 +8,7 @@ together many unrelated documents, are indexed by pairs.  Frequencies are counte
 over classes of n-grams, whose number is fixed.
 
 Candidates that share an index entry are compared with one pivot of the entry at a
-time.  Most pairs are ruled out by short outlines of their sets: the bits in which
+time.  Most pairs are ruled out by the sizes of their sets and by short outlines: the bits in which
 two outlines differ are a lower bound for the n-grams that only one set has.  The
 texts of the others are compared exactly.  Entries whose documents are all connected need no more comparisons; in the
 others, the documents that are still apart are compared with each other.
@@ -30,7 +30,7 @@ from lakekit.sources.tables import read_table
 GRAM, PERCENT = 4, 85
 #: Classes of n-grams, and how many times the mean a class must have to count as frequent.
 CLASSES, FREQUENT = 1 << 16, 8
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 #: Bits of a set's outline; each tells whether an odd number of its n-grams fall there.
 OUTLINE = 1024
 
@@ -107,7 +107,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     apart = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     both = F.col("n_a") + F.col("n_b")
     # With d n-grams in one set only, the sets share (both - d) / 2 of (both + d) / 2.
-    possible = 100 * (both - apart) >= percent * (both + apart)
+    possible = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (100 * (both - apart) >= percent * (both + apart))
     pairs = written(pairs.join(about("a"), "a").join(about("b"), "b").filter(possible).select("a", "b"), "near-copy-pairs")
     spread = pairs.withColumn("part", F.pmod("b", F.lit(16)))
     both = spread.select("a", "part", "b").unionByName(spread.select("a", "part", F.lit(None).cast("long").alias("b")).distinct())
