@@ -30,7 +30,7 @@ from lakekit.sources.tables import read_table
 GRAM, PERCENT = 4, 85
 #: Classes of n-grams, and how many times the mean a class must have to count as frequent.
 CLASSES, FREQUENT = 1 << 16, 8
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 #: Bits of a set's outline; each tells whether an odd number of its n-grams fall there.
 OUTLINE = 1024
 
@@ -101,9 +101,9 @@ def _outlines(texts: np.ndarray, grams: np.ndarray, count: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * (OUTLINE // 64), pa.int32()), pa.array(bits, pa.int64()))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of sets whose overlap is large enough; ``texts`` has text, size and outline of each set."""
-    about = lambda name: texts.select(F.col("digest").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
+def _linked(pairs: DataFrame, outlines: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of sets whose overlap is large enough; ``outlines`` names a document of ``docs`` for each set."""
+    about = lambda name: outlines.select(F.col("digest").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("outline").alias(f"outline_{name}"))
     apart = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     both = F.col("n_a") + F.col("n_b")
     # With d n-grams in one set only, the sets share (both - d) / 2 of (both + d) / 2.
@@ -111,7 +111,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     pairs = written(pairs.join(about("a"), "a").join(about("b"), "b").filter(possible).select("a", "b"), "near-copy-pairs")
     spread = pairs.withColumn("part", F.pmod("b", F.lit(16)))
     both = spread.select("a", "part", "b").unionByName(spread.select("a", "part", F.lit(None).cast("long").alias("b")).distinct())
-    rows = both.join(texts, F.coalesce("b", "a") == F.col("digest")).select("a", "part", "b", "text")  # the pivot's own row has no b
+    # The pivot's own row has no b.
+    places = both.join(outlines.select("digest", "key"), F.coalesce("b", "a") == F.col("digest")).groupBy("key").agg(F.collect_list(F.struct("a", "part", "b")).alias("places"))
+    rows = docs.select("key", "text").join(places, "key").withColumn("place", F.explode("places")).select("place.a", "place.part", "place.b", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot = None
@@ -181,8 +183,7 @@ def _components(docs: DataFrame, size: int, percent: int, id_column: str, text_c
     shared = written(entries.join(shared, "entry"), "near-copy-entries")
     labels = written(shared.select("digest").distinct().withColumn("label", F.col("digest")), "near-copy-labels")
     outlines = indexed.select("key", "digest", "n_shingles", "outline").join(sets, ["digest", "key"], "left_semi").dropDuplicates(["digest"])
-    texts = outlines.join(labels.select("digest"), "digest", "left_semi").join(chosen.select("key", "text").dropDuplicates(["key"]), "key").drop("key")
-    texts = written(texts, "near-copy-texts")
+    outlines = written(outlines.join(labels.select("digest"), "digest", "left_semi"), "near-copy-outlines")
 
     def apart() -> DataFrame:
         """Entries whose sets are not all connected yet."""
@@ -193,11 +194,11 @@ def _components(docs: DataFrame, size: int, percent: int, id_column: str, text_c
         left = written(apart(), "near-copy-apart")
         pivots = left.groupBy("entry").agg(F.min(F.struct(F.xxhash64("digest", F.lit(number)).alias("order"), F.col("digest").alias("a"), F.col("label").alias("x"))).alias("pivot"))
         pairs = left.join(pivots, "entry").filter("label != pivot.x").select("pivot.a", F.col("digest").alias("b")).distinct()
-        labels = _joined(labels, _linked(pairs, texts, size, percent))
+        labels = _joined(labels, _linked(pairs, outlines, chosen, size, percent))
     left = written(apart(), "near-copy-apart")
     other = left.select("entry", F.col("digest").alias("b"), F.col("label").alias("y"))
     pairs = left.join(other, "entry").filter("digest < b and label != y").select(F.col("digest").alias("a"), "b").distinct()
-    labels = _joined(labels, _linked(pairs, texts, size, percent))
+    labels = _joined(labels, _linked(pairs, outlines, chosen, size, percent))
 
     return members.join(labels, "digest", "left").select("key", "doc_id", "n_shingles", F.coalesce("label", "digest").alias("label"))
 
