@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # Keys of a type-tagged number wrapper, e.g. {"$numberDouble": "9.12"}; each
 # tag may appear with or without the leading '$'.
 NUMBER_TAGS = ["$numberDouble", "numberDouble", "$numberInt", "numberInt", "$numberLong", "numberLong"]
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Keys of a date wrapper, e.g. {"$date": {"$numberLong": "1705363200000"}}.
 DATE_TAGS = ["$date", "date"]
 
@@ -22,10 +23,15 @@ def _col(c) -> Column:
 
 
 def json_object(text) -> Column:
-    """VARIANT of a text that parses as a JSON object, else NULL."""
+    """VARIANT of a text that is one JSON object and nothing else, otherwise NULL.
+
+    The parser ignores what follows a value, so the text is read as the only
+    element of an array.
+    """
     t = _col(text)
-    parsed = F.try_parse_json(t)
-    return F.when(F.ltrim(t).startswith("{") & parsed.isNotNull(), parsed)
+    parsed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(F.ltrim(t).startswith("{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def path_key(path: str, key: str) -> str:
@@ -46,12 +52,13 @@ def wrapped_number_text(v, path: str) -> Column:
 def unwrap_number(v, path: str, dtype: str = "double", bare: bool = True) -> Column:
     """A number stored as a wrapper, a bare JSON number or (with ``bare``) a numeric string.
 
-    A wrapper's text must be numeric for ``dtype``; otherwise NULL.
+    Text that is not a plain decimal number, and booleans, give NULL.
     """
-    wrapped = wrapped_number_text(v, path).try_cast(dtype)
+    number = lambda text: F.when(text.rlike(NUMBER_TEXT), text).try_cast(dtype)
+    wrapped = number(wrapped_number_text(v, path))
     if not bare:
         return wrapped
-    return F.coalesce(wrapped, vget(v, path, dtype))
+    return F.coalesce(wrapped, number(vget(v, path, "string")))
 
 
 def unwrap_date(v, path: str) -> Column:

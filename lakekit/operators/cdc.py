@@ -75,29 +75,17 @@ def merge_changes(base: DataFrame | None, changes: DataFrame, identity: Sequence
     return latest_per_key(rows, identity, order_by)
 
 
-# Largest number of touched keys shipped to every task by an upsert (checked
-# before use); more keys fall back to merging the whole snapshot by shuffle.
-BROADCAST_KEYS = 1_000_000
-
-
-def upsert_snapshot(
-    base: DataFrame | None, changes: DataFrame, identity: Sequence[str], order_by: Sequence[str], broadcast_keys: int = BROADCAST_KEYS
-) -> DataFrame:
-    """New snapshot from ``base`` and ``changes``; same rows as :func:`merge_changes`.
-
-    When the changes touch at most ``broadcast_keys`` records (counted first),
-    those keys are broadcast: snapshot rows of untouched records pass through
-    without a shuffle, and only touched rows plus the changes are merged.  A
-    small drop against a huge snapshot then shuffles the drop, not the
-    snapshot.  Identity columns are compared NULL-safely (a NULL partition
-    value is a value of its own).
+def upsert_snapshot(base: DataFrame | None, changes: DataFrame, identity: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """New snapshot from ``base`` and ``changes``: only records with a change are merged.
+
+    Rows of other records pass through as they are, repeated ones included.
+    Spark sends the touched keys to all tasks when they are few, so a small drop
+    against a huge snapshot shuffles the drop and not the snapshot.  Identity
+    columns are compared NULL-safely (a NULL partition value is a value of its own).
     """
     if base is None:
         return merge_changes(None, changes, identity, order_by)
-    keys = changes.select(*identity).distinct()
-    if keys.limit(broadcast_keys + 1).count() > broadcast_keys:
-        return merge_changes(base, changes, identity, order_by)
-    touched = F.broadcast(keys.select(*[F.col(c).alias(f"_k_{c}") for c in identity]))
+    touched = changes.select(*[F.col(c).alias(f"_k_{c}") for c in identity]).distinct()
     same = [base[c].eqNullSafe(touched[f"_k_{c}"]) for c in identity]
     untouched = base.join(touched, same, "left_anti")
     hit = base.join(touched, same, "left_semi")

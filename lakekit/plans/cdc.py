@@ -250,7 +250,7 @@ def _load_one(spark: SparkSession, changes: DataFrame, schema, spec: TableSpec,
     init_rows = mine.filter(F.col("batch_id") == 0)
     write_snapshot(init_rows, target, [spec.partition])
     init_in = spark.read.schema(schema).parquet(target).count()
-    register_table(spark, f"{spec.name}_stg", target)
+    register_table(spark, f"{spec.name}_stg", target, schema=None if init_in else schema)
     upserts = drop_replays(mine.filter(F.col("batch_id") > 0))
     upsert_in = upserts.count()
     # The staging table was created above in this run, so partitions emptied by

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakekit.functions.json import json_object
 from lakekit.functions.text import (
     EMAIL_PATTERN,
     count_in,
@@ -73,8 +74,8 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     out = feed.select("received_at", "line", parsed.alias("m"))
     # Syntax errors give an all-NULL record and a non-numeric id a NULL id, while a
     # type mismatch elsewhere keeps the other fields (partial result): validity is
-    # exactly "the id parsed as a number".
-    valid = F.col("m").isNotNull() & F.col("m.id").isNotNull()
+    # "the id parsed as a number" in a line that holds nothing but the object.
+    valid = F.col("m.id").isNotNull() & json_object("line").isNotNull()
     return out.withColumn("valid", valid)
 
 

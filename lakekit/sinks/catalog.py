@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> str:
+def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet", schema=None) -> str:
     """Make the files at ``path`` queryable as table ``name``, partitions included.
 
-    The schema and partition columns are discovered from the files; an
+    The schema and partition columns are discovered from the files, unless a
+    ``schema`` is given, as a table without any file needs it; an
     existing registration of the same name is replaced when it is an external
     table (dropping it removes only the catalog entry).  A managed table of
     that name owns its data, so it is refused instead.  Returns the table's DDL.
@@ -17,7 +18,7 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
         if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
             raise ValueError(f"{name} is a managed table holding its own data; not replacing it")
         spark.sql(f"DROP TABLE `{name}`")
-    spark.catalog.createTable(name, path=path, source=source)
+    spark.catalog.createTable(name, path=path, source=source, schema=schema)
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
     return spark.sql(f"SHOW CREATE TABLE `{name}`").collect()[0][0]

@@ -72,7 +72,7 @@ def scan_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
         .load(root)
     )
     base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/")
-    rel = F.regexp_replace(F.expr("parse_url(path, 'PATH')"), "^" + _escape(base) + "/", "")
+    rel = F.regexp_replace("path", "^([a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?)?" + _escape(base) + "/", "")
     name = F.substring_index(rel, "/", -1)
     return df.filter(F.col("length") > 0).filter(~name.startswith("_") & ~name.startswith(".")).select(
         rel.alias("path"), "length", "content"

@@ -2,10 +2,10 @@
 
 Every micro-batch merges its changes into the current snapshot (latest
 change per key, tombstones kept) and writes the result as a new version
-folder; a small commit record then makes that version current.  The commit
-record also lists the drops already applied, so a drop delivered twice is
-applied once, and the epoch, so a re-run of a committed micro-batch is a
-no-op.  Readers see the live rows of the newest committed version.
+folder; a small commit record then makes that version current.  The record
+holds the epoch, so a re-run of a committed micro-batch is a no-op.  Merging the
+same change again changes nothing, so drops may arrive twice or spread over
+several micro-batches.  Readers see the live rows of the newest committed version.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakekit.operators.cdc import live_rows, reject_null_keys, upsert_snapshot
 
@@ -44,8 +43,8 @@ class VersionedSnapshot:
     def version_path(self, version: int) -> str:
         return f"{self.root}/versions/v{version:08d}"
 
-    def commit(self, version: int, epoch: int, drops: list) -> None:
-        record = {"version": version, "epoch": epoch, "drops": drops}
+    def commit(self, version: int, epoch: int) -> None:
+        record = {"version": version, "epoch": epoch}
         text = json.dumps(record)
         self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{self.root}/_commits/v{version:08d}")
         self._last = record
@@ -64,27 +63,19 @@ def apply_micro_batch(
     identity: Sequence[str],
     order_by: Sequence[str],
     key: Sequence[str],
-    drop_col: str,
 ) -> bool:
     """Merge one micro-batch into the snapshot; returns False when it was already applied."""
     cur = store.current()
     if cur is not None and epoch_id <= cur["epoch"]:
         return False
-    applied = list(cur["drops"]) if cur else []
     changes = reject_null_keys(batch, key).dropDuplicates()
-    if applied:
-        changes = changes.filter(~F.col(drop_col).isin(applied))
-    drops = sorted({r[0] for r in changes.select(drop_col).distinct().collect()})
     base = store.read(batch.schema) if cur else None
-    version = (cur["version"] + 1) if cur else 1
-    if drops:
-        merged = upsert_snapshot(base, changes.select(*batch.columns), identity, order_by)
-        merged.write.mode("errorifexists").parquet(store.version_path(version))
-    elif base is not None:
+    if base is not None and changes.isEmpty():
         return False
-    else:
-        batch.limit(0).write.mode("errorifexists").parquet(store.version_path(version))
-    store.commit(version, int(epoch_id), applied + drops)
+    version = (cur["version"] + 1) if cur else 1
+    merged = upsert_snapshot(base, changes.select(*batch.columns), identity, order_by)
+    merged.write.mode("errorifexists").parquet(store.version_path(version))
+    store.commit(version, int(epoch_id))
     return True
 
 
@@ -95,18 +86,17 @@ def start_stream_upsert(
     identity: Sequence[str],
     order_by: Sequence[str],
     key: Sequence[str] = ("pk",),
-    drop_col: str = "batch_id",
     available_now: bool = True,
 ):
     """Start the upsert stream over a streaming DataFrame of change rows."""
     store = VersionedSnapshot(changes.sparkSession, root)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read three times (drop ids, touched keys, merge);
+        # The micro-batch is read several times (touched keys, merge);
         # keep it for the duration of the batch only.
         batch = batch.persist()
         try:
-            apply_micro_batch(store, batch, epoch_id, identity, order_by, key, drop_col)
+            apply_micro_batch(store, batch, epoch_id, identity, order_by, key)
         finally:
             batch.unpersist()
 

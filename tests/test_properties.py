@@ -51,7 +51,7 @@ def test_merge_independent_of_grouping_and_replays(spark, rows, cuts, replay):
     snap = None
     for drop in reversed(drops):  # apply newest drops first: order must not matter
         ch = spark.createDataFrame(drop, schema)
-        snap = upsert_snapshot(snap, ch, ["k"], ["t", "b", "change_id"], broadcast_keys=2)
+        snap = upsert_snapshot(snap, ch, ["k"], ["t", "b", "change_id"])
     at_once = merge_changes(None, spark.createDataFrame(ordered, schema), ["k"], ["t", "b", "change_id"])
     if snap is None:
         assert at_once.count() == 0
