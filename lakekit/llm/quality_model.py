@@ -24,7 +24,7 @@ from lakekit.sources.tables import read_table
 WORDS, BINS = 1 << 16, 16
 FEATURES = WORDS + 4 * BINS
 #: Documents used for fitting at most: labelled ones, and unlabelled ones that the two sides label for each other.
-MAX_LABELLED, MAX_POOL = 12_000, 6_000
+MAX_LABELLED, MAX_POOL = 8_000, 4_000
 ROUNDS, SURE, CHOSEN = 3, 0.98, 400
 TARGETS = ("low_quality", "toxic")
 COLUMNS = ("text", "source", "lang", "n_chars")
@@ -75,8 +75,7 @@ class Side:
     """A logistic model over the features that differ most between the classes."""
 
     def __init__(self, owners: np.ndarray, features: np.ndarray, rows: int):
-        pairs = np.unique(owners * FEATURES + features)
-        self.owners, self.features, self.rows = pairs // FEATURES, pairs % FEATURES, rows
+        self.owners, self.features, self.rows = owners, features, rows
         self.weights, self.bias = np.zeros(FEATURES), 0.0
 
     def fit(self, known: np.ndarray, answers: np.ndarray) -> None:
@@ -156,8 +155,8 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, list[tuple[np.ndarray
             for part in slices(batch, "text"):
                 lists = []
                 for owners, numbers in _sides(part.columns[3:]):
-                    order = np.argsort(owners, kind="stable")
-                    lists.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(owners[order], np.arange(len(part) + 1)), pa.int32()), pa.array(numbers[order], pa.int32())))
+                    pairs = np.unique(owners * FEATURES + numbers)
+                    lists.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs // FEATURES, np.arange(len(part) + 1)), pa.int32()), pa.array(pairs % FEATURES, pa.int32())))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], *lists], ["doc_id", "quality", "toxic", "words", "page"])
 
     rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", F.col("quality").cast("int"), F.col("toxic").cast("int"), *COLUMNS)
@@ -165,7 +164,7 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, list[tuple[np.ndarray
     sides = []
     for name in ("words", "page"):
         lists = pa.concat_arrays(table[name].chunks) if table.num_rows else pa.array([], pa.list_(pa.int32()))
-        sides.append((np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy().astype(np.int64)))
+        sides.append((np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()))
     quality, toxic = (table[c].fill_null(-1).to_numpy() for c in ("quality", "toxic"))
     known = np.flatnonzero(quality >= 0)
     held_out = np.arange(len(known)) % 5 == 0
