@@ -19,10 +19,11 @@ multi-partition commit.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakekit.operators.latest import latest_per_key
 
@@ -39,7 +40,6 @@ class TableSpec:
     partition: str | None = None
     op_col: str = "op"
     delete_value: str = "D"
-    extra: dict = field(default_factory=dict)
 
     def identity(self, global_key: bool = False) -> list[str]:
         """Columns identifying a record: the key, plus the partition unless ``global_key``."""
@@ -93,24 +93,43 @@ def upsert_snapshot(base: DataFrame | None, changes: DataFrame, identity: Sequen
     return untouched.unionByName(merged.select(*base.columns))
 
 
-def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a snapshot folder with its declared schema (partition values keep their text)."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def exact_column(name: str) -> str:
+    """File column that keeps the exact value of partition column ``name``.
+
+    Spark puts empty text and NULL into one partition and reads both back as NULL.
+    """
+    return f"{name}_value"
+
+
+def partition_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Writer of ``df`` in partitions, with their exact values in the files.
+
+    The rebalance hint groups rows by partition value, but lets adaptive execution
+    split a partition value that holds a large share of the rows.
+    """
+    rows = df.select("*", *[F.col(c).alias(exact_column(c)) for c in partition_by])
+    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = (), only=None) -> DataFrame:
+    """Read a snapshot folder with its declared schema; ``only`` is a condition that selects partitions."""
+    stored = T.StructType([*schema.fields, *[T.StructField(exact_column(c), schema[c].dataType) for c in partition_by]])
+    df = spark.read.schema(stored).option("basePath", path).parquet(path)
+    df = df if only is None else df.filter(only)
+    return df.select(*[F.col(exact_column(c) if c in partition_by else c).alias(c) for c in schema.names])
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a complete snapshot into a new folder."""
     if partition_by:
-        # rebalance: group rows by partition value, but let adaptive execution
-        # split a partition value that holds a large share of the rows.
-        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        partition_writer(df, partition_by).mode("errorifexists").parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
 
 
 def touched_partitions(changes: DataFrame, partition: str) -> list:
-    """Distinct partition values the changes touch (partition-count sized)."""
-    return [r[0] for r in changes.select(partition).distinct().collect()]
+    """Distinct partitions of the changes (partition-count sized); empty text is in that of NULL."""
+    return list({None if r[0] == "" else r[0] for r in changes.select(partition).distinct().collect()})
 
 
 def partition_filter(partition: str, values: list):
@@ -174,7 +193,7 @@ def upsert_partitions(
     parts = touched_partitions(changes, part)
     if not parts:
         return 0
-    base = read_snapshot(spark, target, schema).filter(partition_filter(part, parts))
+    base = read_snapshot(spark, target, schema, [part], partition_filter(part, parts))
     changes = changes.select(*base.columns)
     if collapse_untouched:
         merged = upsert_snapshot(base, changes, identity, spec.order_by)
@@ -190,11 +209,9 @@ def upsert_partitions(
     if drop_deletes and collapse_untouched:
         merged = live_rows(merged, spec.op_col, spec.delete_value)
     write_snapshot(merged.select(*base.columns), staging, [part])
-    staged = read_snapshot(spark, staging, schema)
-    staged.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        part
-    ).parquet(target)
+    staged = read_snapshot(spark, staging, schema, [part])
+    partition_writer(staged, [part]).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
     if drop_deletes and remove_emptied:
-        kept = {r[0] for r in staged.select(part).distinct().collect()}
+        kept = touched_partitions(staged, part)
         remove_partition_folders(spark, target, part, [v for v in parts if v not in kept])
     return len(parts)

@@ -202,7 +202,7 @@ def cdc_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in tables:
         register_table(spark, f"{table}_stg", f"{root}/table_name={table}")
     schema = full.select(*CHANGE_COLUMNS).schema
-    return read_snapshot(spark, root, schema).select(*CHANGE_COLUMNS)
+    return read_snapshot(spark, root, schema, ["table_name", "region"]).select(*CHANGE_COLUMNS)
 
 
 def cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,10 +218,10 @@ def cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     first = merge_changes(None, changes.filter(F.col("batch_id") == 0), identity, CHANGE_ORDER)
     write_snapshot(first, f"{root}/snapshot-0", ["table_name"])
     schema = changes.schema
-    base = read_snapshot(spark, f"{root}/snapshot-0", schema)
+    base = read_snapshot(spark, f"{root}/snapshot-0", schema, ["table_name"])
     second = upsert_snapshot(base, changes.filter(F.col("batch_id") > 0), identity, CHANGE_ORDER)
     write_snapshot(second, f"{root}/snapshot-1", ["table_name"])
-    return live_rows(read_snapshot(spark, f"{root}/snapshot-1", schema)).select(*CHANGE_COLUMNS)
+    return live_rows(read_snapshot(spark, f"{root}/snapshot-1", schema, ["table_name"])).select(*CHANGE_COLUMNS)
 
 
 def cdc_upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def cdc_upsert_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     write_snapshot(first, target, ["region"])
     schema = changes.schema
     upsert_partitions(spark, target, f"{root}/staging-1", changes.filter(F.col("batch_id") > 0), schema, spec)
-    out = live_rows(read_snapshot(spark, target, schema))
+    out = live_rows(read_snapshot(spark, target, schema, ["region"]))
     return out.select("table_name", "region", "pk", "op", "updated_at", "payload", "change_id")
 
 
