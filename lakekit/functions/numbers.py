@@ -69,29 +69,31 @@ def parse_slash_date(text) -> Column:
     return F.try_to_date(_col(text), "yyyy/M/d")
 
 
-EXACT_SCALE = 6
+def exact_sum(c) -> Column:
+    """Sum of a column as a double, added exactly as decimals where these hold every value.
 
-
-def exact_sum(c, scale: int = EXACT_SCALE) -> Column:
-    """Sum of a column with at most ``scale`` decimals, added exactly as decimals.
-
-    Unlike a floating-point sum the result does not depend on the order rows
-    are added in, so it is the same on any partitioning.  Returned as a double.
+    Unlike a floating-point sum the result then does not depend on the order rows
+    are added in, so it is the same on any partitioning.  If a value has more than
+    18 decimals, is NaN or infinite, or the total is too large for a decimal, the
+    floating-point sum is returned, so no digits are cut off.
     """
-    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+    value = _col(c).cast("double")
+    exact = _col(c).try_cast("decimal(38,18)")
+    held = F.every(F.coalesce(exact.cast("double") == value, value.isNull()))
+    return F.coalesce(F.when(held, F.try_sum(exact)).cast("double"), F.sum(value))
 
 
-def exact_mean(c, scale: int = EXACT_SCALE) -> Column:
-    """Mean of non-NULL values from an exact decimal sum (one final division); NULL when none."""
+def exact_mean(c) -> Column:
+    """Mean of non-NULL values from :func:`exact_sum` (one final division); NULL when none."""
     n = F.count(_col(c))
-    return F.when(n > 0, exact_sum(c, scale) / n)
+    return F.when(n > 0, exact_sum(c) / n)
 
 
-def exact_sum_sql(col: str, scale: int = EXACT_SCALE) -> str:
-    """DuckDB form of :func:`exact_sum`."""
-    return f"CAST(sum(CAST({col} AS DECIMAL(38, {scale}))) AS DOUBLE)"
+def exact_sum_sql(col: str) -> str:
+    """DuckDB form of :func:`exact_sum`: a compensated floating-point sum."""
+    return f"fsum(CAST({col} AS DOUBLE))"
 
 
-def exact_mean_sql(col: str, scale: int = EXACT_SCALE) -> str:
+def exact_mean_sql(col: str) -> str:
     """DuckDB form of :func:`exact_mean`."""
-    return f"CASE WHEN count({col}) > 0 THEN {exact_sum_sql(col, scale)} / count({col}) END"
+    return f"CASE WHEN count({col}) > 0 THEN {exact_sum_sql(col)} / count({col}) END"

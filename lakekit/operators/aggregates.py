@@ -45,7 +45,7 @@ def topic_totals(
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample stddev, min and max per column, as typed values (one pass).
 
-    The mean comes from an exact decimal sum (inputs of up to 6 decimals), so
+    The mean comes from an exact decimal sum where decimals hold the values, so
     it does not depend on partitioning.
     """
     aggs = []

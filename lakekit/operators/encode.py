@@ -9,28 +9,31 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.numbers import key_draw
 
-MAX_CATEGORIES = 1000
-
-
 def category_name(value) -> str:
     """Column-name form of a category: NULL is '0', blanks become underscores."""
     return "0" if value is None else str(value).replace(" ", "_")
 
 
-def fit_vocabulary(df: DataFrame, cols: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list]:
-    """Sorted distinct values of each column (NULL included), in one pass.
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """``names`` as column names: one that equals an earlier one but for case gets a number."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        new, n = name, 2
+        while new.lower() in taken:
+            new, n = f"{name}_{n}", n + 1
+        taken.add(new.lower())
+        out.append(new)
+    return out
+
+
+def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
+    """Sorted distinct values of each column (NULL included).
 
-    Only the distinct values travel to the driver, and their number is
-    checked against ``max_categories`` before they are collected.
+    Only the distinct values travel to the driver; each becomes a column there,
+    so this is for columns whose categories fit a table's schema.
     """
-    vocab = {}
-    for c in cols:
-        values = df.select(c).distinct()
-        n = values.limit(max_categories + 1).count()
-        if n > max_categories:
-            raise ValueError(f"{c} has more than {max_categories} categories; not a one-hot column")
-        vocab[c] = sorted((r[0] for r in values.collect()), key=lambda v: (v is not None, v))
-    return vocab
+    return {c: sorted((r[0] for r in df.select(c).distinct().collect()), key=lambda v: (v is not None, v)) for c in cols}
 
 
 def indicator(c: str, value) -> Column:
@@ -51,7 +54,8 @@ def one_hot(
     No category is dropped.  With ``null_category`` a NULL gets its own
     ``<prefix>_0`` column; otherwise NULL gives 0 in every column.  With
     ``keep`` false the encoded source columns are removed.  All indicators are
-    added in one ``select``.
+    added in one ``select``.  Of values that differ only in case, the first keeps
+    the plain name and the others get a number.
     """
     prefixes = prefixes or {}
     new_cols = []
@@ -65,9 +69,10 @@ def one_hot(
             by_name.setdefault(f"{prefix}_{category_name(v)}", []).append(v)
         for name, members in by_name.items():
             hits = [indicator(c, v) for v in members]
-            new_cols.append((F.greatest(*hits) if len(hits) > 1 else hits[0]).alias(name))
+            new_cols.append((name, F.greatest(*hits) if len(hits) > 1 else hits[0]))
+    names = distinct_names([name for name, _ in new_cols])
     base = [F.col(x) for x in df.columns if keep or x not in vocabulary]
-    return df.select(*base, *new_cols)
+    return df.select(*base, *[hit.alias(name) for name, (_, hit) in zip(names, new_cols)])
 
 
 def train_test_split(df: DataFrame, key: str, fraction: float = 0.8, seed: int = 42) -> DataFrame:

@@ -85,9 +85,7 @@ class FeatureStore:
         self.create_group(group, record_id, feature_definitions(stamped.drop("event_date")))
         accepted = stamped.filter(F.col(record_id).isNotNull() & F.col("event_time").isNotNull())
         accepted.write.mode("append").partitionBy("event_date").parquet(self.offline_path(group))
-        return self.records(group).select(
-            F.lit(group).alias("feature_group"), F.col(record_id), "event_time", "event_date"
-        )
+        return accepted.select(F.lit(group).alias("feature_group"), F.col(record_id), "event_time", "event_date")
 
     def records(self, group: str) -> DataFrame:
         return self.spark.read.parquet(self.offline_path(group))

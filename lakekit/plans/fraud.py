@@ -73,11 +73,12 @@ def prepare_transactions(card_tx: DataFrame, vocabulary: dict | None = None) ->
 
     Renames the notebook's way (isfraud, transactiondt, transactionamt).  The
     vocabulary (distinct card6 and card4 values) is fitted when not given; the
-    model indicators always exist and are 0 for categories absent from it.
+    model's categories come first in it, so their indicators always exist.
     Indicators are computed on the raw values, so NULL maps to ``_0``.
     """
     if vocabulary is None:
         vocabulary = fit_vocabulary(card_tx, list(ONE_HOT_PREFIXES))
+    vocabulary = {c: [*known, *(v for v in vocabulary[c] if v not in known)] for c, known in MODEL_VOCABULARY.items()}
     encoded = one_hot(card_tx, vocabulary, ONE_HOT_PREFIXES)
     renamed = {"is_fraud": "isfraud", "transaction_dt": "transactiondt", "transaction_amt": "transactionamt"}
     types = dict((f.name, f.dataType) for f in card_tx.schema.fields)
@@ -86,11 +87,8 @@ def prepare_transactions(card_tx: DataFrame, vocabulary: dict | None = None) ->
         expr = F.col(c) if c == "transaction_id" else _fill_number(c, types[c])
         cols.append(expr.alias(renamed.get(c, c)))
     extra = [c for c in encoded.columns if c not in card_tx.columns]
-    out = encoded.select(*cols, *[F.col(c) for c in extra])
-    for name in INDICATORS:
-        if name not in out.columns:
-            out = out.withColumn(name, F.lit(0).cast("int"))
-    return out
+    quoted = ["`" + c.replace("`", "``") + "`" for c in extra]
+    return encoded.select(*cols, *quoted)
 
 
 def prepare_identity(card_identity: DataFrame) -> DataFrame:

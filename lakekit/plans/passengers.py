@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.numbers import key_draw_sql
 from lakekit.operators.aggregates import confusion_matrix, filled, format_share, missing, stack_columns
-from lakekit.operators.encode import fit_vocabulary, indicator, train_test_split
+from lakekit.operators.encode import distinct_names, fit_vocabulary, indicator, train_test_split
 from lakekit.operators.models import predict, save_model, train_linear_classifier
 from lakekit.session import work_dir
 from lakekit.sinks.keyvalue import FileKeyValueTable, to_items, write_keyed_batches
@@ -48,17 +48,22 @@ def passenger_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_test_split(passengers(spark, data_dir).select("passenger_id"), "passenger_id", TRAIN_FRACTION, SPLIT_SEED)
 
 
+def indicator_names(vocabulary: dict[str, list]) -> list[str]:
+    """``<col>_<value>`` per vocabulary value, with a number where names differ only in case."""
+    return distinct_names([f"{c}_{v}" for c, values in vocabulary.items() for v in values])
+
+
 def encode_categories(df: DataFrame, vocabulary: dict[str, list]) -> DataFrame:
-    """0/1 column ``<col>_<value>`` per vocabulary value; NULL or unseen values give 0."""
-    cols = [indicator(c, v).alias(f"{c}_{v}") for c, values in vocabulary.items() for v in values if v is not None]
-    return df.select("*", *cols)
+    """0/1 column per vocabulary value (:func:`indicator_names`); NULL or unseen values give 0."""
+    hits = [indicator(c, v) for c, values in vocabulary.items() for v in values]
+    return df.select("*", *[hit.alias(name) for name, hit in zip(indicator_names(vocabulary), hits)])
 
 
 def fitted_vocabulary(df: DataFrame) -> dict[str, list]:
-    """Category vocabulary fitted on the training part only, with the expected categories kept."""
+    """Category vocabulary fitted on the training part only, after the expected categories."""
     train = train_test_split(df, "passenger_id", TRAIN_FRACTION, SPLIT_SEED).filter(F.col("part") == "train")
     seen = fit_vocabulary(train, list(CATEGORIES))
-    return {c: sorted(set(CATEGORIES[c]) | {v for v in seen[c] if v is not None}) for c in CATEGORIES}
+    return {c: [*known, *(v for v in seen[c] if v is not None and v not in known)] for c, known in CATEGORIES.items()}
 
 
 def passenger_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def passenger_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_features(vocabulary: dict[str, list]) -> list[str]:
-    return NUMERIC_FEATURES + [f"{c}_{v}" for c, values in vocabulary.items() for v in values]
+    return NUMERIC_FEATURES + indicator_names(vocabulary)
 
 
 def passenger_survival_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,15 @@ def test_one_hot_keeps_every_category(spark):
     out = one_hot(df, vocab, {"x": "p"}, keep=False)
     assert out.columns == ["p_0", "p_a_b", "p_c"]
     assert sorted(tuple(r) for r in out.collect()) == [(0, 0, 1), (0, 1, 0), (1, 0, 0)]
-    with pytest.raises(ValueError):
-        fit_vocabulary(spark.range(20).selectExpr("cast(id as string) x"), ["x"], max_categories=5)
+    many = spark.range(1200).selectExpr("cast(id as string) x")
+    assert len(fit_vocabulary(many, ["x"])["x"]) == 1200
+
+
+def test_one_hot_tells_case_variants_apart(spark):
+    df = spark.createDataFrame([("visa",), ("Visa",)], "x string")
+    out = one_hot(df, {"x": ["visa", "Visa"]})
+    assert out.columns == ["x", "x_visa", "x_Visa_2"]
+    assert [tuple(r) for r in out.select("x", "x_visa", "x_Visa_2").collect()] == [("visa", 1, 0), ("Visa", 0, 1)]
 
 
 def test_aggregates_on_edge_rows(spark):
