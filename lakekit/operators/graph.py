@@ -8,6 +8,7 @@ mapped with one ``select``; nothing is de-duplicated.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from lakekit.sinks.files import CSV_EXPORT_OPTIONS
 
+log = logging.getLogger(__name__)
+
 TYPE_NAMES = {"string": "String", "double": "Double", "int": "Int", "bigint": "Long", "boolean": "Bool", "date": "Date"}
 
 
@@ -51,17 +54,17 @@ def vertex_headers(df: DataFrame) -> list[str]:
 EDGE_HEADERS = ["~id", "~from", "~to", "~label"]
 
 
-def write_graph_csv(df: DataFrame, headers: Sequence[str], path: str, files: int = 1) -> int:
-    """Write one CSV folder with the given header names; returns the partition count before compaction.
+def write_graph_csv(df: DataFrame, headers: Sequence[str], path: str, files: int | None = None) -> int:
+    """Write one CSV folder with the given header names; returns the number of files in it.
 
-    Fields holding commas, quotes or newlines are quoted, quotes doubled,
-    blanks kept.
+    Small partitions are merged and large ones split, so the folder holds few
+    files of a handy size; ``files`` asks for at most so many instead.  Fields holding
+    commas, quotes or newlines are quoted, quotes doubled, blanks kept.
     """
-    before = df.rdd.getNumPartitions()
     out = df.toDF(*headers)
-    out = out.coalesce(files) if files < before else out
+    out = out.coalesce(files) if files else out.hint("rebalance")
     out.write.mode("errorifexists").options(**CSV_EXPORT_OPTIONS).option("header", "true").csv(path)
-    return before
+    return df.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path").count()
 
 
 def read_graph_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -80,14 +83,14 @@ class GraphSpec:
     props: Sequence[tuple[str, str]] = field(default_factory=tuple)
     src: tuple[str, str] = ("", "")
     dst: tuple[str, str] = ("", "")
-    files: int = 1
+    files: int | None = None
 
 
 def graph_export(spark: SparkSession, specs: Sequence[GraphSpec], root: str) -> DataFrame:
     """Run every spec into its own CSV folder, all vertex specs before any edge spec.
 
     Returns (spec_name, kind, seq, n_rows), where n_rows counts the data lines
-    read back from the written folder.
+    read back from the written folder.  The number of files goes to the log.
     """
     ordered = [s for s in specs if s.kind == "vertex"] + [s for s in specs if s.kind == "edge"]
     report = []
@@ -102,6 +105,6 @@ def graph_export(spark: SparkSession, specs: Sequence[GraphSpec], root: str) ->
         else:
             raise ValueError(f"unknown spec kind {spec.kind!r}")
         path = f"{root.rstrip('/')}/{seq:02d}-{spec.name}"
-        write_graph_csv(mapped, headers, path, spec.files)
+        log.info("%s: %d files in %s", spec.name, write_graph_csv(mapped, headers, path, spec.files), path)
         report.append((spec.name, spec.kind, seq, read_graph_csv(spark, path).count()))
     return spark.createDataFrame(report, "spec_name string, kind string, seq int, n_rows bigint")

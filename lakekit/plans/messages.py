@@ -79,11 +79,10 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     return out.withColumn("valid", valid)
 
 
-def clean_messages(parsed: DataFrame, keep_line: bool = False) -> DataFrame:
-    """One row per message id from its earliest delivery.
+def clean_messages(parsed: DataFrame, *columns: str) -> DataFrame:
+    """One row per message id from its earliest delivery: all columns but the raw line, or the id and ``columns``.
 
-    The raw line is carried through the de-duplication shuffle only when
-    ``keep_line`` asks for it.
+    Only these columns go through the de-duplication shuffle.
     """
     rows = parsed.filter("valid").select(
         F.col("m.id").alias("message_id"),
@@ -95,13 +94,14 @@ def clean_messages(parsed: DataFrame, keep_line: bool = False) -> DataFrame:
         F.col("m.user.location").alias("location"),
         F.col("m.retweet_count").alias("retweet_count"),
         F.col("m.lang").alias("lang"),
-        *([F.col("line")] if keep_line else []),
+        "line",
     )
+    rows = rows.select("message_id", "received_at", *columns) if columns else rows.drop("line")
     return earliest_per_key(rows, ["message_id"], ["received_at"])
 
 
-def messages(spark: SparkSession, data_dir: str, keep_line: bool = False) -> DataFrame:
-    return clean_messages(parse_lines(read_table(spark, data_dir, "message_feed")), keep_line)
+def messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return clean_messages(parse_lines(read_table(spark, data_dir, "message_feed")), *columns)
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def sentiment(df: DataFrame, text: str = "text") -> DataFrame:
 
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon sentiment label and scores per message."""
-    return sentiment(messages(spark, data_dir).select("message_id", "text")).select(
+    return sentiment(messages(spark, data_dir, "text")).select(
         "message_id", "sentiment", "score_positive", "score_negative"
     )
 
@@ -156,7 +156,7 @@ def extract_entities(df: DataFrame, text: str = "text") -> DataFrame:
 
 def message_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail and IP entities per message, counted and summarised as 'Type:Text,' items."""
-    ents = extract_entities(messages(spark, data_dir).select("message_id", "text"))
+    ents = extract_entities(messages(spark, data_dir, "text"))
     return ents.select(
         "message_id", F.size("entities").cast("int").alias("n_entities"), entity_summary(F.col("entities")).alias("entities")
     )
@@ -164,7 +164,7 @@ def message_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retweet_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins of retweet counts."""
-    return histogram(messages(spark, data_dir), "retweet_count", bins=10)
+    return histogram(messages(spark, data_dir, "retweet_count"), "retweet_count", bins=10)
 
 
 def message_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def message_user_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0
 
 def sentiment_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message count and mean positive score per (trimmed location, sentiment)."""
-    msgs = messages(spark, data_dir).select("message_id", "text", "location")
+    msgs = messages(spark, data_dir, "text", "location")
     loc = F.trim("location")
     scored = sentiment(msgs).withColumn("location", F.when(loc != "", loc))
     return scored.groupBy("location", "sentiment").agg(
@@ -235,7 +235,7 @@ def enrich_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     translator with the same shape plugs in.  Failed batches are retried row
     by row so one bad row does not fail its neighbours; failures fill ``error``.
     """
-    msgs = messages(spark, data_dir).select("message_id", "text")
+    msgs = messages(spark, data_dir, "text")
     return run_enrichment(msgs, message_length_model, "text", "result double", batch_size=64)
 
 

@@ -57,7 +57,7 @@ def vote_topic_totals_csv(
 ) -> DataFrame:
     """The notebook job on its CSV inputs: read both with header, every column as text,
     total votes per topic for ``country`` and write the result as one CSV file with header."""
-    totals = topic_vote_totals(scan_csv(spark, resolutions_csv), scan_csv(spark, votes_csv), country)
+    totals = topic_vote_totals(scan_csv(spark, resolutions_csv, multiLine="true"), scan_csv(spark, votes_csv), country)
     write_compacted(totals, out, files=1)
     return spark.read.schema("topic string, yes double, no double, abstain double").option("header", "true").csv(out)
 

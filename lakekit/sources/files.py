@@ -86,5 +86,9 @@ def _escape(text: str) -> str:
 
 
 def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """CSV with header, every column read as text (no inference pass)."""
-    return spark.read.options(**{**CSV_EXPORT_OPTIONS, "header": "true", "multiLine": "true", **options}).csv(path)
+    """CSV with header, every column read as text (no inference pass).
+
+    Large files are read by many tasks, so a record must be one line; pass
+    ``multiLine="true"`` for files whose fields hold line breaks.
+    """
+    return spark.read.options(**{**CSV_EXPORT_OPTIONS, "header": "true", **options}).csv(path)
