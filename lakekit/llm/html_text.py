@@ -2,9 +2,10 @@
 
 A page is cut into blocks of text at its block-level tags, and each block is
 judged twice.  First on its own: by where it stands (menus, footers, adverts,
-forms, reader comments), its share of link text, its length and its share of
-stop words.  Short or unclear blocks stay undecided at first and then take the
-label of the nearest decided blocks in the same part of the page.
+forms, reader comments), its share of link text, its length and, on pages in a
+language whose stop words are known, its share of them.  Short or unclear blocks
+stay undecided at first and then take the label of the nearest decided blocks in
+the same part of the page.
 """
 
 from __future__ import annotations
@@ -58,6 +59,8 @@ OUTSIDE_NAMES = frozenset(
     """.split()
 )
 COMMENT_NAMES = frozenset("comment comments disqus reply respond".split())
+#: Tables, lists and code: their blocks need no sentences.
+LISTING_TAGS = frozenset("dl ol pre table ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that end where the next one of their kind or its container begins or ends.
 IMPLIED_END = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
@@ -72,16 +75,24 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)", re.IGNORECASE) for tag in RAW_TAGS}
 
+#: Chinese, Japanese and Korean characters, which stand for about three letters each.
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
+#: Letters of scripts other than Latin.
+OTHER_SCRIPT = re.compile(r"[^\W\d_\x00-\u024f]")
+
 LONG_CHARS, MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS, MENU_BLOCKS = 70, 0.3, 0.1, 0.5, 3
+#: Share of stop words from which a page's language counts as one of theirs.
+KNOWN_LANGUAGE = 0.25
 
 
 @dataclass
 class Block:
-    """A block's text, its characters inside links, the article it stands in (0: none), and its label."""
+    """A block's text, its characters inside links, the article it stands in (0: none), whether it is part of a table, list or code, and its label."""
 
     text: str
     link_chars: int
     article: int
+    listing: bool
     heading: bool
     good: bool | None
 
@@ -89,7 +100,7 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """Blocks of a page in page order, white space joined, character references decoded."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, int]] = []  # tag, whether its content is outside the article, number of its article
+    open_tags: list[tuple[str, bool, int, bool]] = []  # tag, whether its content is outside the article, number of its article, whether it is a listing
     counts: Counter = Counter()
     pieces: list[str] = []
     links, in_link, articles, heading, at = 0, False, 0, False, 0
@@ -97,8 +108,8 @@ def page_blocks(html: str) -> list[Block]:
     def finish() -> None:
         nonlocal links
         if text := " ".join("".join(pieces).split()):
-            outside, article = open_tags[-1][1:] if open_tags else (False, 0)
-            blocks.append(Block(text, links, article, heading, False if outside else None))
+            outside, article, listing = open_tags[-1][1:] if open_tags else (False, 0, False)
+            blocks.append(Block(text, links, article, listing, heading, False if outside else None))
         pieces.clear()
         links = 0
 
@@ -140,7 +151,8 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if open_tags and tag in IMPLIED_END.get(open_tags[-1][0], ()):
             counts[open_tags.pop()[0]] -= 1
-        outside, article = open_tags[-1][1:] if open_tags else (False, 0)
+        outside, article, listing = open_tags[-1][1:] if open_tags else (False, 0, False)
+        listing = listing or tag in LISTING_TAGS
         names = {word for found in NAMES.findall(m["attributes"]) for word in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in m["attributes"] else set()
         if tag in ("article", "main"):
             articles += not article
@@ -148,10 +160,10 @@ def page_blocks(html: str) -> list[Block]:
             outside = (outside and not any(t == "form" for t, *_ in open_tags)) or bool(names & COMMENT_NAMES)
         elif tag not in ("html", "body"):
             outside = outside or tag in OUTSIDE_TAGS or (tag == "header" and not article) or bool(names & OUTSIDE_NAMES) or bool(HIDDEN.search(m["attributes"]))
-        if outside != (open_tags[-1][1] if open_tags else False) or tag in ("article", "main", "div", "section", "form"):
+        if outside != (open_tags[-1][1] if open_tags else False) or tag in LISTING_TAGS or tag in ("article", "main", "div", "section", "form"):
             if tag not in BLOCK_TAGS:
                 finish()
-            open_tags.append((tag, outside, article))
+            open_tags.append((tag, outside, article, listing))
             counts[tag] += 1
     pieces.append(unescape(html[at:]))
     finish()
@@ -159,8 +171,14 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def decide(blocks: list[Block]) -> None:
-    """First pass: label the blocks that are clear by themselves."""
+    """First pass: label the blocks that are clear by themselves.
+
+    Few stop words speak against a long block only where the page as a whole has
+    many, and not in tables, lists and code, in another script, or between two
+    blocks of text.
+    """
     linked = [b.link_chars > MANY_LINKS * len(b.text) for b in blocks]
+    shares: dict[int, float] = {}  # stop words of the long blocks
     run = 0
     for i, block in enumerate(blocks):
         run = run + 1 if linked[i] else 0
@@ -169,24 +187,46 @@ def decide(blocks: list[Block]) -> None:
                 other.good = False
         if block.good is not None or (linked[i] and block.article):
             continue
-        words = block.text.lower().split()
-        stop_words = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
         if linked[i]:
             block.good = False
-        elif len(block.text) >= LONG_CHARS:
-            if stop_words >= MANY_STOP_WORDS:
+        elif len(block.text) + (0 if block.text.isascii() else 2 * len(WIDE.findall(block.text))) >= LONG_CHARS:
+            words = block.text.lower().split()
+            shares[i] = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+    prose = [i for i in shares if not blocks[i].listing] or list(shares)
+    known_language = sum(shares[i] * len(blocks[i].text) for i in prose) >= KNOWN_LANGUAGE * sum(len(blocks[i].text) for i in prose)
+    doubtful = set()
+    for i, share in shares.items():
+        block = blocks[i]
+        if share >= MANY_STOP_WORDS or not (known_language or block.article):
+            block.good = True
+        elif share < FEW_STOP_WORDS and not block.article and not block.listing:
+            if 3 * len(OTHER_SCRIPT.findall(block.text)) > len(block.text):
                 block.good = True
-            elif stop_words < FEW_STOP_WORDS and not block.article:
-                block.good = False
+            else:
+                doubtful.add(i)
+
+    before, waiting = False, []
+    for i, block in enumerate(blocks):
+        if i in doubtful:
+            block.good = False
+            waiting.append(block)
+        elif block.good is not None and not block.article:
+            for other in waiting:
+                other.good = before and block.good
+            before, waiting = block.good, []
 
 
 def inherit(blocks: list[Block]) -> None:
     """Second pass: undecided blocks take the label of the nearest decided ones in their article.
 
     At equal distance a heading follows what comes after it, and other blocks
-    count as text.  With no decided block around, an article's blocks are text.
+    count as text.  Tables, lists and code are text, however long, if the nearest
+    decided block on either side is.  With no decided block around, an article's
+    blocks are text, and so are all undecided blocks of a page without text.
     """
     decided = [b.good for b in blocks]
+    no_text = not any(b.good or (b.article and b.good is None) for b in blocks)
 
     def nearest(order: range) -> list[tuple[int, bool] | None]:
         found: list = [None] * len(blocks)
@@ -203,8 +243,12 @@ def inherit(blocks: list[Block]) -> None:
     for i, block in enumerate(blocks):
         if block.good is None:
             a, b = before[i], after[i]
-            if a is None or b is None:
+            if no_text:
+                block.good = True
+            elif a is None or b is None:
                 block.good = (a or b or (0, bool(block.article)))[1]
+            elif block.listing:
+                block.good = a[1] or b[1]
             elif a[0] == b[0]:
                 block.good = b[1] if block.heading else a[1] or b[1]
             else:

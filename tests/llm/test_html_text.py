@@ -25,6 +25,33 @@ def test_pages_without_article_tag():
     assert main_text(page).split("\n\n") == ["Title", LONG, "Short.", LONG]
 
 
+def test_languages_without_known_stop_words():
+    texts = {
+        "ru": "Вчера вечером жители города собрались на площади, чтобы обсудить планы строительства нового моста через реку.",
+        "pl": "Wczoraj wieczorem mieszkańcy miasta zebrali się przed ratuszem, żeby omówić plany budowy nowego mostu przez rzekę.",
+        "zh": "昨天晚上，市民聚集在广场上，讨论在河上修建新桥的计划，市长回答了许多问题。",
+    }
+    for text in texts.values():
+        page = f"<body><nav><a href=1>1</a></nav><div><a href=2>2</a></div><h1>T</h1><p>{text}</p><p>{text}</p><p>{text}</p><footer>{text}</footer></body>"
+        assert main_text(page).split("\n\n") == ["T", text, text, text]
+    page = f"<body><p>{LONG}</p><p>{LONG}</p><p>{texts['pl']}</p><p>{LONG}</p><p>{texts['ru']}</p></body>"
+    assert main_text(page).split("\n\n") == [LONG, LONG, texts["pl"], LONG, texts["ru"]]
+
+
+def test_code_and_tables_without_article_tag():
+    code = "for row in table.rows: total = total + row.price * row.amount; print(row.name, total, row.price)"
+    cells = [f"{n}.50" for n in range(12)]
+    table = "<table>" + "".join(f"<tr><td>{c}</td></tr>" for c in cells) + "</table>"
+    small_print = "Copyright 2020 Example Ltd. Privacy Policy, Imprint, Terms, Contact, Careers, Press, Investors, Partners."
+    page = f"<body><p>{LONG}</p><pre>{code}</pre>{table}<div>{small_print}</div><nav>Menu</nav></body>"
+    assert main_text(page).split("\n\n") == [LONG, code, *cells]
+
+
+def test_page_of_short_blocks():
+    page = "<body><nav><a href=1>Home</a></nav><p>Roses are red.</p><p>Violets are blue.</p><p><a href=2>More</a></p><footer>2020</footer></body>"
+    assert main_text(page) == "Roses are red.\n\nViolets are blue."
+
+
 def test_broken_markup():
     assert main_text(None) == main_text("") == main_text(" <!-- x -->") == ""
     assert main_text(f"<article><p>{LONG}<b>bold<p title='a>b'>It's</p></b></i><p class=x don't>{LONG}") == f"{LONG}bold\n\nIt's\n\n{LONG}"
