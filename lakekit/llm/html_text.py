@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -58,6 +59,9 @@ OUTSIDE_NAMES = frozenset(
     social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+#: Words that may stand before and after those: ``main-nav``, ``sidebar-wrapper``, but not ``has-sidebar``.
+NAME_STARTS = frozenset("blog bottom div entry global left main mobile page post primary right secondary site top".split())
+NAME_ENDS = frozenset("area articles bar block body box buttons container inner items links list posts section wrap wrapper".split())
 COMMENT_NAMES = frozenset("comment comments disqus reply respond".split())
 #: Tables, lists and code: their blocks need no sentences.
 LISTING_TAGS = frozenset("dl ol pre table ul".split())
@@ -80,9 +84,11 @@ WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 #: Letters of scripts other than Latin.
 OTHER_SCRIPT = re.compile(r"[^\W\d_\x00-\u024f]")
 
-LONG_CHARS, MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS, MENU_BLOCKS = 70, 0.3, 0.1, 0.5, 3
+LONG_CHARS, MANY_STOP_WORDS, FEW_STOP_WORDS, MANY_LINKS = 70, 0.3, 0.1, 0.5
 #: Share of stop words from which a page's language counts as one of theirs.
 KNOWN_LANGUAGE = 0.25
+#: How content is outside the article: by the name of a container, which says nothing about an article in it, or for sure.
+BY_NAME, FOR_SURE = 1, 2
 
 
 @dataclass
@@ -97,10 +103,23 @@ class Block:
     good: bool | None
 
 
+@lru_cache(maxsize=10_000)
+def outside_by_name(name: str) -> int:
+    """Whether a whole class name, id or role names a part of the page around the article."""
+    words = [word for word in re.split(r"[^a-z]+", name.lower()) if word]
+    while words and words[0] in NAME_STARTS:
+        words.pop(0)
+    while words and words[-1] in NAME_ENDS:
+        words.pop()
+    if not words or not OUTSIDE_NAMES.issuperset(words):
+        return 0
+    return BY_NAME if COMMENT_NAMES.isdisjoint(words) else FOR_SURE
+
+
 def page_blocks(html: str) -> list[Block]:
     """Blocks of a page in page order, white space joined, character references decoded."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, int, bool]] = []  # tag, whether its content is outside the article, number of its article, whether it is a listing
+    open_tags: list[tuple[str, int, int, bool]] = []  # tag, how its content is outside the article, number of its article, whether it is a listing
     counts: Counter = Counter()
     pieces: list[str] = []
     links, in_link, articles, heading, at = 0, False, 0, False, 0
@@ -108,7 +127,7 @@ def page_blocks(html: str) -> list[Block]:
     def finish() -> None:
         nonlocal links
         if text := " ".join("".join(pieces).split()):
-            outside, article, listing = open_tags[-1][1:] if open_tags else (False, 0, False)
+            outside, article, listing = open_tags[-1][1:] if open_tags else (0, 0, False)
             blocks.append(Block(text, links, article, listing, heading, False if outside else None))
         pieces.clear()
         links = 0
@@ -151,16 +170,21 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if open_tags and tag in IMPLIED_END.get(open_tags[-1][0], ()):
             counts[open_tags.pop()[0]] -= 1
-        outside, article, listing = open_tags[-1][1:] if open_tags else (False, 0, False)
+        outside, article, listing = open_tags[-1][1:] if open_tags else (0, 0, False)
         listing = listing or tag in LISTING_TAGS
-        names = {word for found in NAMES.findall(m["attributes"]) for word in re.split(r"[^a-z]+", "".join(found).lower())} if "=" in m["attributes"] else set()
+        named = max((outside_by_name(name) for found in NAMES.findall(m["attributes"]) for name in "".join(found).split()), default=0) if "=" in m["attributes"] else 0
         if tag in ("article", "main"):
+            if any(t == "form" for t, *_ in open_tags) or (outside == BY_NAME and not article):
+                outside = 0
+            if named == FOR_SURE:
+                outside = FOR_SURE
             articles += not article
             article = article or articles
-            outside = (outside and not any(t == "form" for t, *_ in open_tags)) or bool(names & COMMENT_NAMES)
         elif tag not in ("html", "body"):
-            outside = outside or tag in OUTSIDE_TAGS or (tag == "header" and not article) or bool(names & OUTSIDE_NAMES) or bool(HIDDEN.search(m["attributes"]))
-        if outside != (open_tags[-1][1] if open_tags else False) or tag in LISTING_TAGS or tag in ("article", "main", "div", "section", "form"):
+            if tag in OUTSIDE_TAGS or (tag == "header" and not article) or HIDDEN.search(m["attributes"]):
+                outside = FOR_SURE
+            outside = max(outside, named)
+        if outside != (open_tags[-1][1] if open_tags else 0) or tag in LISTING_TAGS or tag in ("article", "main", "div", "section", "form"):
             if tag not in BLOCK_TAGS:
                 finish()
             open_tags.append((tag, outside, article, listing))
@@ -179,12 +203,7 @@ def decide(blocks: list[Block]) -> None:
     """
     linked = [b.link_chars > MANY_LINKS * len(b.text) for b in blocks]
     shares: dict[int, float] = {}  # stop words of the long blocks
-    run = 0
     for i, block in enumerate(blocks):
-        run = run + 1 if linked[i] else 0
-        if run >= MENU_BLOCKS:
-            for other in blocks[i - run + 1 if run == MENU_BLOCKS else i : i + 1]:
-                other.good = False
         if block.good is not None or (linked[i] and block.article):
             continue
         if linked[i]:

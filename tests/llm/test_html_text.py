@@ -25,6 +25,20 @@ def test_pages_without_article_tag():
     assert main_text(page).split("\n\n") == ["Title", LONG, "Short.", LONG]
 
 
+def test_names_of_containers():
+    for name in ("layout has-sidebar", "elementor-widget elementor-widget-text-editor", "no-comments search-results", "sidebar", "widget"):
+        assert main_text(f"<div class='{name}'><article><p>{LONG}</p></article></div>") == LONG
+        assert main_text(f"<div id='{name}'><p>{LONG}</p></div>") == ("" if name in ("sidebar", "widget") else LONG)
+    for name in ("cookie-notice", "main-nav", "post sidebar-wrapper", "widget_2", "related-posts"):
+        assert main_text(f"<main><p>{LONG}</p><div class='{name}'><article><p>Other. {LONG}</p></article></div></main>") == LONG
+    assert main_text(f"<main><p>{LONG}</p></main><div id='comments'><article><p>{LONG}</p></article></div>") == LONG
+
+
+def test_sources_in_article():
+    sources = "".join(f"<li><a href='/{n}'>Source {n}</a></li>" for n in range(5))
+    assert main_text(f"<article><p>{LONG}</p><ol>{sources}</ol></article>").split("\n\n") == [LONG, *(f"Source {n}" for n in range(5))]
+
+
 def test_languages_without_known_stop_words():
     texts = {
         "ru": "Вчера вечером жители города собрались на площади, чтобы обсудить планы строительства нового моста через реку.",
