@@ -2,7 +2,8 @@
 
 A document fails on its own when it is very short or mostly repeats itself.  A
 host fails when so many of its documents break a rule that the rest are not
-worth keeping either.  Small hosts say little about themselves, so their failure
+worth keeping either; its rules also cover symbols and repeated lines, which a
+single document may well have.  Small hosts say little about themselves, so their failure
 rates are shrunk towards the corpus rate by a beta prior fitted to all hosts.
 """
 
@@ -44,6 +45,11 @@ def text_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     A NULL text counts as empty.  Only the three named columns are read, so other
     columns of ``docs`` may have any name; rows that repeat an id stay separate.
     """
+    return _counts_and_lines(docs, id_column, text_column, host_column).drop("n_lines")
+
+
+def _counts_and_lines(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
+    """``text_counts`` and the number of lines that are not blank."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("[^ \\t-\\r]"))
     return (
@@ -55,7 +61,7 @@ def text_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("repeated"))).alias("lines"),
             _let(
                 F.transform("words", lambda w: F.xxhash64(w)),
                 lambda h: F.when(
@@ -64,8 +70,12 @@ def text_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 ).otherwise(F.array().cast("array<bigint>")),
             ).alias("windows"),
         )
-        .withColumn("n_repeat_words", _let(F.col("windows"), _repeated_words))
-        .drop("windows")
+        .select(
+            *("doc_id", "host", "n_words", "word_chars", "n_symbols"),
+            F.col("lines.repeated").alias("n_dup_lines"),
+            _let(F.col("windows"), _repeated_words).alias("n_repeat_words"),
+            F.col("lines.n").alias("n_lines"),
+        )
     )
 
 
@@ -100,16 +110,30 @@ def host_verdicts(counts: DataFrame, rules: dict[str, Column], max_rate: float =
     return hosts.select("host", F.col("n").alias("host_docs"), *(f"{name}_rate" for name in rules), kept.alias("host_kept"))
 
 
-def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", min_words: int = 10, max_repeat_percent: int = 20, max_rate: float = 0.5) -> DataFrame:
+def judge_documents(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    host_column: str = "source",
+    min_words: int = 10,
+    max_repeat_percent: int = 20,
+    max_rate: float = 0.5,
+    max_symbol_percent: int = 30,
+    max_dup_line_percent: int = 30,
+) -> DataFrame:
     """Every document's counts, whether it fails by itself, and whether it is kept.
 
-    A document is kept when it passes the rules and its host does.  Documents
-    without a host form one group of their own.  An empty table gives no rows.
+    A document is kept when it passes the rules and its host does.  Symbols (per
+    100 words) and repeated lines (per 100 lines) count against the host only.
+    Documents without a host form one group of their own.  An empty table gives no
+    rows.
     """
     few = F.col("n_words") < min_words
     repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    counts = written(text_counts(docs, id_column, text_column, host_column), "host-rules")
-    hosts = host_verdicts(counts, {"few_words": few, "repeats": repeats}, max_rate)
+    symbols = 100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")
+    dup_lines = 100 * F.col("n_dup_lines") > max_dup_line_percent * F.col("n_lines")
+    counts = written(_counts_and_lines(docs, id_column, text_column, host_column), "host-rules")
+    hosts = host_verdicts(counts, {"few_words": few, "repeats": repeats, "symbols": symbols, "dup_lines": dup_lines}, max_rate)
     failed = few | repeats
     return (
         counts.alias("d")

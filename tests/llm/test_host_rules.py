@@ -60,6 +60,17 @@ def test_bad_host_takes_its_good_documents_along(spark):
     assert got[5000].kept and got[5002].kept and not got[5001].kept
 
 
+def test_hosts_of_symbols_and_of_repeated_lines(spark):
+    good = " ".join(f"word{i}" for i in range(30))
+    symbols = " ".join(f"word{i} #|" for i in range(30))
+    lines = "\n".join(f"read more\nline {i} has words{i} of its{i} own{i}" for i in range(10))
+    rows = [(1000 * k + i, good if i % 10 == 0 else text, host) for k, (host, text) in enumerate([("symbols", symbols), ("lines", lines)]) for i in range(200)]
+    rows += [(5000 + i, (good, symbols, lines, good, good)[i % 5], f"good{i % 7}") for i in range(700)]
+    got = host_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(rows) and not any(r.base_failed for r in got)
+    assert all(r.kept == r.host.startswith("good") for r in got)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert host_rules.judge_documents(docs).collect() == []
