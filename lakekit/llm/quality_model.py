@@ -23,8 +23,8 @@ from lakekit.sources.tables import read_table
 
 WORDS, BINS = 1 << 16, 16
 FEATURES = WORDS + 4 * BINS
-#: Documents used for fitting at most: labelled ones, and unlabelled ones that the two sides label for each other.
-MAX_LABELLED, MAX_POOL = 8_000, 4_000
+#: Documents used for fitting at most, unless the caller says otherwise: labelled and unlabelled ones.
+MAX_LABELLED, MAX_POOL = 12_000, 6_000
 ROUNDS, SURE, CHOSEN = 3, 0.98, 400
 TARGETS = ("low_quality", "toxic")
 COLUMNS = ("text", "source", "lang", "n_chars")
@@ -143,12 +143,17 @@ def co_train(sides: list[Side], known: np.ndarray, answers: np.ndarray, held_out
     return out
 
 
-def train(docs: DataFrame, labels: DataFrame) -> dict[str, list[tuple[np.ndarray, float]]]:
-    """Fit both sides for low quality and for toxicity on a bounded sample of labelled and unlabelled documents."""
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL) -> dict[str, list[tuple[np.ndarray, float]]]:
+    """Fit both sides for low quality and for toxicity on a sample of the documents.
+
+    It has at most ``max_labelled`` labelled documents and ``max_pool`` others, which
+    the two sides label for each other.  Fitting runs in the driver, whose memory
+    grows with both.
+    """
     drawn = lambda df, n: df.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    marked = drawn(labels.filter("quality is not null and toxic is not null"), MAX_LABELLED)
+    marked = drawn(labels.filter("quality is not null and toxic is not null"), max_labelled)
     answers = labels.join(F.broadcast(marked), "doc_id").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    sample = drawn(docs, MAX_POOL).join(answers, "doc_id", "full")
+    sample = drawn(docs, max_pool).join(answers, "doc_id", "full")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,13 +201,14 @@ def score(docs: DataFrame, models: dict[str, list[tuple[np.ndarray, float]]], th
     return scored.withColumn("kept", F.greatest(*TARGETS) < threshold)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL) -> DataFrame:
     """``docs`` without documents of low quality and toxic ones.
 
     Needs ``doc_id``, ``text``, ``source``, ``lang`` and ``n_chars``; NULLs are
     allowed in all of them.  Without usable labels every document is kept.
+    ``max_labelled`` and ``max_pool`` bound the sample as in ``train``.
     """
-    return score(docs, train(docs, labels)).filter("kept").select("row.*")
+    return score(docs, train(docs, labels, max_labelled, max_pool)).filter("kept").select("row.*")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

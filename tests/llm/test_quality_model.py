@@ -27,3 +27,11 @@ def test_odd_rows_and_missing_labels(spark):
     for known in (labels, labels.limit(0)):
         assert sorted(map(str, keep_good(docs, known).collect())) == sorted(map(str, docs.collect()))
     assert keep_good(docs.limit(0), labels).collect() == []
+
+
+def test_size_of_the_sample_is_a_parameter(spark):
+    rows = [(i, "bad words here" if i % 2 else "good text there", "s", "en", 15) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(300)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in keep_good(docs, labels, max_labelled=300, max_pool=400).collect()} == set(range(0, 400, 2))
+    assert keep_good(docs, labels, max_labelled=0, max_pool=10).count() == 400
