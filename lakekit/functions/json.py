@@ -26,12 +26,14 @@ def json_object(text) -> Column:
     """VARIANT of a text that is one JSON object and nothing else, otherwise NULL.
 
     The parser ignores what follows a value, so the text is read as the only
-    element of an array.
+    element of an array, and as the only value of an object: nothing but a
+    complete value can stand in both places.
     """
     t = _col(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(F.ltrim(t).startswith("{") & alone, F.try_variant_get(parsed, "$[0]", "variant"))
+    complete = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    return F.when(F.ltrim(t).startswith("{") & alone & complete, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def path_key(path: str, key: str) -> str:
@@ -67,16 +69,7 @@ def unwrap_date(v, path: str) -> Column:
     return F.timestamp_millis(millis)
 
 
-def feature_value(record, name: str) -> Column:
-    """Value of the first entry named ``name`` in a feature record, as text; NULL if absent.
-
-    ``record`` is an array of (FeatureName, ValueAsString) structs or a map of
-    name to value.
-    """
+def feature_value(record, name: str, name_field: str = "FeatureName", value_field: str = "ValueAsString") -> Column:
+    """Value of the first entry named ``name`` in a list of (name, value) structs, as text; NULL if absent."""
     r = _col(record)
-    return F.try_element_at(F.filter(r, lambda e: e["FeatureName"] == F.lit(name)), F.lit(1))["ValueAsString"]
-
-
-def feature_value_from_map(record, name: str) -> Column:
-    """Value of ``name`` in a map-shaped feature record; NULL if absent."""
-    return F.try_element_at(_col(record), F.lit(name))
+    return F.try_element_at(F.filter(r, lambda e: e[name_field] == F.lit(name)), F.lit(1))[value_field]

@@ -18,11 +18,6 @@ def round_half_even(c, scale: int = 5) -> Column:
     return F.rint(_col(c) * F.lit(factor)) / F.lit(factor)
 
 
-def round_half_up(c, scale: int = 0) -> Column:
-    """Round halves away from zero (SQL ``round``)."""
-    return F.round(_col(c), scale)
-
-
 def plain_number_text(c) -> Column:
     """Text of a number without exponent, in the shortest form that reads back.
 

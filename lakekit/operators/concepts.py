@@ -1,8 +1,8 @@
 """Phrase-to-concept linking by token n-grams.
 
 Every phrase of a caller-supplied dictionary is tokenised the same way as
-the documents.  For each phrase length present, each document yields its
-n-grams of that length (as one joined key per start position) and these are
+the documents.  Each document yields its n-grams of all phrase lengths
+present (as one joined key per start position and length) and these are
 equi-joined to the dictionary.  The dictionary is broadcast when its row
 count is under ``BROADCAST_ROWS`` (checked, not assumed); a larger one is
 joined with a shuffle.
@@ -33,17 +33,12 @@ def code_concepts(docs: DataFrame, key: str, text: str, dictionary: DataFrame, p
     lengths = sorted(r[0] for r in d.select("n").distinct().collect())
     small = d.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     d_join = F.broadcast(d) if small else d
-    toks = docs.select(F.col(key), tokens(text, pattern).alias("toks"))
-    grams = None
-    for n in lengths:
-        starts = F.when(
-            F.size("toks") >= n, F.sequence(F.lit(0), F.size("toks") - F.lit(n))
-        ).otherwise(F.array().cast("array<int>"))
-        per_len = toks.select(
-            F.col(key),
-            F.explode(F.transform(starts, lambda i: F.struct(i.alias("start"), F.array_join(F.slice("toks", i + 1, n), " ").alias("gram")))).alias("g"),
-        ).select(F.col(key), F.col("g.start").alias("start"), F.col("g.gram").alias("gram"), F.lit(n).alias("n"))
-        grams = per_len if grams is None else grams.unionByName(per_len)
-    if grams is None:
+    if not lengths:
         return docs.sparkSession.createDataFrame([], f"{key} string, start int, phrase string, category string, code string")
+    toks = docs.select(F.col(key), tokens(text, pattern).alias("toks"))
+    places = F.transform("toks", lambda _, i: F.transform(F.array(*map(F.lit, lengths)), lambda n: F.struct(i.alias("start"), n.alias("n"))))
+    inside = F.filter(F.flatten(places), lambda p: p["start"] + p["n"] <= F.size("toks"))
+    grams = toks.select(F.col(key), "toks", F.explode(inside).alias("g")).select(
+        F.col(key), "g.start", "g.n", F.array_join(F.slice("toks", F.col("g.start") + 1, F.col("g.n")), " ").alias("gram")
+    )
     return grams.join(d_join, ["gram", "n"]).select(F.col(key), F.col("start").cast("int"), "phrase", "category", "code")

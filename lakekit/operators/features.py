@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakekit.operators.latest import latest_per_key
+from lakekit.session import path_exists
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -58,11 +59,8 @@ class FeatureStore:
         return f"{self.root}/{group}/offline"
 
     def exists(self, group: str) -> bool:
-        try:
-            self.spark.read.json(self._defs_path(group)).limit(1).count()
-            return True
-        except Exception:
-            return False
+        # Spark marks a finished write; a folder without the mark was left by one that failed.
+        return path_exists(self.spark, f"{self._defs_path(group)}/_SUCCESS")
 
     def create_group(self, group: str, record_id: str, definitions: list[tuple[str, str]]) -> bool:
         """Create ``group`` from its definitions if absent; returns whether it was created."""

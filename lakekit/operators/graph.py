@@ -8,17 +8,14 @@ mapped with one ``select``; nothing is de-duplicated.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.sinks.files import CSV_EXPORT_OPTIONS
 
-log = logging.getLogger(__name__)
-
 TYPE_NAMES = {"string": "String", "double": "Double", "int": "Int", "bigint": "Long", "boolean": "Bool", "date": "Date"}
 
 
@@ -45,6 +42,33 @@ def graph_edges(df: DataFrame, label: str, src: tuple[str, str], dst: tuple[str,
     )
 
 
+def checked_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Each distinct edge with its number of rows (``n``) and whether its ends are among the vertex ``id``s.
+
+    Edges that repeat are counted before the joins, and Spark splits a vertex that
+    holds a large share of the edges.
+    """
+    known = vertices.select("id").distinct()
+    distinct = edges.groupBy("label", "id", "from_id", "to_id").agg(F.count("*").alias("n"))
+    for end in ("from", "to"):
+        found = known.select(F.col("id").alias(f"{end}_id"), F.lit(True).alias(f"has_{end}"))
+        distinct = distinct.join(found, f"{end}_id", "left").fillna(False, [f"has_{end}"])
+    return distinct
+
+
+def edge_audit(checked: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One row per label, from :func:`checked_edges`: edges, ids, edges without one of their vertices, and ids that can be loaded."""
+    counted = checked.groupBy("label").agg(
+        F.sum("n").alias("n_edges"),
+        F.count("*").alias("n_ids"),
+        F.sum(F.when(~F.col("has_from"), F.col("n"))).alias("missing_from"),
+        F.sum(F.when(~F.col("has_to"), F.col("n"))).alias("missing_to"),
+        F.count_if(F.col("has_from") & F.col("has_to")).alias("n_loadable"),
+    )
+    named = checked.sparkSession.createDataFrame([(label,) for label in labels], "label string")
+    return named.join(counted, "label", "left").fillna(0)
+
+
 def vertex_headers(df: DataFrame) -> list[str]:
     """Bulk-load headers of a vertex frame: ~id, ~label, then name:Type."""
     types = dict(df.dtypes)
@@ -55,16 +79,17 @@ EDGE_HEADERS = ["~id", "~from", "~to", "~label"]
 
 
 def write_graph_csv(df: DataFrame, headers: Sequence[str], path: str, files: int | None = None) -> int:
-    """Write one CSV folder with the given header names; returns the number of files in it.
+    """Write one CSV folder with the given header names; returns the number of rows written.
 
     Small partitions are merged and large ones split, so the folder holds few
     files of a handy size; ``files`` asks for at most so many instead.  Fields holding
     commas, quotes or newlines are quoted, quotes doubled, blanks kept.
     """
-    out = df.toDF(*headers)
+    rows = Observation()
+    out = df.toDF(*headers).observe(rows, F.count(F.lit(1)).alias("n"))
     out = out.coalesce(files) if files else out.hint("rebalance")
     out.write.mode("errorifexists").options(**CSV_EXPORT_OPTIONS).option("header", "true").csv(path)
-    return df.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path").count()
+    return rows.get["n"]
 
 
 def read_graph_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -89,8 +114,8 @@ class GraphSpec:
 def graph_export(spark: SparkSession, specs: Sequence[GraphSpec], root: str) -> DataFrame:
     """Run every spec into its own CSV folder, all vertex specs before any edge spec.
 
-    Returns (spec_name, kind, seq, n_rows), where n_rows counts the data lines
-    read back from the written folder.  The number of files goes to the log.
+    Returns (spec_name, kind, seq, n_rows), where n_rows counts the rows while they
+    are written.
     """
     ordered = [s for s in specs if s.kind == "vertex"] + [s for s in specs if s.kind == "edge"]
     report = []
@@ -105,6 +130,5 @@ def graph_export(spark: SparkSession, specs: Sequence[GraphSpec], root: str) ->
         else:
             raise ValueError(f"unknown spec kind {spec.kind!r}")
         path = f"{root.rstrip('/')}/{seq:02d}-{spec.name}"
-        log.info("%s: %d files in %s", spec.name, write_graph_csv(mapped, headers, path, spec.files), path)
-        report.append((spec.name, spec.kind, seq, read_graph_csv(spark, path).count()))
+        report.append((spec.name, spec.kind, seq, write_graph_csv(mapped, headers, path, spec.files)))
     return spark.createDataFrame(report, "spec_name string, kind string, seq int, n_rows bigint")

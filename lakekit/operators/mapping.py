@@ -26,8 +26,3 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     if missing:
         raise ValueError(f"no such columns: {missing}")
     return df.withColumnsRenamed(mapping)
-
-
-def clean_feature_names(df: DataFrame) -> DataFrame:
-    """Replace blanks in column names with underscores."""
-    return df.toDF(*[c.replace(" ", "_") for c in df.columns])

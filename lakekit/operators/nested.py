@@ -11,16 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def infer_json_schema(objects: DataFrame, variant_col: str) -> str:
-    """Merged schema of every JSON object, inferred in one distributed aggregate.
-
-    Fields seen with several types come back as VARIANT.  Returned as DDL
-    text with those fields resolved to STRING (see :func:`resolve_choice_ddl`).
-    """
-    merged = objects.select(F.expr(f"schema_of_variant_agg(`{variant_col}`)")).collect()[0][0]
-    return resolve_choice_ddl(merged)
-
-
 def mixed_top_level_fields(variant_schema: str) -> list[str]:
     """Top-level fields a merged variant schema marks as seen with several types (VARIANT)."""
     if not variant_schema.startswith("OBJECT<"):
@@ -47,11 +37,12 @@ def resolve_choice_ddl(variant_schema: str) -> str:
     """Spark DDL from a variant schema: objects become structs, mixed types strings.
 
     Decimal numbers are read as doubles; every other single-typed field keeps
-    its type.
+    its type.  Only types are replaced: they end the text or stand before ``<``, ``>`` or a comma.
     """
-    ddl = variant_schema.replace("OBJECT<", "STRUCT<").replace("VARIANT", "STRING")
-    ddl = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
-    return ddl
+    types = {"OBJECT": "STRUCT", "VARIANT": "STRING"}
+    resolve = lambda part: re.sub(r"\b(?:(OBJECT)(?=<)|(VARIANT)(?=[,>]|$)|DECIMAL\(\d+,\s*\d+\))", lambda m: types.get(m[0], "DOUBLE"), part)
+    # Quoted names stay as they are.
+    return "".join(part if i % 2 else resolve(part) for i, part in enumerate(re.split(r"(`(?:[^`]|``)*`)", variant_schema)))
 
 
 def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:

@@ -29,6 +29,7 @@ from lakekit.operators.cdc import (
     upsert_snapshot,
     write_snapshot,
 )
+from lakekit.operators.history import drop_effects, record_versions
 from lakekit.operators.latest import latest_per_key
 from lakekit.session import work_dir
 from lakekit.sinks.catalog import register_table
@@ -181,6 +182,19 @@ def change_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cdc_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each record ever had, with the period in which it held."""
+    changes = reject_null_keys(read_changes(spark, data_dir), ["pk"])
+    versions = record_versions(changes, ["table_name", "pk"], CHANGE_ORDER, F.col("op") == "D")
+    return versions.select("table_name", "pk", "version_no", "op", "region", "payload", "change_id", "valid_from", "valid_to", "is_current")
+
+
+def cdc_drop_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each drop did to each table: records inserted, updated, deleted or left alone, and how many are live afterwards."""
+    changes = reject_null_keys(read_changes(spark, data_dir), ["pk"])
+    return drop_effects(changes, "table_name", "pk", "batch_id", CHANGE_ORDER, F.col("op") == "D")
+
+
 # ---------------------------------------------------------------- loads
 
 
@@ -365,6 +379,33 @@ SELECT raw.table_name, raw.n_rows, per.changes, raw.n_rows - per.changes AS repl
 FROM raw JOIN per USING (table_name) LEFT JOIN late USING (table_name)
 """
 
+CDC_CHANGE_HISTORY_SQL = f"""
+SELECT table_name, pk, CAST(version_no AS INTEGER) AS version_no, op, region, payload, change_id, updated_at AS valid_from, valid_to, is_current
+FROM (SELECT *, count(*) FILTER (WHERE op <> 'D') OVER (PARTITION BY table_name, pk ORDER BY updated_at NULLS FIRST, batch_id, change_id) AS version_no,
+        lead(updated_at) OVER w AS valid_to, lead(change_id) OVER w IS NULL AS is_current
+      FROM {_DEDUP} WHERE pk IS NOT NULL WINDOW w AS (PARTITION BY table_name, pk ORDER BY updated_at NULLS FIRST, batch_id, change_id))
+WHERE op <> 'D'
+"""
+
+CDC_DROP_EFFECTS_SQL = f"""
+WITH d AS (SELECT * FROM {_DEDUP} WHERE pk IS NOT NULL),
+touched AS (SELECT table_name, pk, batch_id, count(*) AS n FROM d GROUP BY ALL),
+states AS (
+  SELECT t.*, (SELECT (change_id, op) FROM d WHERE d.table_name = t.table_name AND d.pk = t.pk AND d.batch_id < t.batch_id
+               ORDER BY updated_at DESC NULLS LAST, batch_id DESC, change_id DESC LIMIT 1) AS b,
+         (SELECT (change_id, op) FROM d WHERE d.table_name = t.table_name AND d.pk = t.pk AND d.batch_id <= t.batch_id
+               ORDER BY updated_at DESC NULLS LAST, batch_id DESC, change_id DESC LIMIT 1) AS a
+  FROM touched t),
+flags AS (SELECT *, coalesce(b[2] <> 'D', false) AS was, a[2] <> 'D' AS now FROM states),
+drops AS (
+  SELECT table_name, batch_id, CAST(sum(n) AS BIGINT) AS n_changes, count(*) FILTER (WHERE now AND NOT was) AS inserted,
+         count(*) FILTER (WHERE now AND was AND a[1] <> b[1]) AS updated, count(*) FILTER (WHERE was AND NOT now) AS deleted, count(*) AS touched
+  FROM flags GROUP BY ALL)
+SELECT table_name, batch_id, n_changes, inserted, updated, deleted, touched - inserted - updated - deleted AS unaffected,
+       CAST(sum(inserted - deleted) OVER (PARTITION BY table_name ORDER BY batch_id) AS BIGINT) AS n_live
+FROM drops
+"""
+
 CDC_INITIAL_LOAD_SQL = """
 SELECT table_name, pk, op, updated_at, region, payload, change_id
 FROM change_log WHERE batch_id = 0 AND pk IS NOT NULL

@@ -22,6 +22,7 @@ from lakekit.functions.numbers import exact_sum, exact_sum_sql, key_draw_sql, pl
 from lakekit.operators.encode import fit_vocabulary, one_hot, train_test_split
 from lakekit.operators.features import FeatureStore, feature_definitions
 from lakekit.operators.models import load_model, predict, save_model, train_boosted_classifier
+from lakekit.operators.velocity import recent_activity
 from lakekit.session import work_dir
 from lakekit.sinks.files import write_training_csv
 from lakekit.sources import read_table
@@ -255,6 +256,19 @@ def card_identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 
+def card_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's card in the 24 hours before: number and amount of transactions, and seconds since the last one."""
+    recent = recent_activity(read_table(spark, data_dir, "card_tx"), "transaction_id", "card1", "transaction_dt", "transaction_amt", 86_400)
+    return recent.toDF("transaction_id", "n_24h", "amt_24h", "seconds_since_last")
+
+
+CARD_VELOCITY_FEATURES_SQL = """
+SELECT transaction_id, count(*) OVER day AS n_24h, coalesce(sum(CAST(transaction_amt AS DECIMAL(30, 6))) OVER day, 0)::DOUBLE AS amt_24h,
+       transaction_dt - max(transaction_dt) OVER (PARTITION BY card1 ORDER BY transaction_dt RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seconds_since_last
+FROM card_tx WINDOW day AS (PARTITION BY card1 ORDER BY transaction_dt RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING)
+"""
+
+
 def _r5(c: str) -> str:
     return f"coalesce(round_even({c} * 100000, 0) / 100000, 0.0)"
 

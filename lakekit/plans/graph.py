@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lakekit.operators.graph import EDGE_HEADERS, GraphSpec
+from lakekit.operators.graph import EDGE_HEADERS, GraphSpec, checked_edges, edge_audit, prefixed_id
 from lakekit.operators.graph import graph_edges as map_edges
 from lakekit.operators.graph import graph_export as run_graph_export
 from lakekit.operators.graph import graph_vertices as map_vertices
@@ -42,6 +44,41 @@ def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_graph_export(spark, specs, work_dir(spark, "graph_export"))
 
 
+VERTEX_KEYS = {"customer": ("customer", "c_custkey"), "supplier": ("supplier", "s_suppkey"), "part": ("part", "p_partkey"), "order": ("orders", "o_orderkey")}
+EDGES = {
+    "placed": ("orders", ("customer", "o_custkey"), ("order", "o_orderkey")),
+    "contains": ("lineitem", ("order", "l_orderkey"), ("part", "l_partkey")),
+    "supplies": ("lineitem", ("supplier", "l_suppkey"), ("part", "l_partkey")),
+}
+
+
+def graph_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks the order graph before its bulk load, per edge label.
+
+    Loaders refuse a file with an edge between unknown vertices, so such edges are
+    written to a folder of their own (``loadable=false``), apart from the others.
+    """
+    vertices = [read_table(spark, data_dir, table).select(prefixed_id(label, key).alias("id")) for label, (table, key) in VERTEX_KEYS.items()]
+    edges = [map_edges(read_table(spark, data_dir, table), label, source, target) for label, (table, source, target) in EDGES.items()]
+    checked = checked_edges(reduce(DataFrame.unionByName, edges), reduce(DataFrame.unionByName, vertices))
+    path = work_dir(spark, "graph_load_audit")
+    checked.selectExpr("*", "has_from AND has_to AS loadable").write.partitionBy("loadable").parquet(path)
+    return edge_audit(spark.read.schema(checked.schema).parquet(path), list(EDGES))
+
+
+GRAPH_LOAD_AUDIT_SQL = """
+WITH edges AS (
+  SELECT 'placed' AS label, o_custkey AS a, o_orderkey AS b, o_custkey IN (SELECT c_custkey FROM customer) AS has_a, true AS has_b FROM orders
+  UNION ALL
+  SELECT 'contains', l_orderkey, l_partkey, l_orderkey IN (SELECT o_orderkey FROM orders), l_partkey IN (SELECT p_partkey FROM part) FROM lineitem
+  UNION ALL
+  SELECT 'supplies', l_suppkey, l_partkey, l_suppkey IN (SELECT s_suppkey FROM supplier), l_partkey IN (SELECT p_partkey FROM part) FROM lineitem),
+whole AS (SELECT * FROM edges WHERE a IS NOT NULL AND b IS NOT NULL)
+SELECT l.label, count(a) AS n_edges, count(DISTINCT (a, b)) FILTER (WHERE a IS NOT NULL) AS n_ids, count(*) FILTER (WHERE NOT has_a) AS missing_from,
+       count(*) FILTER (WHERE NOT has_b) AS missing_to, count(DISTINCT (a, b)) FILTER (WHERE has_a AND has_b) AS n_loadable
+FROM (VALUES ('placed'), ('contains'), ('supplies')) l(label) LEFT JOIN whole USING (label) GROUP BY l.label
+"""
+
 GRAPH_VERTICES_SQL = """
 SELECT 'customer_' || CAST(c_custkey AS VARCHAR) AS id, 'customer' AS label, c_name AS name, c_mktsegment AS segment,
        c_acctbal AS balance

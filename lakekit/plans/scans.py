@@ -112,7 +112,10 @@ def document_records(
     """One record per scan: text, entities of the original text, translation, concepts of the
     translation (as JSON text) and file location."""
     texts = assemble_lines(blocks)
-    translated = enrich_batches(texts, translator, "full_text", "translated_text string", batch_size=20)
+    # Stored, because the translations are read twice and models are slow.
+    stored = work_dir(spark, "translated_scans")
+    enrich_batches(texts, translator, "full_text", "translated_text string", batch_size=20).write.parquet(stored)
+    translated = spark.read.parquet(stored)
     concepts = code_concepts(translated, "image_id", "translated_text", concept_dictionary(spark, MEDICAL_CONCEPTS))
     per_doc = concepts.groupBy("image_id").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct("start", "phrase", "category", "code")))).alias("concepts")

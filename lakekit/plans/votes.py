@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators.aggregates import topic_totals
+from lakekit.operators.agreement import pair_agreement
 from lakekit.session import work_dir
 from lakekit.sinks.files import write_compacted
 from lakekit.sources import read_table
@@ -104,6 +105,22 @@ def state_vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("state_code", "yes", "no", "abstain", "absent", "non_member", "other", "roll_calls")
 
 
+def vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pair of states votes alike; a state with different votes in a roll call is left out of it."""
+    votes = read_table(spark, data_dir, "state_votes").withColumn("vote", F.trim("vote")).filter(F.col("vote").isin("1", "2", "3"))
+    single = votes.groupBy("rcid", "state_code").agg(F.min("vote").alias("vote"), F.max("vote").alias("other")).filter("vote = other")
+    pairs = pair_agreement(single, "rcid", "state_code", "vote").toDF("state_a", "state_b", "n_common", "n_same")
+    return pairs.withColumn("agreement", F.col("n_same") / F.col("n_common"))
+
+
+VOTE_AGREEMENT_SQL = """
+WITH v AS (SELECT rcid, state_code, min(trim(vote)) AS vote FROM state_votes WHERE trim(vote) IN ('1', '2', '3')
+           GROUP BY rcid, state_code HAVING count(DISTINCT trim(vote)) = 1)
+SELECT a.state_code AS state_a, b.state_code AS state_b, count(*) AS n_common, count(*) FILTER (WHERE a.vote = b.vote) AS n_same,
+       count(*) FILTER (WHERE a.vote = b.vote) / count(*) AS agreement
+FROM v a JOIN v b ON a.rcid = b.rcid AND a.state_code < b.state_code GROUP BY 1, 2
+"""
+
 VOTE_TOPIC_TOTALS_SQL = f"""
 WITH j AS (
   SELECT r.*, TRY_CAST(trim(r.yes_votes) AS DOUBLE) AS y, TRY_CAST(trim(r.no_votes) AS DOUBLE) AS n,

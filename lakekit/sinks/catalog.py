@@ -33,10 +33,20 @@ def truncate_table(spark: SparkSession, name: str) -> None:
     """Remove every row and keep the table's definition.
 
     Managed tables take ``TRUNCATE TABLE``; external (path-based) tables refuse
-    it, so an empty frame with the same schema is written over them instead.
+    it, so an empty frame with the same schema is written over them instead, which
+    replaces all partitions.
     """
     table_type = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").filter("col_name = 'Type'").collect()
     if table_type and table_type[0]["data_type"].upper() == "EXTERNAL":
-        spark.table(name).limit(0).write.mode("overwrite").insertInto(name, overwrite=True)
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(mode)
+        spark.conf.set(mode, "static")
+        try:
+            spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
+        finally:
+            spark.conf.set(mode, before)
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.sql(f"MSCK REPAIR TABLE `{name}` SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
     else:
         spark.sql(f"TRUNCATE TABLE `{name}`")

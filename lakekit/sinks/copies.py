@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.session import path_exists
+
 
 def fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[int, int]:
     """(row count, order-independent content hash) of ``df``."""
@@ -39,11 +41,21 @@ def replicate(source: DataFrame, dst: str, partition_by: Sequence[str] = (), fmt
     return copy
 
 
+#: Snapshot folders that this process has written, by target.
+_written: dict[str, list[str]] = {}
+
+
 def _publications(spark: SparkSession, target: str) -> list[str]:
-    try:
-        return sorted(r[0] for r in spark.read.text(f"{target}/_published/*").collect())
-    except Exception:
+    if not path_exists(spark, f"{target}/_published"):
         return []
+    return sorted(r[0] for r in spark.read.text(f"{target}/_published/*").collect())
+
+
+def _remove_own_snapshots(spark: SparkSession, target: str) -> None:
+    """Delete the snapshots that this process itself wrote to ``target`` before."""
+    for folder in _written.pop(target, []):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame | None:
@@ -57,11 +69,11 @@ def read_published(spark: SparkSession, target: str) -> DataFrame | None:
 def publish_snapshot(source: DataFrame, target: str, remove_source=None, compression: str = "gzip") -> DataFrame:
     """Publish ``source`` as the full content of ``target`` and confirm arrival.
 
-    The copy goes to a new gzip Parquet folder under ``target``; once its
+    Snapshots that this process published there before are deleted first.  The copy
+    goes to a new gzip Parquet folder under ``target``; once its
     count and content fingerprint equal the source's, a publication marker
-    makes it the table readers see (:func:`read_published`), so rows
-    published earlier are gone from the target without any file being
-    deleted.  Returns one row: source_rows, target_rows, verified.
+    makes it the table readers see (:func:`read_published`), so rows that other
+    runs published are hidden from them, though their files stay.  Returns one row: source_rows, target_rows, verified.
     ``remove_source``, a callable, is invoked only when the copy verified.
     """
     import time
@@ -71,6 +83,8 @@ def publish_snapshot(source: DataFrame, target: str, remove_source=None, compres
     src_n, src_h = fingerprint(source)
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     folder = f"{target.rstrip('/')}/snapshot-{name}"
+    _remove_own_snapshots(spark, target)
+    _written[target] = [folder]
     source.write.mode("errorifexists").option("compression", compression).parquet(folder)
     copy = spark.read.schema(source.schema).parquet(folder).select(*source.columns)
     dst_n, dst_h = fingerprint(copy)

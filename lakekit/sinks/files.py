@@ -36,15 +36,11 @@ def compact(df: DataFrame, files: int = 1) -> DataFrame:
     small (no shuffle); otherwise ``repartition`` so the stage before keeps its
     parallelism.
     """
-    current = df.rdd.getNumPartitions()
-    if files >= current:
-        return df
     return df.coalesce(files) if files <= 8 else df.repartition(files)
 
 
-def write_compacted(df: DataFrame, path: str, files: int = 1, fmt: str = "csv", **options) -> int:
-    """Write ``df`` as at most ``files`` files; returns the partition count before compaction."""
-    before = df.rdd.getNumPartitions()
+def write_compacted(df: DataFrame, path: str, files: int = 1, fmt: str = "csv", **options) -> None:
+    """Write ``df`` as at most ``files`` files."""
     out = compact(df, files)
     writer = out.write.mode("errorifexists")
     if fmt == "csv":
@@ -52,7 +48,6 @@ def write_compacted(df: DataFrame, path: str, files: int = 1, fmt: str = "csv",
     else:
         writer = writer.options(**options)
     writer.format(fmt).save(path)
-    return before
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet", mode: str = "errorifexists") -> None:

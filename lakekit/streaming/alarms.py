@@ -56,7 +56,7 @@ def start_window_stream(
 
 
 def current_alarms(spark: SparkSession, root: str, key: str, threshold: float) -> DataFrame:
-    """Windows whose current average is strictly above ``threshold``."""
-    updates = read_epochs(spark, root)
+    """Windows whose current average is strictly above ``threshold``; ``key`` is a text column."""
+    updates = read_epochs(spark, root, f"`{key}` string, window_start timestamp, window_end timestamp, avg_value double, n_samples long")
     latest = latest_per_key(updates, [key, "window_start"], ["epoch"])
     return latest.filter(F.col("avg_value") > F.lit(threshold)).select(key, "window_start", "window_end", "avg_value", "n_samples")

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakekit.session import path_exists
 
 
 def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
@@ -17,9 +20,8 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(root)
 
 
-def read_epochs(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All committed epochs' rows (with their ``epoch``)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
+def read_epochs(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
+    """All committed epochs' rows of ``schema``, with their ``epoch``; none before the first."""
+    columns = spark.createDataFrame([], schema).schema
+    whole = T.StructType([*columns.fields, T.StructField("epoch", T.LongType())])
+    return spark.read.schema(whole).parquet(root) if path_exists(spark, root) else spark.createDataFrame([], whole)

@@ -92,5 +92,5 @@ def start_delivery(
 
 def delivery_status(spark: SparkSession, status_root: str) -> DataFrame:
     """Latest status per message over all epochs."""
-    statuses = read_epochs(spark, status_root)
+    statuses = read_epochs(spark, status_root, STATUS_SCHEMA)
     return latest_per_key(statuses, ["message_id"], ["epoch"]).select("message_id", "status", "attempts", "error")

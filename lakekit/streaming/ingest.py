@@ -43,4 +43,4 @@ def start_ingest(rows: DataFrame, target: str, quarantine: str, checkpoint: str,
 
 def ingested(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The target table's rows (all epochs)."""
-    return read_epochs(spark, target).select(*[f.name for f in schema.fields])
+    return read_epochs(spark, target, schema).select(*[f.name for f in schema.fields])

@@ -1,81 +1,46 @@
-"""Streaming keyed upsert: change drops applied to a versioned snapshot.
-
-Every micro-batch merges its changes into the current snapshot (latest
-change per key, tombstones kept) and writes the result as a new version
-folder; a small commit record then makes that version current.  The record
-holds the epoch, so a re-run of a committed micro-batch is a no-op.  Merging the
-same change again changes nothing, so drops may arrive twice or spread over
-several micro-batches.  Readers see the live rows of the newest committed version.
+"""Streaming keyed upsert: change drops applied to a snapshot.
+
+Every micro-batch merges its changes into the current snapshot (latest change per key,
+tombstones kept), writes the result to a new folder of its own, and then appends one
+line to a log: the epoch and the folder.  The last line names the snapshot that readers
+see.  A stop at any point leaves at most a folder that no line names; the restarted
+stream runs that epoch again.  Merging the same change again changes nothing, so drops
+may arrive twice or spread over several micro-batches.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lakekit.operators.cdc import live_rows, reject_null_keys, upsert_snapshot
+from lakekit.session import path_exists
 
 
-class VersionedSnapshot:
-    """Snapshot versions under ``root/versions`` with commit records under ``root/_commits``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._last: dict | None = None
-
-    def commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.text(f"{self.root}/_commits/*").collect()
-        except Exception:
-            return []
-        return sorted((json.loads(r[0]) for r in rows), key=lambda c: c["version"])
-
-    def current(self) -> dict | None:
-        """Newest commit record (read from storage once, then kept as this writer commits)."""
-        if self._last is None:
-            c = self.commits()
-            self._last = c[-1] if c else None
-        return self._last
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/versions/v{version:08d}"
-
-    def commit(self, version: int, epoch: int) -> None:
-        record = {"version": version, "epoch": epoch}
-        text = json.dumps(record)
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{self.root}/_commits/v{version:08d}")
-        self._last = record
-
-    def read(self, schema) -> DataFrame | None:
-        cur = self.current()
-        if cur is None:
-            return None
-        return self.spark.read.schema(schema).parquet(self.version_path(cur["version"]))
+def last_commit(spark: SparkSession, root: str) -> Row | None:
+    """Epoch and folder of the current snapshot (None before the first)."""
+    log = f"{root.rstrip('/')}/log"
+    if not path_exists(spark, log):
+        return None
+    return spark.read.schema("epoch long, folder string").json(log).orderBy(F.desc("epoch")).first()
 
 
-def apply_micro_batch(
-    store: VersionedSnapshot,
-    batch: DataFrame,
-    epoch_id: int,
-    identity: Sequence[str],
-    order_by: Sequence[str],
-    key: Sequence[str],
-) -> bool:
-    """Merge one micro-batch into the snapshot; returns False when it was already applied."""
-    cur = store.current()
-    if cur is not None and epoch_id <= cur["epoch"]:
+def apply_micro_batch(root: str, batch: DataFrame, epoch_id: int, identity: Sequence[str], order_by: Sequence[str], key: Sequence[str]) -> bool:
+    """Merge one micro-batch into the snapshot; returns False when there was nothing to do."""
+    spark, root = batch.sparkSession, root.rstrip("/")
+    current = last_commit(spark, root)
+    if current and epoch_id <= current.epoch:
         return False
     changes = reject_null_keys(batch, key).dropDuplicates()
-    base = store.read(batch.schema) if cur else None
+    base = spark.read.schema(batch.schema).parquet(f"{root}/{current.folder}") if current else None
     if base is not None and changes.isEmpty():
         return False
-    version = (cur["version"] + 1) if cur else 1
-    merged = upsert_snapshot(base, changes.select(*batch.columns), identity, order_by)
-    merged.write.mode("errorifexists").parquet(store.version_path(version))
-    store.commit(version, int(epoch_id))
+    folder = f"snapshot-{uuid.uuid4().hex}"
+    upsert_snapshot(base, changes.select(*batch.columns), identity, order_by).write.parquet(f"{root}/{folder}")
+    spark.createDataFrame([(int(epoch_id), folder)], "epoch long, folder string").coalesce(1).write.mode("append").json(f"{root}/log")
     return True
 
 
@@ -89,14 +54,13 @@ def start_stream_upsert(
     available_now: bool = True,
 ):
     """Start the upsert stream over a streaming DataFrame of change rows."""
-    store = VersionedSnapshot(changes.sparkSession, root)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         # The micro-batch is read several times (touched keys, merge);
         # keep it for the duration of the batch only.
         batch = batch.persist()
         try:
-            apply_micro_batch(store, batch, epoch_id, identity, order_by, key)
+            apply_micro_batch(root, batch, epoch_id, identity, order_by, key)
         finally:
             batch.unpersist()
 
@@ -106,8 +70,8 @@ def start_stream_upsert(
 
 
 def current_live_rows(spark: SparkSession, root: str, schema, op_col: str = "op") -> DataFrame:
-    """Live rows (tombstones hidden) of the newest committed snapshot version."""
-    snap = VersionedSnapshot(spark, root).read(schema)
-    if snap is None:
+    """Live rows (tombstones hidden) of the current snapshot."""
+    current = last_commit(spark, root)
+    if current is None:
         return spark.createDataFrame([], schema)
-    return live_rows(snap, op_col)
+    return live_rows(spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{current.folder}"), op_col)

@@ -6,7 +6,7 @@ from lakekit.functions.json import feature_value, json_object, unwrap_date, unwr
 from lakekit.functions.numbers import parse_slash_date, slash_date_text
 from lakekit.operators.aggregates import describe_columns, histogram, null_audit, topic_totals
 from lakekit.operators.encode import fit_vocabulary, one_hot
-from lakekit.operators.mapping import apply_mapping, clean_feature_names, rename_columns
+from lakekit.operators.mapping import apply_mapping, rename_columns
 from lakekit.operators.nested import flatten_structs, relationalize
 from lakekit.sinks.catalog import append_table, register_table, truncate_table
 from lakekit.sources.jdbc import range_bounds
@@ -25,7 +25,6 @@ def test_apply_mapping_drops_unlisted_and_nulls_bad_casts(spark):
     assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "x", 12), (2, "y", None)]
     with pytest.raises(ValueError):
         rename_columns(df, {"nope": "x"})
-    assert clean_feature_names(spark.createDataFrame([(1,)], "`card type` int")).columns == ["card_type"]
 
 
 def test_feature_value_and_json_helpers(spark):

@@ -10,11 +10,11 @@ from lakekit.operators.features import FeatureStore
 from lakekit.plans import fraud, passengers
 from lakekit.plans.cdc import cdc_initial_load, cdc_load_tables, cdc_upsert_partitioned
 from lakekit.sources.files import scan_files
-from lakekit.streaming.upsert import VersionedSnapshot, apply_micro_batch
+from lakekit.streaming.upsert import apply_micro_batch, current_live_rows
 
 
 def test_only_a_single_json_object_is_valid(spark):
-    lines = ['{"id": 1}', ' {"id": 1} ', '{"id": 1} xyz', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}', '{"id": 1}, null', "[1]", "", None]
+    lines = ['{"id": 1}', ' {"id": 1} ', '{"id": 1} xyz', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}', '{"id": 1}, null', "[1]", "", None, '{"id": 1}]', '{"id": 1}] junk', '{"id": 1}}', '{"id": 1}, "x": 2']
     frame = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     assert [r.i for r in frame.filter(json_object("line").isNotNull()).orderBy("i").collect()] == [0, 1]
 
@@ -34,11 +34,10 @@ def test_file_names_with_blanks_and_percent_signs(spark, tmp_path):
 
 def test_drop_spread_over_two_micro_batches_keeps_every_row(spark, tmp_path):
     schema = "batch_id long, pk long, op string, updated_at int, change_id long"
-    store = VersionedSnapshot(spark, str(tmp_path))
     for epoch, pk in enumerate((1, 2, 2)):
         batch = spark.createDataFrame([(5, pk, "I", 1, pk)], schema)
-        assert apply_micro_batch(store, batch, epoch, ["pk"], ["updated_at", "batch_id", "change_id"], ["pk"])
-    assert sorted(r.pk for r in store.read(batch.schema).collect()) == [1, 2]
+        assert apply_micro_batch(str(tmp_path), batch, epoch, ["pk"], ["updated_at", "batch_id", "change_id"], ["pk"])
+    assert sorted(r.pk for r in current_live_rows(spark, str(tmp_path), batch.schema).collect()) == [1, 2]
 
 
 def test_absent_table_gives_zero_counts(spark, tmp_path):

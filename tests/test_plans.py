@@ -49,12 +49,17 @@ def test_audit_shuffle_carries_no_payload(spark, small_dir):
             assert "payload" not in line
 
 
-def test_small_upsert_broadcasts_touched_keys(spark):
+def test_small_upsert_broadcasts_touched_keys(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from lakekit.operators.cdc import upsert_snapshot
 
     base = spark.range(10000).select((F.col("id") % 2).cast("string").alias("t"), F.col("id").alias("pk"), F.lit(1).alias("v"))
     changes = spark.createDataFrame([("0", 4, 2), ("1", 7, 2)], "t string, pk bigint, v int")
-    text = plan(upsert_snapshot(base, changes, ["t", "pk"], ["v"]))
+    for name, rows in (("base", base), ("changes", changes)):
+        rows.write.parquet(f"{tmp_path}/{name}")
+    merged = upsert_snapshot(spark.read.parquet(f"{tmp_path}/base"), spark.read.parquet(f"{tmp_path}/changes"), ["t", "pk"], ["v"])
+    assert merged.agg(F.sum("v")).first()[0] == 10002
+    merged.collect()
+    text = plan(merged)
     assert "BroadcastHashJoin" in text and "LeftAnti" in text and "LeftSemi" in text

@@ -4,12 +4,17 @@ import os
 import time
 
 import pandas as pd
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakekit.operators.cdc import live_rows, merge_changes
 from lakekit.streaming.alarms import current_alarms, start_window_stream, windowed_average
-from lakekit.streaming.delivery import deliver
+from lakekit.streaming import upsert
+from lakekit.streaming.delivery import deliver, delivery_status
 from lakekit.streaming.feeds import keyword_feed, start_keyword_feed
+from lakekit.streaming.ingest import ingested
 from lakekit.streaming.upsert import current_live_rows, start_stream_upsert
 
 CHANGE_SCHEMA = "change_id bigint, batch_id bigint, op string, table_name string, pk bigint, updated_at timestamp, region string, payload string"
@@ -62,6 +67,53 @@ def test_stream_upsert_survives_restart_and_replay(spark, tmp_path):
     assert got == {("t", 1): "v2", ("u", 1): "x"}
 
 
+@pytest.mark.parametrize("when", ["snapshot", "log"])
+def test_stream_upsert_resumes_after_a_crash(spark, tmp_path, monkeypatch, when):
+    """The process stops after the second snapshot is written, or after it is logged but before the stream notes it."""
+    changes = _changes(spark)
+    land, table, ck = str(tmp_path / "land"), str(tmp_path / "table"), str(tmp_path / "ck")
+    order = ["updated_at", "batch_id", "change_id"]
+    os.makedirs(land)
+    _land(changes, land, "batch_id")
+
+    def run():
+        stream = spark.readStream.schema(changes.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(land)
+        start_stream_upsert(stream, table, ck, ["table_name", "pk"], order).awaitTermination()
+
+    write, written = DataFrameWriter.json, []
+
+    def stop(self, target, **options):
+        written.append(target)
+        if len(written) == 2:
+            raise OSError("stopped")
+        return write(self, target, **options)
+
+    if when == "snapshot":
+        monkeypatch.setattr(DataFrameWriter, "json", stop)
+    else:
+        applied = upsert.apply_micro_batch
+
+        def stop_after(*args):
+            written.append(applied(*args))
+            if len(written) == 2:
+                raise OSError("stopped")
+
+        monkeypatch.setattr(upsert, "apply_micro_batch", stop_after)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.undo()
+    run()
+    got = {(r.table_name, r.pk): r.payload for r in current_live_rows(spark, table, changes.schema).collect()}
+    assert got == {("t", 1): "v2", ("u", 1): "x"}
+
+
+def test_streams_without_any_row(spark, tmp_path):
+    assert current_alarms(spark, str(tmp_path / "none"), "queue_name", 1.0).collect() == []
+    assert delivery_status(spark, str(tmp_path / "none")).collect() == []
+    assert ingested(spark, str(tmp_path / "none"), spark.range(1).schema).collect() == []
+    assert current_live_rows(spark, str(tmp_path / "none"), _changes(spark).schema).collect() == []
+
+
 def test_keyword_feed_batch_and_stream_agree(spark, tmp_path):
     # Made-up message lines for the test, including a truncated one and a string id.
     lines = [
@@ -125,8 +177,8 @@ def test_delivery_retries_and_bounds(spark, tmp_path):
 def test_csv_ingest_quarantines_and_counts_each_file_once(spark, tmp_path):
     from pyspark.sql import types as T
 
-    from lakekit.streaming.ingest import csv_drops, ingested, start_ingest
     from lakekit.streaming.commits import read_epochs
+    from lakekit.streaming.ingest import csv_drops, start_ingest
 
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("fare", T.DoubleType())])
     land = tmp_path / "land"
@@ -143,11 +195,11 @@ def test_csv_ingest_quarantines_and_counts_each_file_once(spark, tmp_path):
     run()
     got = sorted(tuple(r) for r in ingested(spark, str(tmp_path / "t"), schema).collect())
     assert got == [(1, "José", 10.5), (3, "Ana", 7.0)]
-    assert read_epochs(spark, str(tmp_path / "q")).count() == 1
+    assert read_epochs(spark, str(tmp_path / "q"), schema).count() == 1
 
 
 def test_delivery_stream_statuses(spark, tmp_path):
-    from lakekit.streaming.delivery import delivery_status, start_delivery
+    from lakekit.streaming.delivery import start_delivery
 
     def make_sender():
         def send(batch: pd.DataFrame) -> list:
