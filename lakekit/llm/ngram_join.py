@@ -1,17 +1,25 @@
 """Near-duplicate documents: an exact Jaccard join on word n-grams.
 
-Two documents are linked when their sets of n-grams overlap enough.  Any linked
-pair must share one of its rarest n-grams, a short *prefix* of each set when all
-sets are ordered by frequency, and with a prefix longer by one it must share two.
-So rare n-grams are indexed one by one, while frequent ones, which would bring
-together many unrelated documents, are indexed by pairs.  Frequencies are counted
-over classes of n-grams, whose number is fixed.
-
-Candidates that share an index entry are compared with one pivot of the entry at a
-time.  Most pairs are ruled out by the sizes of their sets and by short outlines: the bits in which
-two outlines differ are a lower bound for the n-grams that only one set has.  The
-texts of the others are compared exactly.  Entries whose documents are all connected need no more comparisons; in the
-others, the documents that are still apart are compared with each other.
+Two documents are linked when their sets of n-grams overlap enough.  All sets are put in
+one order, n-grams of rare classes first, where frequencies are counted over a fixed number
+of classes.  The first n-grams of a set, its *prefix*, then hold the first one that it
+shares with any set it is linked to, and all n-grams before that are not shared.
+
+N-grams of rare classes are indexed one by one.  Frequent ones would bring together many
+unrelated documents.  Sets that share no rare n-gram must share nearly all others, so
+somewhere in a longer prefix two frequent ones follow each other in both sets; these pairs
+are indexed instead.
+
+Every index entry knows how many n-grams of its set can't be shared if the entry is the
+first common one.  That limits the size of the sets it can be linked to (its *room*) and
+what the two may differ in altogether (their *slacks* must not add up to less than zero).
+In a large group of documents that each differ from the others by more than is allowed, no
+entry has room for a set of its own size, and nothing has to be compared.
+
+The others are compared with one pivot of each entry at a time, and those already
+connected not at all.  Sizes and short outlines rule out most pairs: the bits in which two outlines
+differ are a lower bound for the n-grams that only one set has.  The texts of the rest are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -29,8 +37,10 @@ from lakekit.sources.tables import read_table
 
 GRAM, PERCENT = 4, 85
 #: Classes of n-grams, and how many times the mean a class must have to count as frequent.
-CLASSES, FREQUENT = 1 << 16, 8
-PIVOT_ROUNDS = 1
+CLASSES, FREQUENT = 1 << 18, 8
+PIVOT_ROUNDS = 2
+#: From this percentage on, linked sets without a common rare n-gram have two frequent ones that follow each other in both.
+PAIRED = 75
 #: Bits of a set's outline; each tells whether an odd number of its n-grams fall there.
 OUTLINE = 1024
 
@@ -64,33 +74,37 @@ def _class_counts(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for part in slices(batch, "text"):
                 total += np.bincount((gram_sets(part.column(0), size)[1] & U64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES), pa.int32()), pa.array(total, pa.int64())], ["class", "n"])
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen], pa.int64())], ["class", "n"])
 
     counts = np.zeros(CLASSES, dtype=np.int64)
-    for row in docs.select("text").mapInArrow(count, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
-        counts[row["class"]] = row.n
+    totals = docs.select("text").mapInArrow(count, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    counts[totals["class"].to_numpy()] = totals["n"].to_numpy()
     return counts
 
 
-def _entries(texts: np.ndarray, grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of the texts' sets: rare n-grams of the prefix, pairs of frequent ones in the prefix and one more."""
+def _entries(texts: np.ndarray, grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Text, key, room and slack of the index entries: rare n-grams of each prefix, and neighbours among the frequent ones.
+
+    Linked sets of n and m n-grams share ``percent * (n + m) / (100 + percent)``.  If ``apart`` of
+    the n can't be shared, m is at most ``(100 * n - (100 + percent) * apart) / percent``.  Slacks count
+    in thirds, as among frequent n-grams only every third one is sure to differ.
+    """
     weight = counts[(grams & U64(CLASSES - 1)).astype(np.int64)]
-    order = np.lexsort((grams, weight, texts))
-    texts, grams, weight = texts[order], grams[order], weight[order]
+    frequent = weight > FREQUENT * max(1, counts.mean()) if percent >= PAIRED else np.zeros(len(grams), dtype=bool)
+    order = np.lexsort((grams, weight, frequent, texts))
+    texts, grams, frequent = texts[order], grams[order], frequent[order]
     first = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))[: len(texts)]
     sizes = np.diff(np.append(first, len(texts)))
     rank = np.arange(len(texts)) - np.repeat(first, sizes)
-    prefix = np.repeat(sizes - -(-percent * sizes // 100) + 1, sizes)
-    frequent = weight > FREQUENT * max(1, counts.mean())
-    rare = ~frequent & (rank < prefix)
-    owners, keys = [texts[rare]], [grams[rare]]
-    often = np.flatnonzero(frequent & (rank <= prefix))
-    for group in np.split(often, np.flatnonzero(np.diff(texts[often])) + 1) if len(often) else []:
-        for i in range(len(group) - 1):
-            others = group[i + 1 :]
-            owners.append(texts[others])
-            keys.append(combine(np.full(len(others), grams[group[i]]), grams[others]))
-    return np.concatenate(owners), np.concatenate(keys)
+    rare = np.repeat(np.add.reduceat(~frequent, first, dtype=np.int64) if len(first) else first, sizes)
+    sizes = np.repeat(sizes, sizes)
+    room = (100 * sizes - (100 + percent) * np.where(frequent, rare, rank)) // percent
+    slack = 3 * (100 - percent) * sizes - (100 + percent) * np.where(frequent, 3 * rare + np.maximum(rank - rare - 1, 0), 3 * rank)
+    # The other set is not smaller than ``percent`` of this one, and not larger than the room.
+    chosen = (100 * room >= percent * sizes) & (slack + 3 * (100 - percent) * room >= 0) & (~frequent | (rank > rare))
+    keys = np.where(frequent, combine(np.roll(grams, 1), grams), grams)
+    return texts[chosen], keys[chosen], room[chosen], slack[chosen]
 
 
 def _outlines(texts: np.ndarray, grams: np.ndarray, count: int) -> pa.Array:
@@ -168,19 +182,18 @@ def _components(docs: DataFrame, size: int, percent: int, id_column: str, text_c
                 texts, grams = gram_sets(part.column(1), size)
                 first = np.searchsorted(texts, np.arange(len(part) + 1))
                 digests = np.diff(np.append(U64(0), np.cumsum(mix(grams)))[first]).view(np.int64)
-                owners, keys = _entries(texts, grams, counts.value, percent)
-                order = np.argsort(owners, kind="stable")
-                owners, keys = owners[order], keys[order]
+                owners, keys, room, slack = _entries(texts, grams, counts.value, percent)
                 offsets = pa.array(np.searchsorted(owners, np.arange(len(part) + 1)), pa.int32())
-                entries = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64), pa.int64()))
+                entries = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(room), pa.array(slack)], ["entry", "room", "slack"]))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(np.diff(first), pa.int64()), pa.array(digests, pa.int64()), entries, _outlines(texts, grams, len(part))], ["key", "doc_id", "n_shingles", "digest", "entries", "outline"])
 
-    indexed = written(chosen.mapInArrow(index, "key long, doc_id long, n_shingles long, digest long, entries array<long>, outline array<long>"), "near-copy-index")
+    indexed = written(chosen.mapInArrow(index, "key long, doc_id long, n_shingles long, digest long, entries array<struct<entry:long,room:long,slack:long>>, outline array<long>"), "near-copy-index")
     members = indexed.drop("entries", "outline")
     sets = indexed.filter("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("key"))
-    entries = indexed.join(sets, ["digest", "key"], "left_semi").dropDuplicates(["digest"]).select("digest", F.explode("entries").alias("entry"))
-    shared = entries.groupBy("entry").agg(F.count("*").alias("n")).filter("n > 1").select("entry")
-    shared = written(entries.join(shared, "entry"), "near-copy-entries")
+    entries = indexed.join(sets, ["digest", "key"], "left_semi").dropDuplicates(["digest"]).select("digest", F.col("n_shingles").alias("n"), F.inline("entries"))
+    # The smaller of two linked sets has room for one of its own size.
+    shared = entries.groupBy("entry").agg(F.count("*").alias("sets"), F.max(F.when(F.col("room") >= F.col("n"), F.col("room"))).alias("most")).filter("sets > 1 AND most IS NOT NULL")
+    shared = written(entries.join(shared.select("entry", "most"), "entry").filter("n <= most").drop("most"), "near-copy-entries")
     labels = written(shared.select("digest").distinct().withColumn("label", F.col("digest")), "near-copy-labels")
     outlines = indexed.select("key", "digest", "n_shingles", "outline").join(sets, ["digest", "key"], "left_semi").dropDuplicates(["digest"])
     outlines = written(outlines.join(labels.select("digest"), "digest", "left_semi"), "near-copy-outlines")
@@ -190,14 +203,17 @@ def _components(docs: DataFrame, size: int, percent: int, id_column: str, text_c
         known = shared.join(labels, "digest")
         return known.join(known.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("entry"), "entry")
 
+    fits = "label != _label AND n <= _room AND slack + _slack >= 0"
     for number in range(PIVOT_ROUNDS):
         left = written(apart(), "near-copy-apart")
-        pivots = left.groupBy("entry").agg(F.min(F.struct(F.xxhash64("digest", F.lit(number)).alias("order"), F.col("digest").alias("a"), F.col("label").alias("x"))).alias("pivot"))
-        pairs = left.join(pivots, "entry").filter("label != pivot.x").select("pivot.a", F.col("digest").alias("b")).distinct()
+        # The first pivot is the set that is most like the others: it has the fewest rare n-grams.
+        order = F.struct((F.xxhash64("digest", F.lit(number)) if number else -F.col("slack")).alias("order"), *(F.col(c).alias(f"_{c}") for c in ("digest", "label", "n", "room", "slack")))
+        pivots = left.filter("room >= n").groupBy("entry").agg(F.min(order).alias("pivot")).select("entry", "pivot.*")
+        pairs = left.join(pivots, "entry").filter(f"{fits} AND _n <= room").select(F.col("_digest").alias("a"), F.col("digest").alias("b")).distinct()
         labels = _joined(labels, _linked(pairs, outlines, chosen, size, percent))
     left = written(apart(), "near-copy-apart")
-    other = left.select("entry", F.col("digest").alias("b"), F.col("label").alias("y"))
-    pairs = left.join(other, "entry").filter("digest < b and label != y").select(F.col("digest").alias("a"), "b").distinct()
+    smaller = left.filter("room >= n").select("entry", *(F.col(c).alias(f"_{c}") for c in ("digest", "label", "n", "room", "slack")))
+    pairs = left.join(smaller, "entry").filter(f"{fits} AND _n <= room AND (_n < n OR _n = n AND _digest < digest)").select(F.col("_digest").alias("a"), F.col("digest").alias("b")).distinct()
     labels = _joined(labels, _linked(pairs, outlines, chosen, size, percent))
 
     return members.join(labels, "digest", "left").select("key", "doc_id", "n_shingles", F.coalesce("label", "digest").alias("label"))

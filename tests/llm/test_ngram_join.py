@@ -62,3 +62,39 @@ def test_chains_of_edits_and_frequent_passages(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_large_group_of_near_copies(spark, monkeypatch):
+    """Copies of one text with one to twelve edits each: some are linked, many differ from all others by a little too much."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    docs = []
+    for i in range(700):
+        words = list(base)
+        for _ in range(rng.randint(1, 12)):
+            words[rng.randrange(len(words))] = rng.choice(["same", f"new{rng.random()}", f"x{rng.randint(0, 9)}"])
+        docs.append((i, " ".join(words)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    expected = sorted(plain(docs))
+    for frequent in (1, 8):
+        monkeypatch.setattr(ngram_join, "FREQUENT", frequent)
+        assert sorted(map(tuple, near_copies(frame).collect())) == expected
+
+
+def test_low_similarity_keeps_links(spark):
+    docs = [(i, "a b c d" + (f" t{i}" if i else "")) for i in range(30)]
+    got = near_copies(spark.createDataFrame(docs, "doc_id long, text string"), percent=50).collect()
+    assert {r.component_id for r in got} == {0}
+
+
+def test_index_entries_grow_with_the_text():
+    import numpy as np
+    import pyarrow as pa
+
+    def entries(n):
+        texts, grams = ngram_join.gram_sets(pa.array([" ".join(f"w{i}" for i in range(n))]))
+        counts = np.zeros(ngram_join.CLASSES, dtype=np.int64)
+        counts[(grams & np.uint64(ngram_join.CLASSES - 1)).astype(int)] = 10**9
+        return len(ngram_join._entries(texts, grams, counts, 85)[0])
+
+    assert entries(8000) < 4.1 * entries(2000) < 8200
