@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakekit.llm.stages import written
+from lakekit.llm.stages import whole_row, written
 from lakekit.llm.words import ALPHANUMERIC, LOWER, slices, text_bytes, window_hashes, word_hashes, word_spans
 from lakekit.sources.tables import read_table
 
@@ -29,7 +29,7 @@ MAX_WINDOWS = 500_000
 
 def _row_and(docs: DataFrame, others: str) -> StructType:
     """A schema of the whole row of ``docs`` as a struct, and other columns."""
-    return StructType([*docs.select(F.struct(*docs.columns).alias("row")).schema, *StructType.fromDDL(others)])
+    return StructType([*docs.select(whole_row(docs)).schema, *StructType.fromDDL(others)])
 
 
 def _words(column: pa.Array):
@@ -106,7 +106,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     windows = written(benchmark_windows(benchmark, window), "benchmark-windows")
     parts = max(1, -(-windows.count() // max_windows))
     none = (F.array().cast(kind).alias(name) for name, kind in (("starts", "array<int>"), ("lengths", "array<int>"), ("items", "array<string>")))
-    found = docs.select(F.struct(*docs.columns).alias("row"), *none)
+    found = docs.select(whole_row(docs), *none)
     for part in range(parts):
         known = spark.sparkContext.broadcast(windows.filter(F.pmod(F.xxhash64("words"), F.lit(parts)) == part).collect())
 

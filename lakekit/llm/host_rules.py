@@ -138,7 +138,7 @@ def judge_documents(
     return (
         counts.alias("d")
         .join(hosts.alias("h"), F.col("d.host").eqNullSafe(F.col("h.host")))
-        .select("doc_id", "d.host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("host_kept")).alias("kept"))
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("host_kept")).alias("kept"), "d.host")
     )
 
 

@@ -59,7 +59,15 @@ OUTSIDE_NAMES = frozenset(
     social sponsor sponsored subscribe toolbar widget
     """.split()
 )
-#: Words that may stand before and after those: ``main-nav``, ``sidebar-wrapper``, but not ``has-sidebar``.
+#: Those that are clear wherever they stand in a name, as in ``ad-slot``, but not after a negation or ``has``, and not before ``layout``.
+CLEAR_NAMES = frozenset(
+    """
+    ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead
+    menu nav navbar navigation newsletter promo share sharing sidebar sponsor sponsored subscribe
+    """.split()
+)
+SAYS_WHETHER = frozenset("has no with without".split())
+#: Words that may stand before and after the others: ``main-nav``, ``sidebar-wrapper``, but not ``has-sidebar``.
 NAME_STARTS = frozenset("blog bottom div entry global left main mobile page post primary right secondary site top".split())
 NAME_ENDS = frozenset("area articles bar block body box buttons container inner items links list posts section wrap wrapper".split())
 COMMENT_NAMES = frozenset("comment comments disqus reply respond".split())
@@ -107,6 +115,9 @@ class Block:
 def outside_by_name(name: str) -> int:
     """Whether a whole class name, id or role names a part of the page around the article."""
     words = [word for word in re.split(r"[^a-z]+", name.lower()) if word]
+    clear = {word for before, word, after in zip(["", *words], words, [*words[1:], ""]) if word in CLEAR_NAMES and before not in SAYS_WHETHER and after != "layout"}
+    if clear:
+        return BY_NAME if COMMENT_NAMES.isdisjoint(clear) else FOR_SURE
     while words and words[0] in NAME_STARTS:
         words.pop(0)
     while words and words[-1] in NAME_ENDS:

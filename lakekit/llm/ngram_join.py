@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.stages import written
+from lakekit.llm.stages import whole_row, written
 from lakekit.llm.words import LOWER, NOT_SPACE, U64, combine, mix, slices, text_bytes, window_hashes, word_hashes, word_spans
 from lakekit.sources.tables import read_table
 
@@ -243,7 +243,7 @@ def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_colum
     grouped = _components(docs, size, percent, id_column, text_column)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
     kept = grouped.filter("n_shingles > 0").groupBy("label").agg(first).select("first.key").unionByName(grouped.filter("n_shingles = 0").select("key").distinct())
-    rows = docs.select(_key(id_column, text_column).alias("key"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select(_key(id_column, text_column).alias("key"), whole_row(docs))
     return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 

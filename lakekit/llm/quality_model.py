@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakekit.llm.stages import whole_row
 from lakekit.llm.words import ALPHANUMERIC, LOWER, NOT_SPACE, U64, mix, slices, text_bytes, word_hashes, word_spans
 from lakekit.sources.tables import read_table
 
@@ -164,7 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
                     lists.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs // FEATURES, np.arange(len(part) + 1)), pa.int32()), pa.array(pairs % FEATURES, pa.int32())))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], *lists], ["doc_id", "quality", "toxic", "words", "page"])
 
-    rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", F.col("quality").cast("int"), F.col("toxic").cast("int"), *COLUMNS)
+    rows = docs.select("doc_id", *COLUMNS).join(F.broadcast(sample), "doc_id").select("doc_id", F.col("quality").cast("int"), F.col("toxic").cast("int"), *COLUMNS)
     table = rows.mapInArrow(features, "doc_id long, quality int, toxic int, words array<int>, page array<int>").toArrow().sort_by("doc_id").combine_chunks()
     sides = []
     for name in ("words", "page"):
@@ -179,7 +180,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
 def score(docs: DataFrame, models: dict[str, list[tuple[np.ndarray, float]]], threshold: float = 0.5) -> DataFrame:
     """``row`` (the whole input row as a struct) with the chance of each fault, and ``kept`` if none reaches ``threshold``."""
     known = docs.sparkSession.sparkContext.broadcast(models)
-    schema = StructType([*docs.select(F.struct(*docs.columns).alias("row")).schema, *StructType.fromDDL(", ".join(f"{t} double" for t in TARGETS))])
+    schema = StructType([*docs.select(whole_row(docs)).schema, *StructType.fromDDL(", ".join(f"{t} double" for t in TARGETS))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +198,7 @@ def score(docs: DataFrame, models: dict[str, list[tuple[np.ndarray, float]]], th
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), *chances], ["row", *TARGETS])
                 start += len(part)
 
-    scored = docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(run, schema)
+    scored = docs.select(whole_row(docs)).mapInArrow(run, schema)
     return scored.withColumn("kept", F.greatest(*TARGETS) < threshold)
 
 

@@ -126,7 +126,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """Every document with its size, its source's size and target, and the words that the mix takes from it."""
     known, mix = mix_sources(docs)
     taken = mix.groupBy("row").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-    return known.join(taken, "row", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return known.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

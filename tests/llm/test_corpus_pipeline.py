@@ -22,3 +22,13 @@ def test_odd_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(0, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert sorted(str(r.doc_id) for r in corpus_pipeline.run(spark, folder).collect()) == ["1", "2", "3"]
+
+
+def test_stages_take_columns_of_any_name(spark, tiny_dir):
+    """Names that stages use themselves, and one with a dot."""
+    from pyspark.sql import functions as F
+
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").withColumns({"quality": F.lit(1), "toxic": F.lit("x"), "a.b": F.lit(2), "key": F.lit(3)})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tiny_dir)
+        assert kept.columns == docs.columns and kept.count() > 0, name

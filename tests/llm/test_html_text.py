@@ -3,6 +3,8 @@
 import re
 from html import unescape
 
+import pytest
+
 from lakekit.llm.html_text import extract_pages, main_text, page_texts
 
 LONG = "This is the text of the article and it has many of the words that are in every text of this kind."
@@ -89,3 +91,13 @@ def test_odd_rows(spark):
     rows = [(1, None, None, "x"), (1, "u", f"<p>{LONG}</p>", "x"), (None, "u", "", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     assert sorted(map(str, extract_pages(pages).collect())) == sorted(f"Row(page_id={i}, url={u!r}, text={t!r})" for i, u, t in [(1, None, ""), (1, "u", LONG), (None, "u", "")])
+
+
+@pytest.mark.parametrize("name", ["sidebar-left", "ad-slot", "ad-unit", "nav-main", "cookie-message", "newsletter-form", "comment-form", "user-comments", "article-share"])
+def test_names_of_other_parts(name):
+    assert main_text(f'<div class="{name}"><p>Other {LONG}</p></div><article><p>{LONG}</p><div id="{name}"><p>Other {LONG}</p></div></article>') == LONG
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "with-nav", "without-ads", "sidebar-layout", "shadow", "navigator"])
+def test_names_of_layouts(name):
+    assert main_text(f'<div class="{name}"><p>{LONG}</p></div>') == LONG
