@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.sinks.files import CSV_EXPORT_OPTIONS
@@ -85,11 +85,11 @@ def write_graph_csv(df: DataFrame, headers: Sequence[str], path: str, files: int
     files of a handy size; ``files`` asks for at most so many instead.  Fields holding
     commas, quotes or newlines are quoted, quotes doubled, blanks kept.
     """
-    rows = Observation()
-    out = df.toDF(*headers).observe(rows, F.count(F.lit(1)).alias("n"))
+    out = df.toDF(*headers)
     out = out.coalesce(files) if files else out.hint("rebalance")
     out.write.mode("errorifexists").options(**CSV_EXPORT_OPTIONS).option("header", "true").csv(path)
-    return rows.get["n"]
+    # Counting reads no property columns, and none of the files just written.
+    return df.count()
 
 
 def read_graph_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -114,8 +114,7 @@ class GraphSpec:
 def graph_export(spark: SparkSession, specs: Sequence[GraphSpec], root: str) -> DataFrame:
     """Run every spec into its own CSV folder, all vertex specs before any edge spec.
 
-    Returns (spec_name, kind, seq, n_rows), where n_rows counts the rows while they
-    are written.
+    Returns (spec_name, kind, seq, n_rows), where n_rows counts the rows of the spec.
     """
     ordered = [s for s in specs if s.kind == "vertex"] + [s for s in specs if s.kind == "edge"]
     report = []
