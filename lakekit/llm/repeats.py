@@ -13,6 +13,9 @@ windows mostly share theirs; they form a *run*.
 
 Runs that repeat inside one task are settled there and sent on once, so a passage
 that a third of all texts share puts no load on a single task.
+
+Answers name places and not contents, so a text is parsed for landmarks once, and the
+last pass only marks ranges.
 """
 
 from __future__ import annotations
@@ -30,7 +33,11 @@ from lakekit.llm.stages import written
 from lakekit.llm.words import U64, combine, mix, slices
 
 FLUSH = 1_000_000
-MESSAGE = "bucket int, landmarks array<int>, contents array<long>, keys array<long>"
+#: Bytes of text worked on at a time: the arrays over them stay in a core's cache.
+SLICE = 1 << 16
+#: A span packs the tag of its text, the first window and the number of windows.
+TAG_BITS, COUNT_BITS = 23, 9
+MESSAGE = "bucket int, landmarks array<int>, contents array<long>, keys array<long>, spans array<long>"
 REPLY = "bucket int, settled_keys array<long>, settled array<long>, unclear_keys array<long>, unclear array<long>"
 ANSWER = "key long, settled array<long>, unclear array<long>"
 
@@ -120,9 +127,9 @@ def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, kind))
 
 
-def _packed(bucket: np.ndarray, columns: list[np.ndarray | None], kinds: list[pa.DataType]) -> list[pa.Array]:
-    """One row for each bucket, with lists of the values that go there; None gives NULL lists."""
-    order = np.lexsort(([c for c in columns if c is not None][-1], bucket))
+def _packed(bucket: np.ndarray, columns: list[np.ndarray | None], kinds: list[pa.DataType], by: int) -> list[pa.Array]:
+    """One row for each bucket, with lists of the values that go there in order of column ``by``; None gives NULL lists."""
+    order = np.lexsort((columns[by], bucket))
     bucket = bucket[order]
     ends = np.append(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(bucket)) if len(bucket) else np.zeros(0, dtype=np.int64)
     lists = [pa.nulls(len(ends), pa.list_(kind)) if c is None else _lists(c[order], ends, kind) for c, kind in zip(columns, kinds)]
@@ -133,24 +140,36 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(keys.astype(U64)) % U64(buckets)).astype(np.int32)
 
 
-def _messages(landmarks: np.ndarray, contents: np.ndarray, keys: np.ndarray, buckets: int, earlier: bool, single: bool = False) -> pa.RecordBatch:
-    """Settle what repeats among these runs, and pack one run of each content for the others to see."""
+def _compared(keys: np.ndarray, heads: np.ndarray, earlier: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows repeat another of their group, and which must stand for the group elsewhere.
+
+    Groups start at ``heads`` and are ordered by key.  With ``earlier``, all rows of the
+    smallest key stand for the group, as none of them is settled yet; otherwise one does.
+    """
+    counts = np.diff(np.append(heads, len(keys)))
+    if earlier:
+        repeated = keys > np.repeat(keys[heads], counts)
+        return repeated, ~repeated
+    standing = np.zeros(len(keys), dtype=bool)
+    standing[heads] = True
+    return np.repeat(counts > 1, counts), standing
+
+
+def _messages(landmarks: np.ndarray, contents: np.ndarray, keys: np.ndarray, spans: np.ndarray, buckets: int, earlier: bool, single: bool = False) -> pa.RecordBatch:
+    """Settle what repeats among these runs, and pack what stands for each content for the others to see."""
     order = np.lexsort((keys, contents))
-    landmarks, contents, keys = landmarks[order], contents[order], keys[order]
+    landmarks, contents, keys, spans = landmarks[order], contents[order], keys[order], spans[order]
     heads = np.flatnonzero(np.append(True, contents[1:] != contents[:-1])) if len(order) else order
-    counts = np.diff(np.append(heads, len(order)))
-    settled = keys > np.repeat(keys[heads], counts) if earlier else np.repeat(counts > 1, counts)
-    known_keys, known = keys[settled], contents[settled]
-    once = np.append(True, (known_keys[1:] != known_keys[:-1]) | (known[1:] != known[:-1]))[: len(known)]
-    known_keys, known = known_keys[once], known[once]
-    landmarks, contents, keys = landmarks[heads], contents[heads], keys[heads]
+    settled, standing = _compared(keys, heads, earlier)
+    known_keys, known = keys[settled], spans[settled]
+    landmarks, contents, keys, spans = landmarks[standing], contents[standing], keys[standing], spans[standing]
     bucket = ((landmarks >> U64(32)) % U64(buckets)).astype(np.int32)
-    kinds = [pa.int32(), pa.int64(), pa.int64()]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     # Single windows are compared by content alone, so their landmarks are left out.
-    names = np.zeros(len(heads), dtype=np.int32) if single else landmarks.astype(np.uint32).view(np.int32)
-    seen = _packed(bucket, [names, contents.view(np.int64), keys], kinds)
-    answered = _packed(_bucket_of(known_keys, buckets), [None, known.view(np.int64), known_keys], kinds)
-    return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(seen, answered)], ["bucket", "landmarks", "contents", "keys"])
+    names = np.zeros(len(keys), dtype=np.int32) if single else landmarks.astype(np.uint32).view(np.int32)
+    seen = _packed(bucket, [names, contents.view(np.int64), keys, spans], kinds, 2)
+    answered = _packed(_bucket_of(known_keys, buckets), [None, None, known_keys, known], kinds, 2)
+    return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(seen, answered)], ["bucket", "landmarks", "contents", "keys", "spans"])
 
 
 def _match(batches: Iterator[pa.RecordBatch], buckets: int, earlier: bool, single: bool) -> Iterator[pa.RecordBatch]:
@@ -160,39 +179,38 @@ def _match(batches: Iterator[pa.RecordBatch], buckets: int, earlier: bool, singl
         table = pa.Table.from_batches([batch])
         for final, rows in ((False, table.filter(table["landmarks"].is_valid())), (True, table.filter(table["landmarks"].is_null()))):
             for b in rows.combine_chunks().to_batches():
-                flat = [b.column(k).flatten().to_numpy(zero_copy_only=False) for k in range(1, 4)]
+                flat = [b.column(k).flatten().to_numpy(zero_copy_only=False) for k in range(1, 5)]
                 if final:
-                    known.append(flat[1:3])
+                    known.append(flat[2:])
                 else:
                     bucket = np.repeat(b.column(0).to_numpy(), b.column(3).value_lengths().to_numpy())
                     marks = flat[0] if single else flat[0].view(np.uint32).astype(np.int64) + (bucket.astype(np.int64) << 32)
                     seen.append([marks, *flat[1:]])
-    settled_keys, settled, unclear_keys, unclear = [k for _, k in known], [c for c, _ in known], [], []
+    settled_keys, settled, unclear_keys, unclear = [k for k, _ in known], [s for _, s in known], [], []
     if seen:
-        marks, contents, keys = (np.concatenate([part.pop(0) for part in seen]) for _ in range(3))
+        marks, contents, keys, spans = (np.concatenate([part.pop(0) for part in seen]) for _ in range(4))
         order = np.lexsort((keys, contents) if single else (keys, contents, marks))
-        contents, keys = contents[order], keys[order]
+        contents, keys, spans = contents[order], keys[order], spans[order]
         new = np.append(True, contents[1:] != contents[:-1])
-        ask = np.zeros(len(new), dtype=bool)
         if not single:
             marks = marks[order]
             new_mark = np.append(True, marks[1:] != marks[:-1])
             new |= new_mark
-            group = np.cumsum(new_mark) - 1
-            ask = new & (np.bincount(group[new])[group] > 1)
-        heads = np.flatnonzero(new)
-        counts = np.diff(np.append(heads, len(new)))
-        repeated = keys > np.repeat(keys[heads], counts) if earlier else np.repeat(counts > 1, counts)
+        repeated, standing = _compared(keys, np.flatnonzero(new), earlier)
         settled_keys.append(keys[repeated])
-        settled.append(contents[repeated])
-        unclear_keys.append(keys[ask])
-        unclear.append(contents[ask])
+        settled.append(spans[repeated])
+        if not single:
+            group = np.cumsum(new_mark) - 1
+            ask = standing & (np.bincount(group[new])[group] > 1)
+            unclear_keys.append(keys[ask])
+            unclear.append(spans[ask])
     for place, (keys, values) in enumerate(((settled_keys, settled), (unclear_keys, unclear))):
         if keys:
             columns: list = [None] * 4
             columns[2 * place : 2 * place + 2] = np.concatenate(keys), np.concatenate(values)
             kinds = [pa.int64()] * 4
-            yield pa.RecordBatch.from_arrays(_packed(_bucket_of(columns[2 * place], buckets), columns, kinds), ["bucket", "settled_keys", "settled", "unclear_keys", "unclear"])
+            packed = _packed(_bucket_of(columns[2 * place], buckets), columns, kinds, 2 * place)
+            yield pa.RecordBatch.from_arrays(packed, ["bucket", "settled_keys", "settled", "unclear_keys", "unclear"])
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,88 +233,104 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _exchange(sent: DataFrame, buckets: int, earlier: bool, single: bool = False) -> DataFrame:
-    """Per text, the contents of its runs that repeat and of those whose windows must be compared singly."""
+    """Per key, the spans that repeat and those whose windows must be compared singly."""
     replies = sent.repartition(buckets, "bucket").mapInArrow(lambda batches: _match(batches, buckets, earlier, single), REPLY)
     return replies.repartition(buckets, "bucket").mapInArrow(_answers, ANSWER)
 
 
-def _among(texts: np.ndarray, contents: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Which contents are in the list of their own text."""
+@dataclass
+class Spans:
+    """Stretches of units in the texts of a batch: text, first unit and number of units of each."""
+
+    texts: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def mask(self, firsts: np.ndarray) -> np.ndarray:
+        """Which units lie in a stretch, where ``firsts`` holds the index of each text's first unit and the total."""
+        change = np.zeros(firsts[-1] + 1, dtype=np.int64)
+        begin = firsts[self.texts] + self.starts
+        np.add.at(change, begin, 1)
+        np.add.at(change, begin + self.lengths, -1)
+        return np.cumsum(change[:-1]) > 0
+
+
+def _pack_spans(tags: np.ndarray, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    return (tags << (63 - TAG_BITS)) | (starts << COUNT_BITS) | counts
+
+
+def _unpack_spans(part: pa.RecordBatch, name: str) -> Spans:
+    """The windows listed in column ``name`` that belong to the row's own text and not to another text of its key."""
+    column = lambda c: part.column(part.schema.get_field_index(c))
+    lists = column(name)
     lists = lists.fill_null([]) if lists.null_count else lists
-    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    wanted = combine(lists.flatten().to_numpy().view(U64), owner.astype(U64))
-    return np.isin(combine(contents, texts.astype(U64)), wanted)
+    texts = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    spans = lists.flatten().to_numpy()
+    own = spans >> (63 - TAG_BITS) == column("tag").to_numpy()[texts]
+    texts, spans = texts[own], spans[own]
+    starts = (spans & ((1 << (63 - TAG_BITS)) - 1)) >> COUNT_BITS
+    return Spans(texts, starts, spans & ((1 << COUNT_BITS) - 1))
 
 
-def repeated_units(docs: DataFrame, parse: Callable[[pa.Array], Landmarks], window: int, earlier: bool, finish: Callable, schema: str) -> DataFrame:
-    """Mark the units of every text that lie in repeated windows, and hand them to ``finish``.
+def repeated_units(docs: DataFrame, parse: Callable, names: Callable, window: int, earlier: bool, finish: Callable, schema: str) -> DataFrame:
+    """Find the units of every text that lie in repeated windows, and hand them to ``finish``.
 
     ``docs`` has ``key`` (long), ``text`` (string) and any other columns.  With
     ``earlier`` a window counts only if it also occurs under a smaller key;
-    otherwise any second occurrence counts.  ``finish(batch, covered)`` turns a batch of
-    ``docs`` with the mask of its units (None: nothing repeats) into columns of ``schema``.
+    otherwise any second occurrence counts.  ``parse(column)`` gives the ``Landmarks`` of
+    a column of texts and ``names(column)`` only their ``windows`` and ``firsts``.
+    ``finish(batch, spans)`` turns a batch of ``docs`` with its repeated ``Spans`` of
+    units (None: nothing repeats) into columns of ``schema``.
     """
+    if not 0 < window < 1 << COUNT_BITS:
+        raise ValueError(f"a window has 1 to {(1 << COUNT_BITS) - 1} units, not {window}")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in docs.columns if c not in ("key", "text")]
-    docs = docs.select("key", "text", *others)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = [], 0
-        for batch in batches:
-            for part in slices(batch, "text"):
-                runs = window_runs(parse(part.column(1)), window)
-                held.append((runs.landmarks, runs.contents, part.column(0).to_numpy()[runs.texts]))
-                total += len(runs.first)
-                if total > FLUSH:
-                    yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier)
-                    held, total = [], 0
-        if total:
-            yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier)
+    # Texts that share a key are told apart by the tag.
+    docs = docs.select("key", "text", *others, F.xxhash64("text").bitwiseAND(F.lit((1 << TAG_BITS) - 1)).alias("tag"))
 
-    def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch], runs_of: Callable, single: bool) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for batch in batches:
-            for part in slices(batch, "text"):
-                marks = parse(part.column(1))
-                runs = window_runs(marks, window)
-                asked = np.flatnonzero(_among(runs.texts, runs.contents, part.column(part.schema.get_field_index("unclear"))))
-                counts = runs.last[asked] - runs.first[asked] + 1
-                places = np.repeat(runs.first[asked] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                names = marks.windows[places]
-                held.append((names, names, part.column(0).to_numpy()[np.repeat(runs.texts[asked], counts)]))
-                total += len(places)
+            for part in slices(batch, "text", SLICE):
+                marks, contents, texts, starts, counts = runs_of(part)
+                tags = part.column(part.schema.get_field_index("tag")).to_numpy()[texts]
+                held.append((marks, contents, part.column(0).to_numpy()[texts], _pack_spans(tags, starts, counts)))
+                total += len(marks)
                 if total > FLUSH:
-                    yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier, True)
+                    yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier, single)
                     held, total = [], 0
         if total:
-            yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier, True)
+            yield _messages(*map(np.concatenate, zip(*held)), buckets, earlier, single)
 
-    def covered(part: pa.RecordBatch) -> np.ndarray:
-        column = lambda name: part.column(part.schema.get_field_index(name))
+    def runs_in(part: pa.RecordBatch) -> tuple:
         marks = parse(part.column(1))
         runs = window_runs(marks, window)
-        hit = _among(runs.texts, runs.contents, column("settled"))
-        change = np.zeros(marks.firsts[-1] + 1, dtype=np.int64)
-        np.add.at(change, runs.first[hit], 1)
-        np.add.at(change, runs.last[hit] + window, -1)
-        if column("single").null_count < len(part):
-            starts = np.arange(len(marks.windows))
-            texts = np.searchsorted(marks.firsts, starts, side="right") - 1
-            places = np.flatnonzero(_among(texts, marks.windows, column("single")) & (starts + window <= marks.firsts[texts + 1]))
-            np.add.at(change, places, 1)
-            np.add.at(change, places + window, -1)
-        return np.cumsum(change[:-1]) > 0
+        return runs.landmarks, runs.contents, runs.texts, runs.first - marks.firsts[runs.texts], runs.last - runs.first + 1
+
+    def unclear_windows(part: pa.RecordBatch) -> tuple:
+        windows, firsts = names(part.column(1))
+        asked = _unpack_spans(part, "unclear")
+        counts = asked.lengths
+        texts = np.repeat(asked.texts, counts)
+        starts = np.repeat(asked.starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        found = windows[firsts[texts] + starts]
+        return found, found, texts, starts, 1
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 answered = pc.or_(part.column(part.schema.get_field_index("settled")).is_valid(), part.column(part.schema.get_field_index("single")).is_valid())
                 for some, repeats in ((part.filter(answered), True), (part.filter(pc.invert(answered)), False)):
-                    if len(some):
-                        yield finish(some, covered(some) if repeats else None)
-
-    runs = written(_exchange(docs.select("key", "text").mapInArrow(send, MESSAGE), buckets, earlier), "repeated-runs")
+                    if not len(some):
+                        continue
+                    runs, alone = _unpack_spans(some, "settled"), _unpack_spans(some, "single")
+                    both = [np.concatenate(pair) for pair in ((runs.texts, alone.texts), (runs.starts, alone.starts), (runs.lengths, alone.lengths))]
+                    yield finish(some, Spans(both[0], both[1], both[2] + window - 1) if repeats else None)
+
+    texts = docs.select("key", "text", "tag")
+    runs = written(_exchange(texts.mapInArrow(lambda batches: send(batches, runs_in, False), MESSAGE), buckets, earlier), "repeated-runs")
     # Both joins below use the same shuffle of the texts.
     asked = docs.join(runs.filter(F.size("unclear") > 0).select("key", "unclear"), "key")
-    single = _exchange(asked.mapInArrow(send_windows, MESSAGE), buckets, earlier, True).select("key", F.col("settled").alias("single"))
+    single = _exchange(asked.mapInArrow(lambda batches: send(batches, unclear_windows, True), MESSAGE), buckets, earlier, True).select("key", F.col("settled").alias("single"))
     return docs.join(runs.select("key", "settled"), "key", "left").join(single, "key", "left").mapInArrow(complete, schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm.repeats import Landmarks, repeated_units
+from lakekit.llm.repeats import Landmarks, Spans, repeated_units
 from lakekit.llm.words import NOT_SPACE, U64, combine, mix, text_bytes, window_hashes, word_hashes, word_spans
 from lakekit.sources.tables import read_table
 
@@ -74,15 +74,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: s
     equal rows repeat each other.  Other columns are ignored.
     """
 
-    def parse(column: pa.Array) -> Landmarks:
+    def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(column)
         starts, ends, firsts = word_spans(data, offsets, NOT_SPACE)
-        return recompress(word_hashes(data, starts, ends), firsts, window)
+        return word_hashes(data, starts, ends), firsts
+
+    def parse(column: pa.Array) -> Landmarks:
+        return recompress(*words(column), window)
+
+    def names(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        units, firsts = words(column)
+        return window_hashes(units, window), firsts
 
-    def finish(part: pa.RecordBatch, covered: np.ndarray | None) -> pa.RecordBatch:
+    def finish(part: pa.RecordBatch, spans: Spans | None) -> pa.RecordBatch:
         data, offsets = text_bytes(part.column(1))
         firsts = word_spans(data, offsets, NOT_SPACE)[2]
-        covered = np.zeros(firsts[-1], dtype=bool) if covered is None else covered
+        covered = np.zeros(firsts[-1], dtype=bool) if spans is None else spans.mask(firsts)
         whole, kept = data.tobytes(), []
         for a, b, start, end in zip(firsts, firsts[1:], offsets, offsets[1:]):
             gone = covered[a:b]
@@ -93,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: s
         return pa.RecordBatch.from_arrays([part.column(2), pa.array(np.diff(firsts), pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     chosen = docs.select(F.xxhash64(F.col(id_column), F.col(text_column)).alias("key"), F.coalesce(text_column, F.lit("")).alias("text"), F.col(id_column).cast("long").alias("doc_id"))
-    return repeated_units(chosen, parse, window, False, finish, "doc_id long, n_words long, n_removed long, kept string")
+    return repeated_units(chosen, parse, names, window, False, finish, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
