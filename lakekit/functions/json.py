@@ -16,6 +16,10 @@ NUMBER_TAGS = ["$numberDouble", "numberDouble", "$numberInt", "numberInt", "$num
 NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Keys of a date wrapper, e.g. {"$date": {"$numberLong": "1705363200000"}}.
 DATE_TAGS = ["$date", "date"]
+# A number outside quotes, and what stands between it and the number before it.
+NUMBERS = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Private-use character that marks a number kept as text.
+MARK = "\ue000"
 
 
 def _col(c) -> Column:
@@ -73,3 +77,20 @@ def feature_value(record, name: str, name_field: str = "FeatureName", value_fiel
     """Value of the first entry named ``name`` in a list of (name, value) structs, as text; NULL if absent."""
     r = _col(record)
     return F.try_element_at(F.filter(r, lambda e: e[name_field] == F.lit(name)), F.lit(1))[value_field]
+
+
+def member_texts(text) -> Column:
+    """Top-level members of a JSON object as a map of texts; an empty map for anything else.
+
+    Text is decoded; numbers, true and false stay as written; objects and arrays
+    become JSON without blanks between their parts.  Members that are null are left out.
+    """
+    # The parser would write 1.50 as 1.5, so it is given numbers as marked texts.
+    marked = F.regexp_replace(_col(text), NUMBERS, f'$1"{MARK}$2"')
+    kinds = json_object(text).cast("map<string,variant>")
+    kind = lambda k: F.schema_of_variant(kinds[k])
+    unmarked = lambda v: F.regexp_replace(v, f'"{MARK}(-?[0-9][0-9.eE+-]*)"', "$1")
+    member = lambda k, v: F.when(kind(k).rlike("^(OBJECT|ARRAY)"), unmarked(v)).when(kind(k).isin("STRING", "BOOLEAN"), v).otherwise(F.substr(v, F.lit(2)))
+    texts = F.transform_values(F.from_json(marked, "map<string,string>"), member)
+    found = F.when(kinds.isNotNull(), F.map_filter(texts, lambda _, v: v.isNotNull()))
+    return F.coalesce(found, F.create_map().cast("map<string,string>"))

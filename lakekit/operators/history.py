@@ -76,3 +76,57 @@ def drop_effects(changes: DataFrame, table: str, key: str, drop: str, order_by:
         F.count_if(~(inserted | updated | deleted)).alias("unaffected"),
     )
     return counts.withColumn("n_live", F.sum(F.col("inserted") - F.col("deleted")).over(Window.partitionBy(table).orderBy(drop)))
+
+
+def field_changes(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str], fields: str) -> DataFrame:
+    """One row per change and field whose value differs from the record's previous change.
+
+    ``fields`` is a column with a map of texts, empty for a delete; ``order_by`` starts with the time of a change.
+    Adds ``field``, ``old_value`` and ``new_value``, NULL where the field is absent.
+    As for versions, changes are ordered within each day, and only the last state of
+    each day is put in order over all days.
+    """
+    rows = changes.withColumn("_day", F.coalesce(F.unix_date(F.to_date(order_by[0])), F.lit(NO_DAY)))
+    day = [*keys, "_day"]
+    within = Window.partitionBy(*day).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    rows = rows.withColumn("_previous", F.lag(fields).over(within))
+    days = rows.groupBy(*day).agg(F.max_by(fields, F.struct(*order_by)).alias("_last"))
+    days = days.select(*day, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")).alias("_yesterday"))
+
+    nothing = F.create_map().cast("map<string,string>")
+    old, new = F.coalesce("_previous", "_yesterday", nothing), F.col(fields)
+    names = F.array_union(F.map_keys(old), F.map_keys(new))
+    pairs = F.transform(names, lambda n: F.struct(n.alias("field"), F.try_element_at(old, n).alias("old_value"), F.try_element_at(new, n).alias("new_value")))
+    different = F.filter(pairs, lambda p: ~p.old_value.eqNullSafe(p.new_value))
+    kept = [c for c in changes.columns if c != fields]
+    return rows.join(days, day).select(*kept, F.inline(different))
+
+
+def live_by_day(changes: DataFrame, table: str, key: str, order_by: Sequence[str], is_delete: Column, status: str, amount: str) -> DataFrame:
+    """Live records and their total ``amount`` per ``table``, ``day`` and ``status`` at the end of every day.
+
+    The days are those on which anything changed.  ``amount`` is a decimal, so that
+    totals stay exact.  A record counts from the day of its winning change to the
+    day before the next one; changes without a time count from the first day.
+    Only the arrivals and departures of each day are added up, so a record
+    is not repeated for every day on which nothing happens to it.
+    """
+    day = F.to_date(order_by[0])
+    days = changes.select(day.alias("day")).filter("day IS NOT NULL").distinct()
+    winner = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], (~F.coalesce(is_delete, F.lit(False))).alias("live"), F.col(status).alias("status"), F.col(amount).alias("amount"))
+    # A change of a later day always wins over those before, so each day's winner holds at its end.
+    per_day = changes.groupBy(table, key, day.alias("_day")).agg(F.max(winner).alias("w"))
+    until = F.lead("_day").over(Window.partitionBy(table, key).orderBy(F.col("_day").asc_nulls_first()))
+    states = per_day.select(table, "_day", until.alias("_until"), "w.live", "w.status", "w.amount").filter("live")
+
+    first, last = days.agg(F.min("day")).scalar(), days.agg(F.max("day")).scalar()
+    one, has = F.lit(1).cast("long"), F.col("amount").isNotNull().cast("long")
+    came = F.struct(F.coalesce("_day", first).alias("day"), one.alias("n"), has.alias("amounts"), F.col("amount").alias("sum"))
+    went = F.struct(F.col("_until").alias("day"), (-one).alias("n"), (-has).alias("amounts"), (-F.col("amount")).alias("sum"))
+    moves = states.select(table, "status", F.inline(F.array(came, went))).filter("day IS NOT NULL")
+    per_status = moves.groupBy(table, "status", "day").agg(F.sum("n").alias("n"), F.sum("amounts").alias("amounts"), F.coalesce(F.sum("sum"), F.lit(0)).alias("sum"))
+
+    over = Window.partitionBy(table, "status").orderBy("day")
+    running = per_status.select(table, "status", "day", F.lead("day").over(over).alias("next"), *[F.sum(c).over(over).alias(c) for c in ("n", "amounts", "sum")])
+    spans = running.filter("n > 0").withColumn("day", F.explode(F.sequence("day", F.coalesce(F.date_sub("next", 1), last))))
+    return spans.join(days, "day").select(table, "day", "status", F.col("n").alias("n_records"), F.when(F.col("amounts") > 0, F.col("sum").cast("double")).alias("total_amount"))

@@ -29,7 +29,8 @@ from lakekit.operators.cdc import (
     upsert_snapshot,
     write_snapshot,
 )
-from lakekit.operators.history import drop_effects, record_versions
+from lakekit.functions.json import json_object, member_texts, vget
+from lakekit.operators.history import drop_effects, field_changes, live_by_day, record_versions
 from lakekit.operators.latest import latest_per_key
 from lakekit.session import work_dir
 from lakekit.sinks.catalog import register_table
@@ -189,6 +190,29 @@ def cdc_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.select("table_name", "pk", "version_no", "op", "region", "payload", "change_id", "valid_from", "valid_to", "is_current")
 
 
+def record_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail: which payload field of which record changed when, from what to what."""
+    changes = reject_null_keys(read_changes(spark, data_dir), ["pk"]).select("table_name", "pk", "op", "payload", *CHANGE_ORDER)
+    fields = member_texts(F.when(~F.col("op").eqNullSafe("D"), F.col("payload")))
+    changes = changes.dropDuplicates(["change_id"]).withColumn("fields", fields).drop("op", "payload")
+    found = field_changes(changes, ["table_name", "pk"], CHANGE_ORDER, "fields")
+    return found.select("table_name", "pk", "change_id", F.col("updated_at").alias("changed_at"), "field", "old_value", "new_value")
+
+
+def record_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each table were in each status at the end of each day, and their total amount.
+
+    A status is trimmed and lower-cased, NULL when there is none.  Amounts are added up to ten decimal places.
+    """
+    member = lambda name: F.try_variant_get("_payload", f"$.{name}", "variant")
+    kind = lambda name: F.schema_of_variant(member(name))
+    status = F.when(kind("status") == "STRING", F.nullif(F.lower(F.trim(vget("_payload", "$.status", "string"))), F.lit("")))
+    amount = F.when(kind("amount").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), vget("_payload", "$.amount", "decimal(28,10)"))
+    changes = reject_null_keys(read_changes(spark, data_dir), ["pk"]).withColumn("_payload", json_object("payload"))
+    changes = changes.select("table_name", "pk", "op", *CHANGE_ORDER, status.alias("status"), amount.alias("amount"))
+    return live_by_day(changes, "table_name", "pk", CHANGE_ORDER, F.col("op") == "D", "status", "amount")
+
+
 def cdc_drop_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each drop did to each table: records inserted, updated, deleted or left alone, and how many are live afterwards."""
     changes = reject_null_keys(read_changes(spark, data_dir), ["pk"])
@@ -445,3 +469,41 @@ UNION ALL
 SELECT s.table_name, 'UPSERT', coalesce(u.n, 0), coalesce(a.n, 0)
 FROM specs s LEFT JOIN ups_n u USING (table_name) LEFT JOIN after a USING (table_name)
 """
+
+RECORD_FIELD_CHANGES_SQL = """
+WITH c AS (
+    SELECT DISTINCT table_name, pk, change_id, batch_id, updated_at,
+           CASE WHEN op IS DISTINCT FROM 'D' AND json_valid(payload) THEN CAST(payload AS JSON) END AS doc
+    FROM change_log WHERE pk IS NOT NULL
+), o AS (
+    SELECT *, CASE WHEN json_type(doc) = 'OBJECT' THEN doc ELSE CAST('{}' AS JSON) END AS new_doc FROM c
+), p AS (
+    SELECT *, coalesce(lag(new_doc) OVER (PARTITION BY table_name, pk ORDER BY updated_at NULLS FIRST, batch_id, change_id), CAST('{}' AS JSON)) AS old_doc
+    FROM o
+), f AS (
+    SELECT *, unnest(list_distinct(list_concat(json_keys(old_doc), json_keys(new_doc)))) AS field FROM p
+)
+SELECT table_name, pk, change_id, updated_at AS changed_at, field,
+       old_doc ->> field AS old_value, new_doc ->> field AS new_value
+FROM f
+WHERE (old_doc ->> field) IS DISTINCT FROM (new_doc ->> field)
+"""
+
+RECORD_STATUS_DAILY_SQL = """
+WITH c AS (
+    SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc FROM change_log WHERE pk IS NOT NULL
+), days AS (
+    SELECT DISTINCT CAST(updated_at AS DATE) AS day FROM c WHERE updated_at IS NOT NULL
+), winners AS (
+    SELECT day, table_name, op, doc
+    FROM days JOIN c ON c.updated_at IS NULL OR CAST(c.updated_at AS DATE) <= days.day
+    QUALIFY row_number() OVER (PARTITION BY day, table_name, pk ORDER BY updated_at DESC NULLS LAST, batch_id DESC, change_id DESC) = 1
+)
+SELECT table_name, day,
+       CASE WHEN json_type(doc, '$.status') = 'VARCHAR' THEN nullif(lower(trim(doc ->> '$.status')), '') END AS status,
+       count(*) AS n_records,
+       CAST(sum(CASE WHEN json_type(doc, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(doc ->> '$.amount' AS DECIMAL(28, 10)) END) AS DOUBLE) AS total_amount
+FROM winners
+WHERE op IS DISTINCT FROM 'D'
+GROUP BY ALL
+"""

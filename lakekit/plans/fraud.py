@@ -22,6 +22,7 @@ from lakekit.functions.numbers import exact_sum, exact_sum_sql, key_draw_sql, pl
 from lakekit.operators.encode import fit_vocabulary, one_hot, train_test_split
 from lakekit.operators.features import FeatureStore, feature_definitions
 from lakekit.operators.models import load_model, predict, save_model, train_boosted_classifier
+from lakekit.operators.drift import distribution_drift
 from lakekit.operators.velocity import recent_activity
 from lakekit.session import work_dir
 from lakekit.sinks.files import write_training_csv
@@ -164,6 +165,20 @@ def fraud_feature_ingest(spark: SparkSession, data_dir: str, at: datetime = DEFA
     return ingest_groups(spark, data_dir, store, at)
 
 
+def fraud_feature_drift(spark: SparkSession, data_dir: str, seconds: int = 30 * 86_400) -> DataFrame:
+    """How far each model input has moved since the first period, to decide when to train again.
+
+    Transactions without a time belong to no period and are left out.
+    """
+    card_tx = read_table(spark, data_dir, "card_tx").filter("transaction_dt IS NOT NULL")
+    period = lambda c: F.floor(F.col(c) / seconds)
+    ident = prepare_identity(read_table(spark, data_dir, "card_identity"))
+    rows = training_rows(prepare_transactions(card_tx, MODEL_VOCABULARY), ident)
+    inputs = [f for f in FRAUD_FEATURES if f != "transactiondt"]
+    rows = rows.select(period("transactiondt").alias("period"), *[F.col(f).cast("double").alias(f) for f in inputs])
+    return distribution_drift(rows.unpivot("period", inputs, "feature", "value"), card_tx.agg(F.min(period("transaction_dt"))).scalar())
+
+
 def fraud_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table; also written as headerless CSV (label first, then the 17 features)."""
     rows = _training_rows(spark, data_dir)
@@ -351,3 +366,29 @@ UNION ALL
 SELECT 'identity', transaction_id, CAST({_AT_SECONDS} AS DOUBLE), DATE '{DEFAULT_INGEST_AT.date().isoformat()}'
 FROM card_identity WHERE transaction_id IS NOT NULL
 """
+
+FRAUD_FEATURE_DRIFT_SQL = f"""
+WITH t AS (
+    SELECT CAST(floor(transactiondt / 2592000) AS BIGINT) AS period, * EXCLUDE (transaction_id, isfraud, transactiondt)
+    FROM ({FRAUD_TRAINING_SET_SQL.strip().rstrip(";")})
+), v AS (
+    SELECT period, feature, x
+    FROM (SELECT period, CAST(COLUMNS(* EXCLUDE (period)) AS DOUBLE) FROM t)
+    UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (period))))
+), pairs AS (
+    SELECT feature, period, x, 0 AS b, count(x) AS p FROM v WHERE period > (SELECT min(period) FROM t) GROUP BY ALL
+    UNION ALL
+    SELECT v.feature, later.period, x, count(x), 0
+    FROM v JOIN (SELECT DISTINCT period FROM t WHERE period > (SELECT min(period) FROM t)) later ON v.period < later.period
+    WHERE v.period = (SELECT min(period) FROM t) GROUP BY ALL
+), steps AS (
+    SELECT feature, period, x, sum(b) AS b, sum(p) AS p FROM pairs GROUP BY ALL
+), sums AS (
+    SELECT feature, period, sum(b) OVER w AS b, sum(p) OVER w AS p,
+           sum(b) OVER (PARTITION BY feature, period) AS nb, sum(p) OVER (PARTITION BY feature, period) AS np
+    FROM steps WINDOW w AS (PARTITION BY feature, period ORDER BY x NULLS FIRST)
+)
+SELECT feature, period, CAST(nb AS BIGINT) AS n_baseline, CAST(np AS BIGINT) AS n_period,
+       max(abs(b / nullif(nb, 0) - p / nullif(np, 0))) AS drift
+FROM sums GROUP BY ALL
+"""

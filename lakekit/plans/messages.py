@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,7 @@ from lakekit.functions.text import (
 from lakekit.operators.aggregates import histogram
 from lakekit.operators.enrich import enrich_batches as run_enrichment
 from lakekit.operators.latest import earliest_per_key
+from lakekit.plans.cdc import top_k_per_group
 from lakekit.session import work_dir
 from lakekit.sources import read_table
 
@@ -162,6 +163,33 @@ def message_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trending_terms(found: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """Per ``day``, the ``k`` terms whose share of messages rose most against the ``days`` before.
+
+    ``found`` has a ``day`` and an array of distinct ``terms`` per message.  Shares are
+    compared as whole numbers: all terms of a day have the same two totals.  Days without messages in
+    the days before have no rows.
+    """
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    before = lambda df: df.withColumn("day", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))))
+    totals = found.groupBy("day").agg(F.count(F.lit(1)).alias("total"))
+    counts = found.select("day", F.explode("terms").alias("term")).groupBy("day", "term").agg(F.count(F.lit(1)).alias("n_messages"))
+    totals = totals.join(before(totals).groupBy("day").agg(F.sum("total").alias("total_before")), "day")
+    number = F.datediff("day", F.lit("1970-01-01"))
+    recent = Window.partitionBy("term").orderBy(number).rangeBetween(-days, -1)
+    rows = counts.withColumn("n_before", F.coalesce(F.sum("n_messages").over(recent), F.lit(0))).join(totals, "day")
+    rows = rows.withColumn("gain", whole("n_messages") * whole("total_before") - whole("n_before") * whole("total")).filter("gain > 0")
+    top = top_k_per_group(rows, "day", [F.col("gain").desc(), F.col("term").asc()], k, "term")
+    share = F.col("n_messages") / F.col("total")
+    return top.select("day", "rank_no", "term", "n_messages", share.alias("share"), (share - F.col("n_before") / F.col("total_before")).alias("rise"))
+
+
+def message_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of the feed, the 10 terms whose share of messages rose most against the seven days before."""
+    dated = messages(spark, data_dir, "created_at", "text").filter("created_at IS NOT NULL")
+    return trending_terms(dated.select(F.to_date("created_at").alias("day"), F.array_distinct(tokens("text")).alias("terms")))
+
+
 def retweet_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins of retweet counts."""
     return histogram(messages(spark, data_dir, "retweet_count"), "retweet_count", bins=10)
@@ -309,3 +337,24 @@ SELECT (SELECT count(DISTINCT CAST(json_extract(line, '$.id') AS BIGINT)) FROM {
        (SELECT count(DISTINCT json_extract_string(line, '$.user.screen_name')) FROM {_PARSED} WHERE valid) AS n_users,
        (SELECT count(*) FROM {_PARSED} WHERE NOT valid OR valid IS NULL) AS n_malformed
 """
+
+MESSAGE_TRENDING_TERMS_SQL = f"""
+WITH m AS (
+    SELECT CAST(created_at AS DATE) AS day, list_distinct(regexp_extract_all(lower(coalesce(text, '')), '[\\p{{L}}\\p{{Nd}}_]+')) AS terms
+    FROM ({MESSAGE_PARSE_SQL.strip().rstrip(";")}) WHERE created_at IS NOT NULL
+), totals AS (
+    SELECT day, count(*) AS total FROM m GROUP BY day
+), counts AS (
+    SELECT day, term, count(*) AS n FROM (SELECT day, unnest(terms) AS term FROM m) GROUP BY ALL
+), both_totals AS (
+    SELECT a.day, a.total, sum(b.total) AS earlier FROM totals a JOIN totals b ON b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL
+), rises AS (
+    SELECT c.day, c.term, c.n, t.total, t.earlier,
+           coalesce((SELECT sum(o.n) FROM counts o WHERE o.term = c.term AND o.day BETWEEN c.day - 7 AND c.day - 1), 0) AS n_earlier
+    FROM counts c JOIN both_totals t ON t.day = c.day
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n * earlier - n_earlier * total DESC, term) AS INT) AS rank_no,
+       term, n AS n_messages, n / total AS share, n / total - n_earlier / earlier AS rise
+FROM rises WHERE n * earlier > n_earlier * total
+QUALIFY rank_no <= 10
+"""

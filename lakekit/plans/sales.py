@@ -14,7 +14,7 @@ customer and part grow with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.sources import read_table
@@ -86,6 +86,29 @@ def segment_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_totals(facts, ["c_mktsegment", "p_type"], "l_extendedprice")
 
 
+def cohort_retention(orders: DataFrame, customer: str, at: str, amount: str) -> DataFrame:
+    """Per month of a first order and month since then: how many of these customers ordered, how often and for how much.
+
+    Orders are summed up per customer and month first, so a customer with many
+    orders adds no more than one row per month to what is ordered by time.
+    Orders without a customer or date are left out.
+    """
+    month = F.trunc(F.to_date(at), "month")
+    active = orders.filter(F.col(customer).isNotNull() & F.col(at).isNotNull()).groupBy(customer, month.alias("month")).agg(F.count(F.lit(1)).alias("n"), F.sum(amount).alias("sum"))
+    first = active.withColumn("cohort", F.min("month").over(Window.partitionBy(customer)))
+    apart = F.round(F.months_between("month", "cohort")).cast("int")
+    months = first.groupBy("cohort", apart.alias("month_no")).agg(F.count(F.lit(1)).alias("n_customers"), F.sum("n").alias("n_orders"), F.sum("sum").alias("revenue"))
+    # All of a cohort's customers ordered in its first month.
+    size = F.max("n_customers").over(Window.partitionBy("cohort"))
+    return months.select("cohort", "month_no", size.alias("cohort_size"), "n_customers", (F.col("n_customers") / size).alias("retention"), "n_orders", "revenue")
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again in each later month, and for how much."""
+    orders = read_table(spark, data_dir, "orders").select("o_custkey", "o_orderdate", "o_totalprice")
+    return cohort_retention(orders, "o_custkey", "o_orderdate", "o_totalprice")
+
+
 SALES_HISTORY_VIEW_SQL = """
 SELECT o.o_orderkey AS id, o.o_custkey AS customerid, CAST(o.o_orderdate AS DATE) AS dateorder,
        c.c_name AS customername, c.c_mktsegment AS city, l.l_partkey AS productid,
@@ -106,3 +129,18 @@ JOIN part p ON l.l_partkey = p.p_partkey
 GROUP BY 1, 2
 ORDER BY total DESC NULLS LAST, c_mktsegment ASC NULLS FIRST, p_type ASC NULLS FIRST
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (
+    SELECT o_custkey, CAST(date_trunc('month', o_orderdate) AS DATE) AS month, o_totalprice,
+           CAST(date_trunc('month', min(o_orderdate) OVER (PARTITION BY o_custkey)) AS DATE) AS cohort
+    FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
+), sizes AS (
+    SELECT cohort, count(DISTINCT o_custkey) AS cohort_size FROM o GROUP BY cohort
+)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INT) AS month_no, cohort_size,
+       count(DISTINCT o_custkey) AS n_customers, count(DISTINCT o_custkey) / cohort_size AS retention,
+       count(*) AS n_orders, sum(o_totalprice) AS revenue
+FROM o JOIN sizes USING (cohort)
+GROUP BY cohort, month, cohort_size
+"""
