@@ -1,9 +1,10 @@
 """Text quality and toxicity by co-training.
 
 Two classifiers see different sides of a document: one its text, the other what is
-known about the page (source, language, length).  Each labels the unlabelled
-documents it is sure about, and both learn from each other's labels in the next
-round.  Their scores are calibrated on labelled documents held out from training
+known about the page (source, language, length).  Each labels all unlabelled
+documents that it is sure about, and the other learns from these labels in the next
+round.  What it learns from are the counts of each feature among them, added up by
+Spark, so every document takes part and none has to reach the driver.  The scores are calibrated on labelled documents held out from training
 and added up; a side that knows nothing about the answer then adds nothing.
 """
 
@@ -24,8 +25,8 @@ from lakekit.sources.tables import read_table
 
 WORDS, BINS = 1 << 16, 16
 FEATURES = WORDS + 4 * BINS
-#: Documents used for fitting at most, unless the caller says otherwise: labelled and unlabelled ones.
-MAX_LABELLED, MAX_POOL = 12_000, 6_000
+#: Labelled documents used for fitting at most, unless the caller says otherwise.
+MAX_LABELLED = 12_000
 ROUNDS, SURE, CHOSEN = 3, 0.98, 400
 TARGETS = ("low_quality", "toxic")
 COLUMNS = ("text", "source", "lang", "n_chars")
@@ -79,27 +80,39 @@ class Side:
         self.owners, self.features, self.rows = owners, features, rows
         self.weights, self.bias = np.zeros(FEATURES), 0.0
 
-    def fit(self, known: np.ndarray, answers: np.ndarray) -> None:
-        """Learn from the rows in ``known``; with a single class the model stays neutral."""
+    def fit(self, known: np.ndarray, answers: np.ndarray, taught: np.ndarray) -> None:
+        """Learn from the rows in ``known`` and from what the other side ``taught``.
+
+        ``taught`` counts documents with and without the fault, per feature and in its last
+        row altogether.  Its log odds are one more input, so the known answers decide how far
+        they are trusted.  With a single class among the answers the model stays neutral.
+        """
         self.weights, self.bias = np.zeros(FEATURES), 0.0
-        yes, no = answers.sum(), (~answers).sum()
-        if min(yes, no) < 2:
+        classes = np.array([answers.sum(), (~answers).sum()])
+        if classes.min() < 2:
             return
         label = np.full(self.rows, -1)
         label[known] = answers
-        with_yes, with_no = (np.bincount(self.features[label[self.owners] == k], minlength=FEATURES) for k in (1, 0))
-        share = (with_yes + with_no + 1) / (yes + no + 2)
-        score = np.abs(with_yes / yes - with_no / no) / np.sqrt(share * (1 - share) * (1 / yes + 1 / no))
+        seen = np.stack([np.bincount(self.features[label[self.owners] == k], minlength=FEATURES) for k in (1, 0)], axis=1)
+        counts, sizes = seen + taught[:-1], classes + taught[-1]
+        share = (counts.sum(axis=1) + 1) / (sizes.sum() + 2)
+        score = np.abs(counts[:, 0] / sizes[0] - counts[:, 1] / sizes[1]) / np.sqrt(share * (1 - share) * (1 / sizes).sum())
         chosen = np.argsort(-score, kind="stable")[:CHOSEN]
         chosen = chosen[score[chosen] > 4]
+        odds = np.zeros(FEATURES)
+        if taught[-1].min() >= 2:
+            odds[chosen] = np.log((taught[chosen, 0] + 1) / (taught[-1, 0] + 2)) - np.log((taught[chosen, 1] + 1) / (taught[-1, 1] + 2))
+            odds /= max(np.abs(odds).max(), 1e-9)
         place = np.full(FEATURES, -1)
         place[chosen] = np.arange(len(chosen))
-        matrix = np.zeros((self.rows, len(chosen) + 1), dtype=np.float32)
+        matrix = np.zeros((self.rows, len(chosen) + 2), dtype=np.float32)
+        matrix[:, -2] = np.bincount(self.owners, odds[self.features], minlength=self.rows)
         matrix[:, -1] = 1
         inside = place[self.features] >= 0
         matrix[self.owners[inside], place[self.features[inside]]] = 1
         weights = _logistic(matrix[known], answers, 1.0)
-        self.weights[chosen], self.bias = weights[:-1], weights[-1]
+        self.weights, self.bias = odds * weights[-2], weights[-1]
+        self.weights[chosen] += weights[:-2]
 
     def scores(self) -> np.ndarray:
         return np.bincount(self.owners, self.weights[self.features], minlength=self.rows) + self.bias
@@ -120,19 +133,47 @@ def _logistic(matrix: np.ndarray, answers: np.ndarray, penalty: float) -> np.nda
     return weights
 
 
-def co_train(sides: list[Side], known: np.ndarray, answers: np.ndarray, held_out: np.ndarray) -> list[tuple[np.ndarray, float]]:
-    """Weights and constant of both sides for calibrated scores that can be added up."""
-    learn, learned = known[~held_out], answers[~held_out]
-    pool = np.setdiff1d(np.arange(sides[0].rows), known)
-    given: list[tuple[np.ndarray, np.ndarray]] = [(pool[:0], np.zeros(0, dtype=bool))] * 2
-    for number in range(ROUNDS):
-        for side, (rows, labels) in zip(sides, given):
-            side.fit(np.concatenate([learn, rows]), np.concatenate([learned, labels]))
-        if number + 1 < ROUNDS:
-            chances = [1 / (1 + np.exp(-np.clip(side.scores()[pool], -30, 30))) for side in sides]
-            sure = [(c > SURE) | (c < 1 - SURE) for c in chances]
-            given = [(pool[sure[other]], chances[other][sure[other]] > 0.5) for other in (1, 0)]
-    check, checked = known[held_out], answers[held_out]
+def _chances(scores: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+
+
+def teach(docs: DataFrame, models: dict[str, list[tuple[np.ndarray, float]]]) -> dict[str, list[np.ndarray]]:
+    """What each side learns from the other's labels for ``docs``, per target.
+
+    Gives the counts that ``Side.fit`` takes.  Each task adds up its documents; what
+    reaches the driver has one row per feature, whatever the number of documents.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(models)
+    names = [f"n{k}" for k in range(4 * len(TARGETS))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(names), FEATURES + 1), dtype=np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                pairs = [np.unique(owners * FEATURES + numbers) for owners, numbers in _sides(part.columns)]
+                views = [(p // FEATURES, p % FEATURES) for p in pairs]
+                for t, target in enumerate(TARGETS):
+                    for side, (weights, bias) in enumerate(known.value[target]):
+                        owners, numbers = views[side]
+                        chance = _chances(np.bincount(owners, weights[numbers], minlength=len(part)) + bias)
+                        owners, numbers = views[1 - side]
+                        for fault, chosen in enumerate((chance > SURE, chance < 1 - SURE)):
+                            place = 4 * t + 2 * (1 - side) + fault
+                            totals[place, :-1] += np.bincount(numbers[chosen[owners]], minlength=FEATURES)
+                            totals[place, -1] += chosen.sum()
+        found = np.flatnonzero(totals.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *(pa.array(t[found]) for t in totals)], ["feature", *names])
+
+    counted = docs.select(*COLUMNS).mapInArrow(run, ", ".join(["feature int", *(f"{n} long" for n in names)]))
+    table = counted.groupBy("feature").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+    counts = np.zeros((FEATURES + 1, len(names)), dtype=np.int64)
+    for place, name in enumerate(names):
+        counts[table["feature"].to_numpy(), place] = table[name].to_numpy()
+    return {target: [counts[:, 4 * t + 2 * side :][:, :2] for side in (0, 1)] for t, target in enumerate(TARGETS)}
+
+
+def calibrated(sides: list[Side], check: np.ndarray, checked: np.ndarray) -> list[tuple[np.ndarray, float]]:
+    """Weights and constant of both sides for scores that can be added up, by rows kept out of fitting."""
     prior = np.log((checked.sum() + 0.05) / ((~checked).sum() + 1))  # without evidence, a fault is unlikely
     out = []
     for number, side in enumerate(sides):
@@ -144,17 +185,15 @@ def co_train(sides: list[Side], known: np.ndarray, answers: np.ndarray, held_out
     return out
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL) -> dict[str, list[tuple[np.ndarray, float]]]:
-    """Fit both sides for low quality and for toxicity on a sample of the documents.
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> dict[str, list[tuple[np.ndarray, float]]]:
+    """Fit both sides for low quality and for toxicity.
 
-    It has at most ``max_labelled`` labelled documents and ``max_pool`` others, which
-    the two sides label for each other.  Fitting runs in the driver, whose memory
-    grows with both.
+    At most ``max_labelled`` labelled documents are used with their labels; the driver's
+    memory grows with their number.  The sides label all other documents for each other.
     """
-    drawn = lambda df, n: df.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    marked = drawn(labels.filter("quality is not null and toxic is not null"), max_labelled)
-    answers = labels.join(F.broadcast(marked), "doc_id").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    sample = drawn(docs, max_pool).join(answers, "doc_id", "full")
+    usable = labels.filter("quality is not null and toxic is not null").select("doc_id").dropna().distinct()
+    marked = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    sample = labels.join(F.broadcast(marked), "doc_id").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,10 +210,19 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
     for name in ("words", "page"):
         lists = pa.concat_arrays(table[name].chunks) if table.num_rows else pa.array([], pa.list_(pa.int32()))
         sides.append((np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()))
-    quality, toxic = (table[c].fill_null(-1).to_numpy() for c in ("quality", "toxic"))
-    known = np.flatnonzero(quality >= 0)
-    held_out = np.arange(len(known)) % 5 == 0
-    return {target: co_train([Side(*side, table.num_rows) for side in sides], known, answer[known], held_out) for target, answer in zip(TARGETS, (quality == 0, toxic == 1))}
+    held_out = np.arange(table.num_rows) % 5 == 0
+    learn, check = np.flatnonzero(~held_out), np.flatnonzero(held_out)
+    answers = dict(zip(TARGETS, (table["quality"].to_numpy() == 0, table["toxic"].to_numpy() == 1)))
+    models = {target: [Side(*side, table.num_rows) for side in sides] for target in TARGETS}
+    others = docs.join(F.broadcast(marked), "doc_id", "left_anti")
+    taught = {target: [np.zeros((FEATURES + 1, 2), dtype=np.int64)] * 2 for target in TARGETS}
+    for number in range(ROUNDS):
+        for target in TARGETS:
+            for side, counts in zip(models[target], taught[target]):
+                side.fit(learn, answers[target][learn], counts)
+        if number + 1 < ROUNDS and any(side.weights.any() for pair in models.values() for side in pair):
+            taught = teach(others, {target: [(side.weights, side.bias) for side in pair] for target, pair in models.items()})
+    return {target: calibrated(pair, check, answers[target][check]) for target, pair in models.items()}
 
 
 def score(docs: DataFrame, models: dict[str, list[tuple[np.ndarray, float]]], threshold: float = 0.5) -> DataFrame:
@@ -202,14 +250,14 @@ def score(docs: DataFrame, models: dict[str, list[tuple[np.ndarray, float]]], th
     return scored.withColumn("kept", F.greatest(*TARGETS) < threshold)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``docs`` without documents of low quality and toxic ones.
 
     Needs ``doc_id``, ``text``, ``source``, ``lang`` and ``n_chars``; NULLs are
     allowed in all of them.  Without usable labels every document is kept.
-    ``max_labelled`` and ``max_pool`` bound the sample as in ``train``.
+    ``max_labelled`` bounds the labelled sample as in ``train``.
     """
-    return score(docs, train(docs, labels, max_labelled, max_pool)).filter("kept").select("row.*")
+    return score(docs, train(docs, labels, max_labelled)).filter("kept").select("row.*")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The co-trained classifiers: accuracy on documents whose labels they have not seen."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from lakekit.llm.quality_model import keep_good, score, train
+from lakekit.llm.quality_model import FEATURES, TARGETS, keep_good, score, teach, train
 
 
 def test_held_out_accuracy(spark, small_dir):
@@ -33,5 +34,15 @@ def test_size_of_the_sample_is_a_parameter(spark):
     rows = [(i, "bad words here" if i % 2 else "good text there", "s", "en", 15) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
     labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(300)], "doc_id long, quality int, toxic int")
-    assert {r.doc_id for r in keep_good(docs, labels, max_labelled=300, max_pool=400).collect()} == set(range(0, 400, 2))
-    assert keep_good(docs, labels, max_labelled=0, max_pool=10).count() == 400
+    assert {r.doc_id for r in keep_good(docs, labels, max_labelled=300).collect()} == set(range(0, 400, 2))
+    assert keep_good(docs, labels, max_labelled=0).count() == 400
+
+
+def test_every_unlabelled_document_teaches(spark):
+    rows = [(i, "word", "a" if i % 4 else "b", "en", 4) for i in range(10_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long").repartition(5)
+    sure, unsure = (np.zeros(FEATURES), -9.0), (np.zeros(FEATURES), 0.0)
+    taught = teach(docs, {target: [sure, unsure] for target in TARGETS})
+    for words, page in taught.values():
+        assert not words.any() and page[-1].tolist() == [0, 10_000]
+        assert {2_500, 7_500, 10_000} == set(page[:-1, 1].tolist()) - {0} and not page[:, 0].any()
