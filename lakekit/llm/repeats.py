@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from lakekit.llm.stages import written
 from lakekit.llm.words import U64, combine, mix, slices
 
-FLUSH = 1_000_000
+#: Runs that a task compares and sends on at a time; its memory grows with them.
+FLUSH = 1 << 18
 #: Bytes of text worked on at a time: the arrays over them stay in a core's cache.
 SLICE = 1 << 16
 #: A span packs the tag of its text, the first window and the number of windows.
