@@ -34,6 +34,8 @@ from lakekit.llm.words import U64, combine, mix, slices
 
 #: Runs that a task compares and sends on at a time; its memory grows with them.
 FLUSH = 1 << 18
+#: Parts in which a task sorts what it received, one after the other.
+PARTS = 8
 #: Bytes of text worked on at a time: the arrays over them stay in a core's cache.
 SLICE = 1 << 16
 #: A span packs the tag of its text, the first window and the number of windows.
@@ -174,44 +176,61 @@ def _messages(landmarks: np.ndarray, contents: np.ndarray, keys: np.ndarray, spa
 
 
 def _match(batches: Iterator[pa.RecordBatch], buckets: int, earlier: bool, single: bool) -> Iterator[pa.RecordBatch]:
-    """Compare the runs of one partition by landmark and content, and answer the texts that have a repeat."""
-    seen, known = [], []
+    """Compare the runs of one partition by landmark and content, and answer the texts that have a repeat.
+
+    What is settled already is passed on as it comes.
+    """
+    seen, names = [], ["bucket", "settled_keys", "settled", "unclear_keys", "unclear"]
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        for final, rows in ((False, table.filter(table["landmarks"].is_valid())), (True, table.filter(table["landmarks"].is_null()))):
-            for b in rows.combine_chunks().to_batches():
-                flat = [b.column(k).flatten().to_numpy(zero_copy_only=False) for k in range(1, 5)]
+        # Rows of one batch hold long lists, so a few are taken at a time.
+        for start in range(0, len(batch), 256):
+            some = batch.slice(start, 256)
+            seen_rows = some.column(1).is_valid()
+            for final, b in ((False, some.filter(seen_rows)), (True, some.filter(pc.invert(seen_rows)))):
+                if not len(b):
+                    continue
                 if final:
-                    known.append(flat[2:])
+                    none = pa.nulls(len(b), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([b.column(0), b.column(3), b.column(4), none, none], names)
                 else:
+                    flat = [b.column(k).flatten().to_numpy(zero_copy_only=False) for k in range(1, 5)]
                     bucket = np.repeat(b.column(0).to_numpy(), b.column(3).value_lengths().to_numpy())
                     marks = flat[0] if single else flat[0].view(np.uint32).astype(np.int64) + (bucket.astype(np.int64) << 32)
                     seen.append([marks, *flat[1:]])
-    settled_keys, settled, unclear_keys, unclear = [k for k, _ in known], [s for _, s in known], [], []
+    settled_keys, settled, unclear_keys, unclear = [], [], [], []
     if seen:
-        marks, contents, keys, spans = (np.concatenate([part.pop(0) for part in seen]) for _ in range(4))
-        order = np.lexsort((keys, contents) if single else (keys, contents, marks))
-        contents, keys, spans = contents[order], keys[order], spans[order]
-        new = np.append(True, contents[1:] != contents[:-1])
-        if not single:
-            marks = marks[order]
-            new_mark = np.append(True, marks[1:] != marks[:-1])
-            new |= new_mark
-        repeated, standing = _compared(keys, np.flatnonzero(new), earlier)
-        settled_keys.append(keys[repeated])
-        settled.append(spans[repeated])
-        if not single:
-            group = np.cumsum(new_mark) - 1
-            ask = standing & (np.bincount(group[new])[group] > 1)
-            unclear_keys.append(keys[ask])
-            unclear.append(spans[ask])
+        received = [np.concatenate([part.pop(0) for part in seen]) for _ in range(4)]
+        chosen_by = (received[1 if single else 0] & (PARTS - 1)).astype(np.int8)
+        for number in range(PARTS):
+            own = np.flatnonzero(chosen_by == number)
+            if not len(own):
+                continue
+            marks, contents, keys, spans = (column[own] for column in received)
+            order = np.lexsort((keys, contents) if single else (keys, contents, marks))
+            contents, keys, spans = contents[order], keys[order], spans[order]
+            new = np.append(True, contents[1:] != contents[:-1])
+            if not single:
+                marks = marks[order]
+                new_mark = np.append(True, marks[1:] != marks[:-1])
+                new |= new_mark
+            repeated, standing = _compared(keys, np.flatnonzero(new), earlier)
+            settled_keys.append(keys[repeated])
+            settled.append(spans[repeated])
+            if not single:
+                group = np.cumsum(new_mark) - 1
+                ask = standing & (np.bincount(group[new])[group] > 1)
+                unclear_keys.append(keys[ask])
+                unclear.append(spans[ask])
+        del received, chosen_by
     for place, (keys, values) in enumerate(((settled_keys, settled), (unclear_keys, unclear))):
         if keys:
             columns: list = [None] * 4
             columns[2 * place : 2 * place + 2] = np.concatenate(keys), np.concatenate(values)
             kinds = [pa.int64()] * 4
             packed = _packed(_bucket_of(columns[2 * place], buckets), columns, kinds, 2 * place)
-            yield pa.RecordBatch.from_arrays(packed, ["bucket", "settled_keys", "settled", "unclear_keys", "unclear"])
+            yield pa.RecordBatch.from_arrays(packed, names)
+    # The worker process goes on to other tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
