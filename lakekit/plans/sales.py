@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakekit.operators.baskets import bought_together
 from lakekit.sources import read_table
 
 
@@ -109,6 +110,11 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(orders, "o_custkey", "o_orderdate", "o_totalprice")
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations: for each product, the 10 others most often bought in the same order."""
+    return bought_together(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_partkey")
+
+
 SALES_HISTORY_VIEW_SQL = """
 SELECT o.o_orderkey AS id, o.o_custkey AS customerid, CAST(o.o_orderdate AS DATE) AS dateorder,
        c.c_name AS customername, c.c_mktsegment AS city, l.l_partkey AS productid,
@@ -144,3 +150,12 @@ SELECT cohort, CAST(datediff('month', cohort, month) AS INT) AS month_no, cohort
 FROM o JOIN sizes USING (cohort)
 GROUP BY cohort, month, cohort_size
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL),
+pairs AS (SELECT a.p AS product, b.p AS companion, count(*) AS n FROM held a JOIN held b ON a.o = b.o AND a.p <> b.p GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY n DESC, companion) AS rank_no FROM pairs),
+orders_of AS (SELECT p AS product, count(*) AS n_orders FROM held GROUP BY p)
+SELECT product, CAST(rank_no AS INT) AS rank_no, companion, n AS n_together, n_orders, n / n_orders AS share
+FROM ranked JOIN orders_of USING (product) WHERE rank_no <= 10
+"""
