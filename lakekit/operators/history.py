@@ -84,10 +84,10 @@ def field_changes(changes: DataFrame, keys: Sequence[str], order_by: Sequence[st
     ``fields`` is a column with a map of texts, empty for a delete; ``order_by`` starts with the time of a change.
     Adds ``field``, ``old_value`` and ``new_value``, NULL where the field is absent.
     As for versions, changes are ordered within each day, and only the last state of
-    each day is put in order over all days.
+    each day is put in order over all days.  Both read the same shuffle, so ``fields`` is worked out once.
     """
-    rows = changes.withColumn("_day", F.coalesce(F.unix_date(F.to_date(order_by[0])), F.lit(NO_DAY)))
     day = [*keys, "_day"]
+    rows = changes.withColumn("_day", F.coalesce(F.unix_date(F.to_date(order_by[0])), F.lit(NO_DAY))).repartition(*day)
     within = Window.partitionBy(*day).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     rows = rows.withColumn("_previous", F.lag(fields).over(within))
     days = rows.groupBy(*day).agg(F.max_by(fields, F.struct(*order_by)).alias("_last"))

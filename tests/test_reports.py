@@ -65,3 +65,10 @@ def test_drift_of_equal_apart_and_missing_values(spark):
     rows += [("apart", 0, 1.0), ("apart", 1, -1e300), ("apart", 1, float("nan")), ("none", 0, 1.0), ("none", 1, None)]
     got = distribution_drift(spark.createDataFrame(rows, "feature string, period long, value double"), F.lit(0)).collect()
     assert {r.feature: (r.n_baseline, r.n_period, r.drift) for r in got} == {"same": (4, 4, 0.0), "apart": (1, 1, 1.0), "none": (1, 0, None)}
+
+
+def test_a_payload_is_parsed_once(spark):
+    feed = spark.createDataFrame([], "pk long, at timestamp, id long, t string").withColumn("fields", member_texts("t")).drop("t")
+    plan = field_changes(feed, ["pk"], ["at", "id"], "fields")._jdf.queryExecution().executedPlan().toString()
+    assert spark.range(1).select(member_texts(F.lit("{}")))._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
+    assert "ReusedExchange" in plan or plan.count("from_json(") <= 2
