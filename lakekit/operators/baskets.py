@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pairs(held: DataFrame) -> DataFrame:
-    """``n`` orders that hold both, for every two products of an order, in both directions."""
-    orders = held.groupBy("order").agg(F.collect_list("product").alias("products"))
-    first = orders.select(F.explode("products").alias("a"), "products")
-    once = first.select("a", F.explode(F.filter("products", lambda b: b > F.col("a"))).alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    both = F.array(F.struct(F.col("a").alias("product"), F.col("b").alias("companion")), F.struct(F.col("b").alias("product"), F.col("a").alias("companion")))
-    return once.select(F.explode(both).alias("pair"), "n").select("pair.*", "n")
+#: Pairs of products that one task counts; more of them are spread over more tasks.
+PAIRS = 1_000_000
+
+
+def _pairs(orders: DataFrame, parts: int) -> DataFrame:
+    """``n`` orders that hold both, for every two products of an order, in both directions; by product."""
+    first = orders.select(F.explode("products").alias("product"), "products")
+    both = first.select("product", F.explode("products").alias("companion")).filter("product != companion")
+    return both.repartition(parts, "product").groupBy("product", "companion").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _with_large_orders(pairs: DataFrame, held: DataFrame, top: int) -> DataFrame:
@@ -48,12 +50,18 @@ def bought_together(lines: DataFrame, order: str, product: str, top: int = 10, l
     ones are worked out by groups of products, with the same result.
     """
     lines = lines.select(F.col(order).alias("order"), F.col(product).alias("product")).dropna()
-    held = lines.distinct()
-    big = lines.groupBy("order").count().filter(F.col("count") > large).select("order")
-    if big.isEmpty():
-        pairs = _pairs(held)
+    sizes = lines.groupBy("order").count()
+    n_pairs = F.sum(F.when(F.col("count") <= large, F.col("count") * (F.col("count") - 1)))
+    most, total = sizes.agg(F.max("count"), n_pairs).first()
+    parts = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total or 0) // PAIRS + 1)
+    if (most or 0) <= large:
+        held = lines.repartition(parts, "order").groupBy("order").agg(F.collect_set("product").alias("products"))
+        pairs, each = _pairs(held, parts), held.select(F.explode("products").alias("product"))
     else:
-        pairs = _with_large_orders(_pairs(held.join(big, "order", "left_anti")), held.join(big, "order", "left_semi"), top)
+        each = lines.distinct()
+        big = sizes.filter(F.col("count") > large).select("order")
+        small = each.join(big, "order", "left_anti").repartition(parts, "order").groupBy("order").agg(F.collect_list("product").alias("products"))
+        pairs = _with_large_orders(_pairs(small, parts), each.join(big, "order", "left_semi"), top)
     ranked = pairs.withColumn("rank_no", F.row_number().over(Window.partitionBy("product").orderBy(F.desc("n"), "companion"))).filter(F.col("rank_no") <= top)
-    orders = held.groupBy("product").agg(F.count(F.lit(1)).alias("n_orders"))
+    orders = each.groupBy("product").agg(F.count(F.lit(1)).alias("n_orders"))
     return ranked.join(orders, "product").select("product", "rank_no", "companion", F.col("n").alias("n_together"), "n_orders", (F.col("n") / F.col("n_orders")).alias("share"))

@@ -43,3 +43,14 @@ def test_large_orders_give_the_same_companions(spark, large):
 
 def test_no_lines(spark):
     assert bought_together(spark.createDataFrame([], "o long, p long"), "o", "p").collect() == []
+
+
+def test_many_pairs_are_spread_over_more_tasks(spark, monkeypatch):
+    from lakekit.operators import baskets
+
+    monkeypatch.setattr(baskets, "PAIRS", 20)
+    lines = [(order, (order * step) % 23) for order in range(40) for step in range(1, 5)]
+    found = bought_together(spark.createDataFrame(lines, "o long, p long"), "o", "p", top=3)
+    assert "hashpartitioning(product" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert ", 25), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, found.collect())) == sorted(plain(lines, 3))
