@@ -42,18 +42,21 @@ def graph_edges(df: DataFrame, label: str, src: tuple[str, str], dst: tuple[str,
     )
 
 
-def checked_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Each distinct edge with its number of rows (``n``) and whether its ends are among the vertex ``id``s.
+def checked_edges(df: DataFrame, label: str, src: tuple[str, str], dst: tuple[str, str], sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each distinct edge of :func:`graph_edges` with its number of rows (``n``) and whether its ends exist.
 
-    Edges that repeat are counted before the joins, and Spark splits a vertex that
-    holds a large share of the edges.
+    ``sources`` and ``targets`` have one column with the keys of the vertices at either end.
+    Edges are counted and looked up by their bare keys, and get their much longer ids
+    only then.  Spark splits a vertex that holds a large share of the edges.
     """
-    known = vertices.select("id").distinct()
-    distinct = edges.groupBy("label", "id", "from_id", "to_id").agg(F.count("*").alias("n"))
-    for end in ("from", "to"):
-        found = known.select(F.col("id").alias(f"{end}_id"), F.lit(True).alias(f"has_{end}"))
-        distinct = distinct.join(found, f"{end}_id", "left").fillna(False, [f"has_{end}"])
-    return distinct
+    keys = df.select(F.col(src[1]).alias("_from"), F.col(dst[1]).alias("_to")).dropna()
+    distinct = keys.groupBy("_from", "_to").agg(F.count("*").alias("n"))
+    for end, vertices in (("from", sources), ("to", targets)):
+        known = vertices.toDF(f"_{end}").distinct().withColumn(f"has_{end}", F.lit(True))
+        distinct = distinct.join(known, f"_{end}", "left").fillna(False, [f"has_{end}"])
+    from_id, to_id = prefixed_id(src[0], "_from"), prefixed_id(dst[0], "_to")
+    edge_id = F.concat(from_id, F.lit(f"__{label}__"), to_id)
+    return distinct.select(F.lit(label).alias("label"), edge_id.alias("id"), from_id.alias("from_id"), to_id.alias("to_id"), "n", "has_from", "has_to")
 
 
 def edge_audit(checked: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakekit.operators.graph import EDGE_HEADERS, GraphSpec, checked_edges, edge_audit, prefixed_id
+from lakekit.operators.graph import EDGE_HEADERS, GraphSpec, checked_edges, edge_audit
 from lakekit.operators.graph import graph_edges as map_edges
 from lakekit.operators.graph import graph_export as run_graph_export
 from lakekit.operators.graph import graph_vertices as map_vertices
@@ -58,9 +58,12 @@ def graph_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Loaders refuse a file with an edge between unknown vertices, so such edges are
     written to a folder of their own (``loadable=false``), apart from the others.
     """
-    vertices = [read_table(spark, data_dir, table).select(prefixed_id(label, key).alias("id")) for label, (table, key) in VERTEX_KEYS.items()]
-    edges = [map_edges(read_table(spark, data_dir, table), label, source, target) for label, (table, source, target) in EDGES.items()]
-    checked = checked_edges(reduce(DataFrame.unionByName, edges), reduce(DataFrame.unionByName, vertices))
+    vertices = {label: read_table(spark, data_dir, table).select(key) for label, (table, key) in VERTEX_KEYS.items()}
+    edges = [
+        checked_edges(read_table(spark, data_dir, table), label, source, target, vertices[source[0]], vertices[target[0]])
+        for label, (table, source, target) in EDGES.items()
+    ]
+    checked = reduce(DataFrame.unionByName, edges)
     path = work_dir(spark, "graph_load_audit")
     checked.selectExpr("*", "has_from AND has_to AS loadable").write.partitionBy("loadable").parquet(path)
     return edge_audit(spark.read.schema(checked.schema).parquet(path), list(EDGES))

@@ -55,3 +55,15 @@ def test_export_quotes_awkward_fields(spark, tmp_path):
     rows = {r["~id"]: r for r in back.collect()}
     assert rows["customer_1"]["name:String"] == 'a, "b"' and rows["customer_1"]["segment:String"] == " s "
     assert rows["customer_2"]["name:String"] == "line\nbreak"
+
+
+def test_edges_are_checked_by_key_and_named_last(spark):
+    from lakekit.operators.graph import checked_edges
+
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (1, 6), (None, 5)], "a long, b long")
+    known = spark.createDataFrame([(1,), (1,), (None,)], "k long"), spark.createDataFrame([(5,)], "k long")
+    checked = checked_edges(rows, "has", ("box", "a"), ("toy", "b"), *known)
+    got = sorted((r.id, r.from_id, r.to_id, r.n, r.has_from, r.has_to) for r in checked.collect())
+    assert got == [("box_1__has__toy_5", "box_1", "toy_5", 2, True, True), ("box_1__has__toy_6", "box_1", "toy_6", 1, True, False), ("box_2__has__toy_5", "box_2", "toy_5", 1, False, True)]
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert "__has__" not in plan[plan.index("Aggregate") :]
